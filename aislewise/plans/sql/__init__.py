@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns, one ``<job>.sql`` file per job,
+over the source tables registered as views under their own names. Tests compare the jobs with
+these statements."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> reference SQL text."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return out
