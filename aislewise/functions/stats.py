@@ -21,8 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def clamp_unit(c: Column) -> Column:
-    """Clamp a correlation into [-1, 1] against floating rounding."""
-    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c))
+    """Clamp a correlation into [-1, 1] against floating rounding; NULL stays NULL (``least`` and
+    ``greatest`` alone would skip it)."""
+    return F.when(c.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
 
 
 def pearson(y: Column, x: Column) -> Column:

@@ -171,3 +171,101 @@ def week_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 52 week keys before the run date with the stored documents of each week."""
     p = PromoPipeline(spark, source_dir)
     return al.docs_per_week(p.tables.alert_docs, p.spine)
+
+
+# Reference SQL (DuckDB dialect) over the source tables, stating what the jobs return.
+
+# Valid sales and their best in-effect promotion, in the same total order as the job.
+SALES_PROMO_CTE = """
+WITH s AS (
+  SELECT *, sale_date + CAST((7 - dayofweek(sale_date)) % 7 AS INTEGER) AS sale_week
+  FROM store_sales
+  WHERE sale_date > DATE '2022-01-01' AND (sales IS NOT NULL OR coalesce(returns <> 0, FALSE))
+), latest_desc AS (
+  SELECT sku_id, sku_desc FROM (
+    SELECT sku_id, sku_desc, row_number() OVER (
+      PARTITION BY sku_id ORDER BY created DESC, sku_desc ASC NULLS LAST) AS rn
+    FROM products) WHERE rn = 1
+), p AS (
+  SELECT pr.*, d.sku_desc FROM promotions pr LEFT JOIN latest_desc d ON pr.sku_id = d.sku_id
+  WHERE pr.promo_id IS NOT NULL AND CAST(pr.begin_ts AS DATE) > DATE '2022-01-01'
+), j AS (
+  SELECT s.*, p.promo_id, p.markdown_pct, p.markdown_amt, p.promo_price, p.begin_ts, p.end_ts,
+         p.sku_desc, p.deleted
+  FROM s LEFT JOIN p ON s.sku_id = p.sku_id AND s.store_id = p.store_id
+   AND p.begin_ts <= CAST(s.sale_date AS TIMESTAMP) AND CAST(s.sale_date AS TIMESTAMP) <= p.end_ts
+   AND CAST(s.sale_date AS TIMESTAMP) <= p.eff_end_ts
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_date, sku_id, store_id ORDER BY
+      markdown_pct DESC NULLS LAST, promo_id ASC NULLS LAST, vendor_id ASC NULLS LAST,
+      sales DESC NULLS LAST, units DESC NULLS LAST, returns DESC NULLS LAST,
+      return_units DESC NULLS LAST, load_ts ASC NULLS LAST, begin_ts ASC NULLS LAST,
+      end_ts ASC NULLS LAST, markdown_amt DESC NULLS LAST, promo_price ASC NULLS LAST) AS rn
+  FROM j WHERE deleted IS NOT TRUE
+), sales_promo AS (
+  SELECT sale_date, sku_id, store_id, sale_week, vendor_id, sales, units, returns, return_units,
+         promo_id, markdown_pct, markdown_amt, promo_price, begin_ts, end_ts, sku_desc,
+         CAST(promo_id IS NOT NULL AS INTEGER) AS promo_flag
+  FROM r WHERE rn = 1
+)"""
+
+SALES_PROMO_BUILD_SQL = SALES_PROMO_CTE + "\nSELECT * FROM sales_promo"
+
+# Guarded Pearson correlation of promotion flag and sales per SKU.
+SKU_PROMO_CORRELATION_SQL = SALES_PROMO_CTE + """
+SELECT sku_id,
+  CASE WHEN regr_sxx(sales, promo_flag) * regr_syy(sales, promo_flag) > 0
+       THEN greatest(-1.0, least(1.0, regr_sxy(sales, promo_flag)
+            / sqrt(regr_sxx(sales, promo_flag) * regr_syy(sales, promo_flag)))) END AS promo_sales_corr
+FROM (SELECT sku_id, promo_flag, CAST(sales AS DOUBLE) AS sales FROM sales_promo) GROUP BY sku_id
+"""
+
+ACTIVE_ALERT_USERS_SQL = SALES_PROMO_CTE + """
+SELECT DISTINCT user_id FROM vendor_users
+WHERE vendor_flag = 'Y' AND vendor_id IN (SELECT vendor_id FROM sales_promo WHERE vendor_id IS NOT NULL)
+"""
+
+# Sunday before the Monday of the week holding 2023-01-11 - 7n, n = 1..52.
+SPINE_CTE = """
+spine AS (
+  SELECT CAST(n AS INTEGER) AS n,
+         CAST(date_trunc('week', DATE '2023-01-11' - CAST(7 * n AS INTEGER)) AS DATE) - 1 AS week
+  FROM range(1, 53) t(n))"""
+
+WEEK_SPINE_SQL = "WITH" + SPINE_CTE + """
+SELECT s.n, s.week, CAST(count(d.week) AS BIGINT) AS n_docs
+FROM spine s LEFT JOIN alert_docs d ON d.week = s.week GROUP BY s.n, s.week
+"""
+
+ALERT_DOCS_COLLECT_SQL = SALES_PROMO_CTE + "," + SPINE_CTE + """,
+users AS (SELECT DISTINCT user_id FROM vendor_users WHERE vendor_flag = 'Y'
+          AND vendor_id IN (SELECT vendor_id FROM sales_promo WHERE vendor_id IS NOT NULL))
+SELECT week, user_id, min(data) AS data FROM alert_docs
+WHERE data IS NOT NULL AND trim(data) <> '' AND week IN (SELECT week FROM spine)
+  AND user_id IN (SELECT user_id FROM users)
+GROUP BY week, user_id
+"""
+
+PROMO_STORE_COVERAGE_SQL = SALES_PROMO_CTE + """,
+g AS (
+  SELECT sku_id, sale_week, count(DISTINCT promo_id) AS n_promos,
+         count(DISTINCT store_id) AS n_selling_stores,
+         nullif(count(DISTINCT store_id) FILTER (WHERE promo_flag = 1), 0) AS n_promo_stores
+  FROM sales_promo GROUP BY sku_id, sale_week)
+SELECT sp.sale_date, sp.sku_id, sp.store_id, sp.sale_week, sp.promo_flag, sp.sales, sp.returns,
+       g.n_promos, g.n_selling_stores, g.n_promo_stores,
+       CAST(g.n_promo_stores AS DOUBLE) / g.n_selling_stores AS promo_store_ratio
+FROM sales_promo sp JOIN g USING (sku_id, sale_week)
+"""
+
+REFERENCE_SQL = {
+    "sales_promo_build": SALES_PROMO_BUILD_SQL,
+    "sku_promo_correlation": SKU_PROMO_CORRELATION_SQL,
+    "active_alert_users": ACTIVE_ALERT_USERS_SQL,
+    "week_spine": WEEK_SPINE_SQL,
+    "alert_docs_collect": ALERT_DOCS_COLLECT_SQL,
+    "promo_store_coverage": PROMO_STORE_COVERAGE_SQL,
+    "materialize_expiring_table": PROMO_STORE_COVERAGE_SQL.replace(
+        "SELECT sp.sale_date", "SELECT 'temp' AS table_name, count(*) AS n_rows, 7 AS ttl_hours "
+        "FROM (SELECT sp.sale_date", 1) + ") x",
+}

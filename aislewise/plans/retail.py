@@ -175,3 +175,177 @@ def territory_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     out = geo.assign_territories(t.tracts, t.stores)
     return write_table(out, "territories", run_folder(spark, "territory_assignment"))
+
+
+# Reference SQL (DuckDB dialect) over the source tables, stating what the jobs return.
+
+_ON_SNAPSHOT = "updated_ts >= TIMESTAMP '2022-12-13' AND updated_ts < TIMESTAMP '2022-12-14'"
+_YOY = "sale_date BETWEEN DATE '2022-02-01' AND DATE '2022-11-30'"
+_GROWTH = ("CASE WHEN ly IS NULL THEN NULL WHEN ly = 0 THEN 0.0 "
+           "ELSE (CAST(ty AS DOUBLE) - CAST(ly AS DOUBLE)) / CAST(ly AS DOUBLE) END")
+
+
+def _top(inner: str, order: str, cols: str, k: int = 10) -> str:
+    return (f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {cols} "
+            f"FROM ({inner}) q ORDER BY {order} LIMIT {k}")
+
+
+VALID_SALES_SQL = """SELECT * FROM store_sales
+WHERE sale_date > DATE '2022-01-01' AND (sales IS NOT NULL OR coalesce(returns <> 0, FALSE))"""
+
+ASSORTMENT_SNAPSHOT_SQL = f"SELECT DISTINCT * FROM assortment WHERE status = 'ACTIVE' AND {_ON_SNAPSHOT}"
+
+CURRENT_STORE_PRICE_SQL = f"""SELECT DISTINCT sku_id, store_id, price, eff_begin, eff_end FROM assortment
+WHERE {_ON_SNAPSHOT} AND price IS NOT NULL AND eff_begin <= DATE '2022-12-13' AND eff_end >= DATE '2022-12-13'"""
+
+ACTIVE_PROMOTIONS_SQL = """SELECT sku_id, store_id, channel, strategy, price AS sale_price, previous_price,
+       eff_begin, eff_end FROM assortment
+WHERE run_ts >= TIMESTAMP '2022-12-13' AND run_ts < TIMESTAMP '2022-12-14' AND assorted AND promoted
+  AND eff_begin <= DATE '2022-12-13' AND eff_end >= DATE '2022-12-13'"""
+
+SKU_CHANNELS_SQL = "SELECT DISTINCT sku_id, channel, status, created FROM assortment"
+
+MARKET_OF_CITY_SQL = """SELECT DISTINCT upper(trim(city)) AS city, market_id, market_name FROM stores
+WHERE city IS NOT NULL"""
+
+WEEK_ENDING_SQL = """SELECT sale_date + CAST((7 - dayofweek(sale_date)) % 7 AS INTEGER) AS sale_week,
+       count(*) AS n_rows, count(DISTINCT sale_date) AS n_days, min(sale_date) AS first_date,
+       max(sale_date) AS last_date FROM store_sales GROUP BY 1"""
+
+PRODUCT_ACTIVITY_SQL = """SELECT
+  (SELECT count(DISTINCT sku_id) FROM store_sales WHERE sale_date >= DATE '2022-01-01' AND units > 0) AS skus_sold,
+  (SELECT count(DISTINCT sku_id) FROM (""" + ACTIVE_PROMOTIONS_SQL + """) a) AS skus_promoted"""
+
+NET_GROSS_SALES_SQL = """SELECT DATE '2022-12-01' AS month_start,
+  CAST(sum(sales) AS DECIMAL(28,2)) AS net_sales,
+  CAST(sum(CASE WHEN sales IS NOT NULL AND returns IS NOT NULL THEN sales - returns END) AS DECIMAL(29,2)) AS gross_sales
+FROM store_sales WHERE sale_date >= DATE '2022-12-01' AND sale_date < DATE '2023-01-01'"""
+
+VENDOR_SALES_RANK_SQL = """WITH v AS (
+  SELECT vendor_id, sum(sales) AS net,
+         sum(CASE WHEN sales IS NOT NULL AND returns IS NOT NULL THEN sales - returns END) AS gross
+  FROM store_sales WHERE sale_date >= DATE '2022-01-01' AND sale_date < DATE '2023-01-01'
+  GROUP BY vendor_id),
+l AS (SELECT DISTINCT vendor_id, vendor_name, parent_id, parent_name FROM vendor_links),
+g AS (SELECT l.parent_id, l.parent_name, CAST(sum(v.net) AS DECIMAL(28,2)) AS net_sales,
+             CAST(sum(v.gross) AS DECIMAL(29,2)) AS gross_sales
+      FROM v LEFT JOIN l ON v.vendor_id = l.vendor_id GROUP BY 1, 2)
+SELECT *, CAST(rank() OVER (ORDER BY net_sales DESC NULLS LAST) AS INTEGER) AS sales_rank FROM g"""
+
+YOY_BY_PRODUCT_SQL = f"""SELECT sku_id, ty AS ty_units, ly AS ly_units, ty - ly AS diff_units, {_GROWTH} AS growth
+FROM (SELECT sku_id, sum(units) AS ty, sum(ly_units) AS ly FROM store_sales WHERE {_YOY} GROUP BY sku_id)"""
+
+YOY_BY_CATEGORY_SQL = f"""WITH c AS (
+  SELECT sku_id, category_id, category_desc FROM (
+    SELECT *, rank() OVER (PARTITION BY sku_id ORDER BY created DESC) AS rk FROM products) WHERE rk = 1),
+g AS (SELECT c.category_id, c.category_desc, CAST(sum(s.sales) AS DECIMAL(28,2)) AS ty,
+             CAST(sum(s.ly_sales) AS DECIMAL(28,2)) AS ly
+      FROM store_sales s LEFT JOIN c ON s.sku_id = c.sku_id WHERE {_YOY.replace('sale_date', 's.sale_date')}
+      GROUP BY 1, 2)
+SELECT category_id, category_desc, ty AS ty_sales, ly AS ly_sales, {_GROWTH} AS growth FROM g"""
+
+YOY_BY_MARKET_SQL = f"""WITH g AS (
+  SELECT m.market_id, m.market_name, CAST(sum(s.sales) AS DECIMAL(28,2)) AS ty,
+         CAST(sum(s.ly_sales) AS DECIMAL(28,2)) AS ly
+  FROM store_sales s LEFT JOIN stores m ON s.store_id = m.store_id
+  WHERE {_YOY.replace('sale_date', 's.sale_date')} GROUP BY 1, 2)
+SELECT market_id, market_name, ty AS ty_sales, ly AS ly_sales, {_GROWTH} AS growth FROM g"""
+
+STORES_PER_MARKET_SQL = """SELECT market_id, market_name, count(DISTINCT store_id) AS n_stores
+FROM stores GROUP BY 1, 2"""
+
+SUBVENDORS_PER_VENDOR_SQL = """SELECT parent_id, count(DISTINCT vendor_id) AS n_subvendors
+FROM vendor_users GROUP BY 1"""
+
+TOP_PARENT_BY_SUBVENDORS_SQL = """WITH c AS (SELECT parent_id, count(DISTINCT vendor_id) AS n_subvendors
+  FROM vendor_links GROUP BY 1)
+SELECT * FROM c WHERE n_subvendors = (SELECT max(n_subvendors) FROM c)"""
+
+SKUS_PER_DESCRIPTION_SQL = "SELECT sku_desc, count(DISTINCT sku_id) AS n_skus FROM products GROUP BY 1"
+
+LATEST_PRODUCT_VERSION_SQL = """WITH l AS (SELECT * FROM (
+  SELECT *, rank() OVER (PARTITION BY sku_id ORDER BY created DESC) AS rk FROM products) WHERE rk = 1)
+SELECT l.sku_id, l.sku_desc, l.created, l.category_desc, l.category_id, l.dept_id, c.n AS categories_at_latest
+FROM l JOIN (SELECT sku_id, count(DISTINCT category_id) AS n FROM l GROUP BY 1) c USING (sku_id)"""
+
+TOP_PRICED_PRODUCTS_SQL = _top(
+    f"SELECT sku_id, max(price) AS max_price FROM assortment WHERE status = 'ACTIVE' AND {_ON_SNAPSHOT} "
+    "AND price IS NOT NULL GROUP BY 1", "max_price DESC, sku_id", "sku_id, max_price")
+
+MOST_VARIABLE_PRODUCTS_SQL = _top(
+    "SELECT sku_id, var_samp(units) AS units_var FROM store_sales WHERE sale_date > DATE '2022-01-01' "
+    "AND units IS NOT NULL GROUP BY 1 HAVING count(*) > 1", "units_var DESC, sku_id", "sku_id, units_var")
+
+PRODUCT_HIERARCHY_LEVELS_SQL = """SELECT sku_id, sub_sc_id, subclass_id, category_id, class_id, mer_dept_id,
+       dept_id FROM products"""
+
+STORE_HIERARCHY_LEVELS_SQL = "SELECT store_id, market_id, district_id, region_id, division_id FROM stores"
+
+# Haversine in metres (radius 6,371,008.8) from each tract to its nearest open store.
+_NEAREST_CTE = """WITH c AS (SELECT store_id, lat AS s_lat, lon AS s_lon FROM stores
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND status IS NOT NULL AND status <> 'CLOSED STORES'),
+d AS (SELECT t.geo_id, c.store_id, 2 * 6371008.8 * asin(sqrt(least(1.0,
+        power(sin((radians(c.s_lat) - radians(t.lat)) / 2), 2) + cos(radians(t.lat)) * cos(radians(c.s_lat))
+        * power(sin((radians(c.s_lon) - radians(t.lon)) / 2), 2)))) AS distance_m
+      FROM tracts t, c WHERE t.lat IS NOT NULL AND t.lon IS NOT NULL),
+n AS (SELECT geo_id, store_id, distance_m FROM (SELECT *, row_number() OVER (
+        PARTITION BY geo_id ORDER BY distance_m, store_id) AS rn FROM d) WHERE rn = 1)"""
+
+NEAREST_SITE_SQL = _NEAREST_CTE + "\nSELECT * FROM n"
+
+STORE_HIERARCHY_CHILDREN_SQL = """SELECT 'Division' AS parent_level, division_name, 'Buying_Office' AS current_level,
+  office_name, office_id, 'Market' AS child_level,
+  to_json(coalesce(list_sort(list_distinct(list(market_name) FILTER (WHERE market_name IS NOT NULL))), []))::VARCHAR AS markets
+FROM stores GROUP BY division_name, office_name, office_id"""
+
+TERRITORY_ASSIGNMENT_SQL = _NEAREST_CTE + f""",
+h AS ({STORE_HIERARCHY_CHILDREN_SQL})
+SELECT n.geo_id, n.store_id, s.office_id, h.office_name, h.division_name, h.markets, t.shape
+FROM n JOIN stores s ON s.store_id = n.store_id LEFT JOIN h ON h.office_id = s.office_id
+JOIN tracts t ON t.geo_id = n.geo_id"""
+
+# Price endings: whole amounts ending 4-9 above 100, the ladder below 100, unchanged at 100.
+PRICE_ENDINGS_SQL = """WITH p AS (SELECT DISTINCT price FROM assortment WHERE price IS NOT NULL)
+SELECT p.price,
+  CAST(CASE WHEN round(p.price, 2) > 100 THEN
+         CASE WHEN floor(round(p.price, 2)) % 10 < 4 THEN floor(p.price) - (floor(p.price) % 10 + 1)
+              ELSE floor(p.price) END
+       WHEN round(p.price, 2) < 100 THEN
+         (SELECT l.new_price FROM price_ladder l WHERE l.old_price = round(p.price, 2))
+       ELSE p.price END AS DECIMAL(18,2)) AS rnd_down_price,
+  CAST(CASE WHEN round(p.price, 2) > 100 THEN
+         CASE WHEN ceil(round(p.price, 2)) % 10 < 4 THEN ceil(p.price) + (4 - ceil(p.price) % 10)
+              ELSE ceil(p.price) END
+       WHEN round(p.price, 2) < 100 THEN
+         (SELECT min(l.new_price) FROM price_ladder l WHERE l.new_price >= p.price)
+       ELSE p.price END AS DECIMAL(18,2)) AS rnd_up_price
+FROM p"""
+
+REFERENCE_SQL = {
+    "valid_sales": VALID_SALES_SQL,
+    "assortment_snapshot": ASSORTMENT_SNAPSHOT_SQL,
+    "current_store_price": CURRENT_STORE_PRICE_SQL,
+    "active_promotions": ACTIVE_PROMOTIONS_SQL,
+    "sku_channels": SKU_CHANNELS_SQL,
+    "market_of_city": MARKET_OF_CITY_SQL,
+    "week_ending": WEEK_ENDING_SQL,
+    "product_activity": PRODUCT_ACTIVITY_SQL,
+    "net_gross_sales": NET_GROSS_SALES_SQL,
+    "vendor_sales_rank": VENDOR_SALES_RANK_SQL,
+    "yoy_by_product": YOY_BY_PRODUCT_SQL,
+    "yoy_by_category": YOY_BY_CATEGORY_SQL,
+    "yoy_by_market": YOY_BY_MARKET_SQL,
+    "stores_per_market": STORES_PER_MARKET_SQL,
+    "subvendors_per_vendor": SUBVENDORS_PER_VENDOR_SQL,
+    "top_parent_by_subvendors": TOP_PARENT_BY_SUBVENDORS_SQL,
+    "skus_per_description": SKUS_PER_DESCRIPTION_SQL,
+    "latest_product_version": LATEST_PRODUCT_VERSION_SQL,
+    "top_priced_products": TOP_PRICED_PRODUCTS_SQL,
+    "most_variable_products": MOST_VARIABLE_PRODUCTS_SQL,
+    "product_hierarchy_levels": PRODUCT_HIERARCHY_LEVELS_SQL,
+    "store_hierarchy_levels": STORE_HIERARCHY_LEVELS_SQL,
+    "nearest_site": NEAREST_SITE_SQL,
+    "store_hierarchy_children": STORE_HIERARCHY_CHILDREN_SQL,
+    "territory_assignment": TERRITORY_ASSIGNMENT_SQL,
+    "price_endings": PRICE_ENDINGS_SQL,
+}
