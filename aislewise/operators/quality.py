@@ -140,7 +140,7 @@ def key_multiplicity(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc())
 
 
-def grain_check(df: DataFrame, keys: Sequence[str], of: str) -> DataFrame:
+def grain_check(df: DataFrame, keys: Sequence[str], of: str, name: str | None = None) -> DataFrame:
     """Keys held by more than one row: ``n_rows``, ``n_distinct_rows`` (whole rows) and the
     distinct values of ``of`` (NULL counted as one value).
 
@@ -150,7 +150,7 @@ def grain_check(df: DataFrame, keys: Sequence[str], of: str) -> DataFrame:
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
     return (rows.groupBy(*keys)
             .agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"),
-                 (F.countDistinct(of) + F.max(F.col(of).isNull().cast("long"))).alias(f"n_{of}s"))
+                 (F.countDistinct(of) + F.max(F.col(of).isNull().cast("long"))).alias(name or f"n_{of}"))
             .filter(F.col("n_rows") > 1))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import models, quality
 from aislewise.operators import tracking as tr
+from aislewise.plans.quality import TRACKING_FEATURES_CTE
 from aislewise.session import run_folder
 from aislewise.sources.sinks import export_csv, write_table
 from aislewise.sources.tables import SourceTables
@@ -228,3 +229,84 @@ def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     kind = F.when(F.col("entity_2") == tr.GROUND, "ground").otherwise("pair")
     return quality.class_balance(pairs.withColumn("kind", kind), "contact", ["kind"]).select(
         "kind", "contact", "n", "share")
+
+
+# Reference SQL (DuckDB dialect) over the source tables, stating what the jobs return.
+
+_PAIRS_CTE = """pairs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY contact_id) AS rn
+  FROM contact_pairs) WHERE rn = 1)"""
+
+
+def _side(alias: str, entity: str) -> str:
+    return (f"LEFT JOIN f {alias} ON {alias}.game_play = p.game_play AND {alias}.entity_id = p.{entity} "
+            f"AND {alias}.step = p.step AND p.{entity} <> 'G'")
+
+
+def _dist_sql(sfx: str) -> str:
+    return (f"sqrt(power(a.x_position{sfx} - b.x_position{sfx}, 2) + "
+            f"power(a.y_position{sfx} - b.y_position{sfx}, 2))")
+
+
+def _side_cols(alias: str, side: int) -> str:
+    cols = [f"{alias}.{c} AS {c}_{side}" for c in tr.SIGNALS]
+    cols += [f"{alias}.{c}_{d} AS {c}_{d}_{side}" for c in tr.SIGNALS for d in ("d1", "d2")]
+    return ", ".join(cols)
+
+
+def _features_sql(ground: bool) -> str:
+    keys = "p.contact_id, p.game_play, p.step, p.entity_1, p.entity_2, p.contact"
+    if ground:
+        return (TRACKING_FEATURES_CTE + ",\n" + _PAIRS_CTE +
+                f"\nSELECT {keys}, {_side_cols('a', 1)} FROM pairs p {_side('a', 'entity_1')} "
+                "WHERE p.entity_2 = 'G'")
+    dists = (f"{_dist_sql('')} AS dist, {_dist_sql('_lag1')} AS dist_lag1, {_dist_sql('_lag2')} AS dist_lag2")
+    return (TRACKING_FEATURES_CTE + ",\n" + _PAIRS_CTE +
+            f",\nx AS (SELECT {keys}, {_side_cols('a', 1)}, {_side_cols('b', 2)}, {dists} FROM pairs p "
+            f"{_side('a', 'entity_1')} {_side('b', 'entity_2')} WHERE p.entity_2 <> 'G')\n"
+            "SELECT *, dist_lag1 - dist_lag2 AS dist_d_lag, dist - dist_lag1 AS dist_d_now FROM x")
+
+
+CONTACT_PAIR_FEATURES_SQL = _features_sql(ground=False)
+CONTACT_GROUND_FEATURES_SQL = _features_sql(ground=True)
+
+PAIR_DISTANCES_SQL = CONTACT_PAIR_FEATURES_SQL.rsplit("\nSELECT", 1)[0] + (
+    "\nSELECT contact_id, dist, dist_lag1, dist_lag2, dist_lag1 - dist_lag2 AS dist_d_lag, "
+    "dist - dist_lag1 AS dist_d_now FROM x")
+
+ATTACH_TRACKING_SQL = "WITH f AS (SELECT DISTINCT * FROM tracking),\n" + _PAIRS_CTE + """
+SELECT p.contact_id, a.x_position AS x_position_1, a.y_position AS y_position_1, a.speed AS speed_1,
+       a.position AS position_1, b.x_position AS x_position_2, b.y_position AS y_position_2,
+       b.speed AS speed_2, b.position AS position_2
+FROM pairs p """ + _side("a", "entity_1") + " " + _side("b", "entity_2")
+
+NULL_COUNTS_SQL = "WITH j AS (" + ATTACH_TRACKING_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c[0] in 'xys' else ''}) "
+    "AS n_null, count(*) AS n_rows FROM j"
+    for c in ["contact_id", "x_position_1", "y_position_1", "speed_1", "position_1", "x_position_2",
+              "y_position_2", "speed_2", "position_2"])
+
+SPLIT_PAIR_ID_SQL = """SELECT contact_id, parts[1] || '_' || parts[2] AS game_play, TRY_CAST(parts[3] AS INTEGER) AS step,
+       parts[4] AS entity_1, parts[5] AS entity_2, parts[5] = 'G' AS is_ground
+FROM (SELECT contact_id, string_split(contact_id, '_') AS parts FROM (SELECT DISTINCT contact_id FROM contact_pairs))"""
+
+TRAIN_TEST_SPLIT_SQL = "WITH " + _PAIRS_CTE + """
+SELECT contact_id, game_play, contact,
+  CASE WHEN CAST(('0x' || substr(md5('0:' || game_play), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 < 0.2
+       THEN 'test' ELSE 'train' END AS split
+FROM pairs WHERE contact IS NOT NULL"""
+
+CLASS_BALANCE_SQL = "WITH " + _PAIRS_CTE + """,
+c AS (SELECT CASE WHEN entity_2 = 'G' THEN 'ground' ELSE 'pair' END AS kind, contact, count(*) AS n
+      FROM pairs WHERE contact IS NOT NULL GROUP BY 1, 2)
+SELECT kind, contact, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY kind) AS share FROM c"""
+
+REFERENCE_SQL = {
+    "contact_pair_features": CONTACT_PAIR_FEATURES_SQL,
+    "contact_ground_features": CONTACT_GROUND_FEATURES_SQL,
+    "pair_distances": PAIR_DISTANCES_SQL,
+    "attach_tracking": ATTACH_TRACKING_SQL,
+    "null_counts": NULL_COUNTS_SQL,
+    "split_pair_id": SPLIT_PAIR_ID_SQL,
+    "train_test_split": TRAIN_TEST_SPLIT_SQL,
+    "class_balance": CLASS_BALANCE_SQL,
+}

@@ -80,3 +80,10 @@ def run_sql_script(spark: SparkSession, source_dir: str) -> DataFrame:
 def quick_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales table's row count with a preview of up to 100 rows."""
     return sinks.quick_view(SourceTables(spark, source_dir).store_sales, 100)
+
+
+# Reference SQL (DuckDB dialect): both copies hold exactly the source rows.
+REFERENCE_SQL = {
+    "daily_table_copy": "SELECT * FROM store_sales",
+    "sales_incremental_copy": "SELECT * FROM store_sales",
+}

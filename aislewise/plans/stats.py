@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import stats
-from aislewise.plans.promo import PromoPipeline
+from aislewise.plans.promo import SALES_PROMO_CTE, PromoPipeline
 
 SAMPLE_SKUS = 50_000
 SAMPLE_SEED = 0
@@ -58,3 +58,79 @@ def sample_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     sp = _sales_promo(spark, source_dir)
     return stats.sample_by_key(sp, "sku_id", SAMPLE_SKUS, SAMPLE_SEED).select(
         "sale_date", "sku_id", "store_id", "promo_flag")
+
+
+# Reference SQL (DuckDB dialect) over the source tables, stating what the jobs return.
+
+
+def _pearson(y: str, x: str) -> str:
+    return (f"CASE WHEN regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 THEN greatest(-1.0, least(1.0, "
+            f"regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) END")
+
+
+def _slope(y: str, x: str) -> str:
+    return f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 THEN regr_sxy({y}, {x}) / regr_sxx({y}, {x}) END"
+
+
+def _intercept(y: str, x: str) -> str:
+    return f"regr_avgy({y}, {x}) - ({_slope(y, x)}) * regr_avgx({y}, {x})"
+
+
+_SP = SALES_PROMO_CTE + """,
+d AS (SELECT *, CAST(sales AS DOUBLE) AS s, CAST(units AS DOUBLE) AS u, promo_id IS NOT NULL AS promoted
+      FROM sales_promo)"""
+
+PROMO_SUMMARY_SQL = _SP + """
+SELECT count(DISTINCT sku_id) AS n_skus, count(DISTINCT store_id) AS n_stores,
+       count(DISTINCT sku_id) FILTER (WHERE promoted) AS n_promo_skus,
+       CAST(count(*) FILTER (WHERE promoted) AS DOUBLE) / count(*) AS promo_row_share,
+       avg(markdown_pct) FILTER (WHERE promoted) AS mean_markdown_pct FROM d"""
+
+MIXED_PROMO_PRODUCTS_SQL = _SP + """
+SELECT count(*) FILTER (WHERE p AND u) AS n_mixed, count(*) AS n_skus,
+       CAST(count(*) FILTER (WHERE p AND u) AS DOUBLE) / count(*) AS mixed_share
+FROM (SELECT sku_id, bool_or(promoted) AS p, bool_or(NOT promoted) AS u FROM d GROUP BY sku_id)"""
+
+MARKDOWN_REGRESSION_SQL = _SP + f"""
+SELECT 'sales' AS target, regr_count(s, markdown_pct) AS n, {_slope('s', 'markdown_pct')} AS slope,
+       {_intercept('s', 'markdown_pct')} AS intercept
+FROM d WHERE promoted AND markdown_pct > 0 AND markdown_pct < 60
+UNION ALL
+SELECT 'units', regr_count(u, markdown_pct), {_slope('u', 'markdown_pct')}, {_intercept('u', 'markdown_pct')}
+FROM d WHERE promoted AND markdown_pct > 0 AND markdown_pct < 60"""
+
+MARKDOWN_REGRESSION_BY_SKU_SQL = _SP + f"""
+SELECT sku_id, regr_count(u, markdown_pct) AS n, {_slope('u', 'markdown_pct')} AS slope,
+       {_intercept('u', 'markdown_pct')} AS intercept
+FROM d WHERE markdown_pct IS NOT NULL AND markdown_pct < 60 AND units IS NOT NULL GROUP BY sku_id"""
+
+CORRELATION_MATRIX_SQL = _SP + ",\nscopes AS (SELECT 'all' AS scope, * FROM d UNION ALL SELECT 'promoted', * FROM d WHERE promoted)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT scope, '{a}' AS col_a, '{b}' AS col_b, {_pearson(ea, eb)} AS corr FROM scopes GROUP BY scope"
+        for a, ea in (("markdown_pct", "markdown_pct"), ("sales", "s"))
+        for b, eb in (("markdown_pct", "markdown_pct"), ("sales", "s")))
+
+MARKDOWN_SENSITIVE_PRODUCTS_SQL = _SP + f"""
+SELECT * FROM (SELECT sku_id, {_pearson('s', 'markdown_pct')} AS corr FROM d WHERE promoted GROUP BY sku_id)
+WHERE corr > 0.5"""
+
+SAMPLE_BY_KEY_SQL = SALES_PROMO_CTE + """,
+k AS (SELECT sku_id FROM (SELECT DISTINCT sku_id FROM sales_promo WHERE sku_id IS NOT NULL)
+      ORDER BY md5('0:' || CAST(sku_id AS VARCHAR)), sku_id LIMIT 50000)
+SELECT sale_date, sku_id, store_id, promo_flag FROM sales_promo WHERE sku_id IN (SELECT sku_id FROM k)"""
+
+TOP_STORES_BY_SKUS_SQL = SALES_PROMO_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY n_skus DESC, store_id) AS INTEGER) AS rank, store_id, n_skus
+FROM (SELECT store_id, count(DISTINCT sku_id) AS n_skus FROM sales_promo GROUP BY 1)
+ORDER BY n_skus DESC, store_id LIMIT 10"""
+
+REFERENCE_SQL = {
+    "promo_summary": PROMO_SUMMARY_SQL,
+    "mixed_promo_products": MIXED_PROMO_PRODUCTS_SQL,
+    "markdown_regression": MARKDOWN_REGRESSION_SQL,
+    "markdown_regression_by_sku": MARKDOWN_REGRESSION_BY_SKU_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "markdown_sensitive_products": MARKDOWN_SENSITIVE_PRODUCTS_SQL,
+    "sample_by_key": SAMPLE_BY_KEY_SQL,
+    "top_stores_by_skus": TOP_STORES_BY_SKUS_SQL,
+}
