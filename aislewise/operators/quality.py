@@ -36,9 +36,9 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def _profile_aggregates(df: DataFrame, distinct_mode: str, rsd: float) -> DataFrame:
-    """One wide aggregate over all columns: nulls, min, max, samples (and approximate distinct
-    counts when asked); returned in long form, one row per column."""
+def _profile_aggregates(df: DataFrame) -> DataFrame:
+    """One wide aggregate over all columns: nulls, min, max and samples, returned in long form
+    (one row per column)."""
     aggs, rows = [], []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
@@ -47,34 +47,42 @@ def _profile_aggregates(df: DataFrame, distinct_mode: str, rsd: float) -> DataFr
             missing = missing | c.isin(*NULL_LIKE_STRINGS)
         aggs += [F.count_if(missing).alias(f"n{i}"), F.min(c).alias(f"lo{i}"),
                  F.max(c).alias(f"hi{i}"), F.first(c, ignorenulls=True).alias(f"f{i}")]
-        if distinct_mode == "approx":
-            aggs.append(F.approx_count_distinct(c, rsd).cast("double").alias(f"d{i}"))
         samples = F.array_distinct(F.filter(F.array(
             _as_text(F.col(f"f{i}"), f.dataType), _as_text(F.col(f"lo{i}"), f.dataType),
             _as_text(F.col(f"hi{i}"), f.dataType)), lambda x: x.isNotNull()))
-        fields = [F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                  F.col(f"n{i}").cast("long").alias("n_null"),
-                  _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
-                  _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
-                  samples.alias("samples")]
-        if distinct_mode == "approx":
-            fields.append(F.col(f"d{i}").alias("n_distinct"))
-        rows.append(F.struct(*fields))
+        rows.append(F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col(f"n{i}").cast("long").alias("n_null"),
+            _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
+            _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
+            samples.alias("samples")))
     aggs.append(F.count(F.lit(1)).alias("_rows"))
     return df.agg(*aggs).select(F.col("_rows"), F.inline(F.array(*rows)))
 
 
-def _exact_distinct(df: DataFrame) -> DataFrame:
-    """Exact distinct non-null values per column in one pass over an unpivot of (column, value
-    text): map-side dedupe, one shuffle of distinct pairs, then a count per column."""
+def _long_values(df: DataFrame) -> DataFrame:
+    """Unpivot to (column name, value as text), non-null values only."""
     pairs = F.array(*[F.struct(F.lit(f.name).alias("k"), F.col(f"`{f.name}`").cast("string").alias("v"))
                       for f in df.schema.fields])
-    long = df.select(F.inline(pairs)).filter(F.col("v").isNotNull())
-    return (long.distinct().groupBy("k")
+    return df.select(F.inline(pairs)).filter(F.col("v").isNotNull())
+
+
+def _exact_distinct(df: DataFrame) -> DataFrame:
+    """Exact distinct non-null values per column: map-side dedupe of (column, value) pairs, one
+    shuffle of the distinct pairs, then a count per column."""
+    return (_long_values(df).distinct().groupBy("k")
             .agg(F.count(F.lit(1)).alias("n_distinct"))
             .withColumnRenamed("k", "column_name"))
 
 
+def _approx_distinct(df: DataFrame, rsd: float) -> DataFrame:
+    """HyperLogLog++ distinct counts per column, one sketch per column group of the unpivoted
+    values (a wide aggregate of many sketches would carry them all in one buffer row)."""
+    return (_long_values(df).groupBy("k")
+            .agg(F.approx_count_distinct("v", rsd).cast("double").alias("n_distinct"))
+            .withColumnRenamed("k", "column_name"))
+
+
 PROFILE_COLUMNS = ["column_name", "data_type", "n_distinct", "n_null", "null_frac", "min_value",
                    "max_value", "samples"]
 
@@ -83,15 +91,15 @@ def profile_table(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -
     """Per column: distinct non-null values, nulls (and ``'n/a'``, ``'N/A'``, ``'NA'`` in strings),
     null fraction, min and max as text (strings by code point) and up to three sample values.
 
-    ``approximate=True`` counts distinct values with HyperLogLog++ (relative standard deviation
-    ``rsd``) inside the same single wide aggregate; otherwise an exact count runs as one more pass.
+    Nulls, ranges and samples come from one wide aggregate; distinct counts from a second pass
+    over the unpivoted (column, value) pairs, exact or, with ``approximate=True``, HyperLogLog++
+    with relative standard deviation ``rsd``.
     Tables of any size, including under 10 rows, are profiled.
     """
-    mode = "approx" if approximate else "exact"
-    base = _profile_aggregates(df, mode, rsd)
-    if not approximate:
-        base = base.join(_exact_distinct(df), "column_name", "left").withColumn(
-            "n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long"))
+    distinct = _approx_distinct(df, rsd) if approximate else _exact_distinct(df)
+    zero = F.lit(0.0) if approximate else F.lit(0).cast("long")
+    base = _profile_aggregates(df).join(distinct, "column_name", "left").withColumn(
+        "n_distinct", F.coalesce(F.col("n_distinct"), zero))
     return base.withColumn("null_frac", F.try_divide(F.col("n_null").cast("double"), F.col("_rows"))) \
         .select(*PROFILE_COLUMNS)
 

@@ -27,7 +27,10 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# On read, a quoted empty field ("") arrives as this marker and is turned back into an empty
+# string, since an unquoted empty field (NULL) and "" would otherwise both read as NULL.
+_EMPTY_MARK = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def _fresh(location_root: str, name: str) -> str:
@@ -65,7 +68,18 @@ def export_csv(df: DataFrame, location: str) -> str:
 
 def read_csv_export(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`export_csv` back with declared types."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(location)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(location)
+    return _restore_empty(df)
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "table", ttl_hours: int | None = 7,
@@ -131,7 +145,7 @@ def load_table(spark: SparkSession, source: str | DataFrame, name: str, location
         df = source
     elif fmt == "csv" or (fmt == "auto" and source.lower().rstrip("/").endswith(".csv")) or \
             fmt == "csv_folder":
-        df = spark.read.options(**CSV_READ_OPTIONS).csv(source)
+        df = _restore_empty(spark.read.options(**CSV_READ_OPTIONS).csv(source))
     else:
         df = read_file(spark, source, fmt=fmt)
     df = df.toDF(*safe_column_names(df.columns))
