@@ -116,29 +116,45 @@ def attach_promotions(sales: DataFrame, promos: DataFrame, products: DataFrame,
     return best.select(*SALES_PROMO_COLUMNS)
 
 
-def promo_store_coverage(sales_promo: DataFrame) -> DataFrame:
-    """Each sales-promo row with its SKU-week's promotion coverage.
-
-    For the row's (sku_id, sale_week): ``n_promos`` distinct promotion ids, ``n_selling_stores``
-    distinct stores, ``n_promo_stores`` distinct stores with a promoted row (NULL when none) and
-    ``promo_store_ratio = n_promo_stores / n_selling_stores`` (NULL with no promoted store).
-    Row count and key are unchanged.
+def coverage_per_week(sales_promo: DataFrame) -> DataFrame:
+    """Per (sku_id, sale_week): distinct promotions, selling stores, promoting stores (NULL when
+    none) and their ratio.
 
-    The sets are per SKU-week and bounded by the store and promotion dimensions, so one
-    aggregate with map-side partial sets replaces three distinct-count passes.
+    The sets are bounded by the store and promotion dimensions, so one aggregate with map-side
+    partial sets replaces three distinct-count passes.
     """
-    g = (sales_promo.groupBy("sku_id", "sale_week")
-         .agg(F.size(F.collect_set("promo_id")).cast("long").alias("n_promos"),
-              F.size(F.collect_set("store_id")).cast("long").alias("n_selling_stores"),
-              F.size(F.collect_set(F.when(F.col("promo_flag") == 1, F.col("store_id"))))
-              .cast("long").alias("_n_promo_stores"))
-         .withColumn("n_promo_stores", F.nullif(F.col("_n_promo_stores"), F.lit(0).cast("long")))
-         .withColumn("promo_store_ratio",
-                     F.col("n_promo_stores").cast("double") / F.col("n_selling_stores"))
-         .drop("_n_promo_stores"))
+    return (sales_promo.groupBy("sku_id", "sale_week")
+            .agg(F.size(F.collect_set("promo_id")).cast("long").alias("n_promos"),
+                 F.size(F.collect_set("store_id")).cast("long").alias("n_selling_stores"),
+                 F.size(F.collect_set(F.when(F.col("promo_flag") == 1, F.col("store_id"))))
+                 .cast("long").alias("_n_promo_stores"))
+            .withColumn("n_promo_stores", F.nullif(F.col("_n_promo_stores"), F.lit(0).cast("long")))
+            .withColumn("promo_store_ratio",
+                        F.col("n_promo_stores").cast("double") / F.col("n_selling_stores"))
+            .drop("_n_promo_stores"))
+
+
+def promo_store_coverage(sales_promo: DataFrame) -> DataFrame:
+    """Each sales-promo row with its SKU-week's promotion coverage (:func:`coverage_per_week`).
+    Row count and key are unchanged."""
+    g = coverage_per_week(sales_promo)
     return sales_promo.join(g, ["sku_id", "sale_week"], "inner").select(*COVERAGE_COLUMNS)
 
 
+def enrich_sales_promo(sales_promo: DataFrame, clean_alerts: DataFrame,
+                       correlations: DataFrame) -> DataFrame:
+    """Coverage rows with alert flag and correlation (as :func:`attach_alerts`), built so the
+    rows are shuffled once: coverage, alert flag and correlation are first gathered on the
+    per-SKU-week table, which then joins the sales-promo rows on (sku_id, sale_week)."""
+    keys = (clean_alerts.select("sku_id", F.col("week").alias("sale_week")).distinct()
+            .withColumn("alert_flag", F.lit(1)))
+    per_week = (coverage_per_week(sales_promo)
+                .join(keys, ["sku_id", "sale_week"], "left")
+                .join(correlations.select("sku_id", "promo_sales_corr"), "sku_id", "left"))
+    return (sales_promo.join(per_week, ["sku_id", "sale_week"], "inner")
+            .select(*COVERAGE_COLUMNS, "alert_flag", "promo_sales_corr"))
+
+
 def promo_sales_correlation(sales_promo: DataFrame) -> DataFrame:
     """Per SKU, Pearson correlation of ``promo_flag`` (0/1) and sales.
 
@@ -157,11 +173,17 @@ def attach_alerts(coverage: DataFrame, clean_alerts: DataFrame, correlations: Da
 
     ``alert_flag`` is 1 when a clean alert has the same SKU and ``week = sale_week``, NULL
     otherwise (not 0); ``promo_sales_corr`` is NULL for SKUs without one. Row count unchanged.
+
+    Both attributes are first joined to the distinct (sku_id, sale_week) keys, a table the size
+    of the SKU-week count; the rows then take one join on (sku_id, sale_week), so they are
+    shuffled once and never gathered by SKU alone (where a hot SKU would fill one task).
     """
     keys = (clean_alerts.select("sku_id", F.col("week").alias("sale_week")).distinct()
             .withColumn("alert_flag", F.lit(1)))
-    return (coverage.join(keys, ["sku_id", "sale_week"], "left")
-            .join(correlations.select("sku_id", "promo_sales_corr"), "sku_id", "left")
+    per_week = (coverage.select("sku_id", "sale_week").distinct()
+                .join(keys, ["sku_id", "sale_week"], "left")
+                .join(correlations.select("sku_id", "promo_sales_corr"), "sku_id", "left"))
+    return (coverage.join(per_week, ["sku_id", "sale_week"], "left")
             .select(*COVERAGE_COLUMNS, "alert_flag", "promo_sales_corr"))
 
 

@@ -192,6 +192,14 @@ def contact_model_train_eval(spark: SparkSession, source_dir: str) -> DataFrame:
     return ContactPipeline(spark, source_dir).evaluation
 
 
+def contact_test_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confusion counts of both models on the test plays at the 0.35 cutoff."""
+    p = ContactPipeline(spark, source_dir)
+    parts = [models.confusion_matrix(p.test_scores(kind)).select(F.lit(kind).alias("model"), "*")
+             for kind in ("pair", "ground")]
+    return parts[0].unionByName(parts[1])
+
+
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature importances of the pair model trained on the train plays."""
     p = ContactPipeline(spark, source_dir)

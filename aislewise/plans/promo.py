@@ -89,12 +89,15 @@ class PromoPipeline:
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return self._table(pr.promo_store_coverage(self.sales_promo), "promo_store_coverage")
+        """A view over the written sales-promo table; the enriched table is written from it."""
+        view = pr.promo_store_coverage(self.sales_promo)
+        view.createOrReplaceTempView("promo_store_coverage")
+        return view
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._table(pr.attach_alerts(self.coverage, self.clean_alerts, self.correlations),
-                           "promo_alert_enriched")
+        return self._table(pr.enrich_sales_promo(self.sales_promo, self.clean_alerts,
+                                                 self.correlations), "promo_alert_enriched")
 
     @cached_property
     def weekly(self) -> DataFrame:
@@ -162,6 +165,11 @@ def promo_alert_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     return PromoPipeline(spark, source_dir).weekly
 
 
+def alert_docs_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert documents the decoder could not read, with their week and user."""
+    return PromoPipeline(spark, source_dir).rejects
+
+
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and weeks of the hot SKU across the pipeline's stages."""
     return PromoPipeline(spark, source_dir).reconcile()
