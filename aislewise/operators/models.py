@@ -25,6 +25,8 @@ from aislewise.operators.ranking import global_rank
 # trees can route missing values on their own).
 MISSING_FEATURE = -999.0
 DEFAULT_THRESHOLD = 0.35
+# Most fold keys dealt round-robin to cross-validation folds; above it, folds come from a hash.
+DEAL_LIMIT = 10_000
 
 
 def train_test_split(df: DataFrame, key: str = "game_play", test_size: float = 0.2,
@@ -194,26 +196,30 @@ def select_model(train: DataFrame, features: Sequence[str], label: str, fold_key
                  folds: int = 5, seed: int = 0,
                  row_key: str = "contact_id") -> tuple[DataFrame, PipelineModel]:
     """Five-fold cross-validated leaderboard (area under ROC) over a fixed grid of classifiers;
-    whole plays are dealt to folds in the order of a hash of ``fold_key`` (one row per play, so
-    the deal is over a small table), so a play never straddles folds and no fold is empty. With
-    fewer plays than folds, rows are dealt by ``row_key`` instead.
+    a play never straddles folds. Up to ``DEAL_LIMIT`` plays are dealt round-robin in the order
+    of a hash of ``fold_key`` (a small table, so no fold is empty); more plays take the fold of
+    their hash directly. With fewer plays than folds, rows are dealt by ``row_key`` instead.
     Returns the leaderboard and the best model refit on all rows."""
     data = _labelled(train, label)
-    if data.select(fold_key).distinct().count() < folds:
+    n_keys = data.select(fold_key).distinct().count()
+    if n_keys < folds:
         fold_key = row_key
-    keys = data.select(fold_key).distinct().withColumn("_h", md5_unit(seed, F.col(fold_key)))
-    fold_of = keys.withColumn(
-        "_fold", ((F.row_number().over(Window.orderBy("_h", fold_key)) - 1) % folds).cast("int"))
-    data = data.join(fold_of.select(fold_key, "_fold"), fold_key)
+    if n_keys >= DEAL_LIMIT:
+        data = data.withColumn("_fold", F.floor(md5_unit(seed, F.col(fold_key)) * folds).cast("int"))
+    else:
+        keys = data.select(fold_key).distinct().withColumn("_h", md5_unit(seed, F.col(fold_key)))
+        fold_of = keys.withColumn(
+            "_fold", ((F.row_number().over(Window.orderBy("_h", fold_key)) - 1) % folds).cast("int"))
+        data = data.join(F.broadcast(fold_of.select(fold_key, "_fold")), fold_key)
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction")
     candidates = [
         ("logistic_regression", LogisticRegression(labelCol=label, featuresCol="features", maxIter=50),
-         lambda e: ParamGridBuilder().addGrid(e.regParam, [0.0, 0.01]).build()),
+         lambda e: ParamGridBuilder().addGrid(e.regParam, [0.01]).build()),
         ("decision_tree", decision_tree(label, seed),
-         lambda e: ParamGridBuilder().addGrid(e.maxDepth, [3, 5]).build()),
+         lambda e: ParamGridBuilder().addGrid(e.maxDepth, [5]).build()),
         ("random_forest", RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=20, seed=seed),
          lambda e: ParamGridBuilder().addGrid(e.maxDepth, [5]).build()),
-        ("boosted_trees", boosted_trees(label, max_iter=20, seed=seed),
+        ("boosted_trees", boosted_trees(label, max_iter=10, seed=seed),
          lambda e: ParamGridBuilder().addGrid(e.maxDepth, [3, 5]).build()),
     ]
     board, best, best_score = [], None, None
