@@ -84,7 +84,7 @@ class PromoPipeline:
     def clean_alerts(self) -> DataFrame:
         clean = al.drop_ambiguous_alerts(self.alerts)
         clean = self._table(clean, "clean_alerts")
-        clean.createOrReplaceTempView("clean_alerts")
+        clean.createOrReplaceTempView("clean_alerts_session")
         return clean
 
     @cached_property

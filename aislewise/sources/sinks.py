@@ -43,7 +43,9 @@ def write_table(df: DataFrame, name: str, location_root: str,
     """Create or replace catalog table ``name`` with the rows of ``df`` and return it read back.
 
     Data goes to a new folder under ``location_root`` on every call, so replacing the table never
-    deletes or appends to the files of an earlier run; the catalog entry is what is replaced.
+    deletes or appends to the files of an earlier run; the catalog entry is what is replaced. The
+    result is read from the written folder itself, so a temporary view of the same name cannot
+    stand in for it.
     """
     spark = df.sparkSession
     location = _fresh(location_root, name)
@@ -51,7 +53,7 @@ def write_table(df: DataFrame, name: str, location_root: str,
     if properties:
         props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
-    return spark.table(name)
+    return spark.read.parquet(location)
 
 
 def write_parquet(df: DataFrame, location: str) -> DataFrame:
@@ -158,7 +160,7 @@ def load_table(spark: SparkSession, source: str | DataFrame, name: str, location
         raise ValueError(f"table {name} exists")
     if if_exists == "append" and exists:
         df.write.mode("append").saveAsTable(name)
-        return spark.table(name)
+        return spark.read.table(name)
     if if_exists not in ("fail", "replace", "append"):
         raise ValueError("if_exists must be 'fail', 'replace' or 'append'")
     return write_table(df, name, location_root)

@@ -14,12 +14,16 @@ TABLES = ["store_sales", "promotions", "products", "stores", "vendor_links", "ve
           "alert_docs", "assortment", "price_ladder", "tracts", "tracking", "contact_pairs"]
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, extra: dict | None = None) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the source tables as views, plus ``extra`` pandas frames as tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = Path(data_dir) / f"{t}.parquet"
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name, frame in (extra or {}).items():
+        con.register(f"_{name}_frame", frame)
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM _{name}_frame")
     return con
 
 
@@ -65,9 +69,10 @@ def _close(a, b, rel=1e-6, abs_=1e-6) -> bool:
     return a == b
 
 
-def assert_matches(df, sql: str, data_dir: str, ignore: tuple[str, ...] = (), rel: float = 1e-6):
+def assert_matches(df, sql: str, data_dir: str, ignore: tuple[str, ...] = (), rel: float = 1e-6,
+                   extra: dict | None = None):
     """Rows of ``df`` equal the rows of ``sql`` as multisets (columns matched by name)."""
-    con = duck(data_dir)
+    con = duck(data_dir, extra)
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     expected_raw = res.fetchall()
