@@ -152,7 +152,8 @@ def cumulative_gain(scored: DataFrame, label: str = "label", prob: str = "probab
     The top set at k holds the first ``ceil(k * N / bins)`` rows. Each row's exact rank comes
     from :func:`global_rank` (no single-task window); a row first enters the top set at
     ``k = floor(bins * (rank - 1) / N) + 1``, so counts per (class, k) and a running sum over
-    the ``bins`` values give every gain.
+    the ``bins`` values give every gain; a class's total is the sum of its counts over all k
+    (every row enters at some k <= bins), so no separate count runs.
     """
     base = scored.select(key, F.col(label).cast("int").alias("_y"), F.col(prob).alias("_p"),
                          (F.lit(1.0) - F.col(prob)).alias("_q"))
@@ -166,12 +167,13 @@ def cumulative_gain(scored: DataFrame, label: str = "label", prob: str = "probab
                 .agg(F.count(F.lit(1)).alias("_h")))
         ks = base.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("k"))
         w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        total = base.filter(F.col("_y") == cls).select(F.count(F.lit(1))).scalar()
+        every_k = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         g = (ks.join(hits, "k", "left")
-             .withColumn("_cum", F.sum(F.coalesce("_h", F.lit(0))).over(w))
+             .withColumn("_h", F.coalesce("_h", F.lit(0)))
+             .withColumn("_cum", F.sum("_h").over(w))
+             .withColumn("_total", F.sum("_h").over(every_k))
              .select(F.lit(cls).alias("class"), "k", (F.col("k") / F.lit(float(bins))).alias("fraction"),
-                     F.coalesce(F.try_divide(F.col("_cum").cast("double"), F.when(total != 0, total)),
-                                F.lit(0.0)).alias("gain")))
+                     _ratio(F.col("_cum"), F.col("_total")).alias("gain")))
         out = g if out is None else out.unionByName(g)
     return out
 

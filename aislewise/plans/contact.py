@@ -7,6 +7,7 @@ written to this run's folder under the session's shared folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -60,23 +61,42 @@ class ContactPipeline:
         model.write().save(f"{self.root}/models/{name}")
         return model
 
+    def _both(self, fn) -> dict:
+        """``fn(kind)`` for both models at once: each fit is a chain of small distributed jobs,
+        so two concurrent chains keep the cluster busy (as CrossValidator's ``parallelism``)."""
+        kinds = ("pair", "ground")
+        for kind in kinds:
+            self.features(kind)
+        with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+            return dict(zip(kinds, pool.map(fn, kinds)))
+
     @cached_property
     def trained(self) -> dict[str, PipelineModel]:
-        out = {}
-        for kind in ("pair", "ground"):
+        def fit(kind: str) -> PipelineModel:
             data = self.split(kind)
             _, feats = self.features(kind)
             m = models.fit_boosted_trees(data.filter(F.col("split") == "train"), feats, "contact",
                                          GBT_ROUNDS, GBT_DEPTH)
-            out[kind] = self._save(m, f"{kind}_gbt_train")
-        return out
+            return self._save(m, f"{kind}_gbt_train")
+        return self._both(fit)
+
+    @cached_property
+    def _test_scores(self) -> dict[str, DataFrame]:
+        self.trained
+
+        def scores(kind: str) -> DataFrame:
+            data = self.split(kind).filter(F.col("split") == "test")
+            scored = self.trained[kind].transform(data)
+            scored = scored.select("contact_id", F.col("contact").cast("int").alias("label"),
+                                   models.positive_probability().alias("probability"))
+            return write_table(models.apply_threshold(scored, THRESHOLD), f"contact_test_scores_{kind}",
+                               self.root)
+        return self._both(scores)
 
     def test_scores(self, kind: str) -> DataFrame:
-        data = self.split(kind).filter(F.col("split") == "test")
-        scored = self.trained[kind].transform(data)
-        scored = scored.select("contact_id", F.col("contact").cast("int").alias("label"),
-                               models.positive_probability().alias("probability"))
-        return models.apply_threshold(scored, THRESHOLD)
+        """Test-play rows of one model: label, positive probability and thresholded prediction,
+        scored once and written, so every metric reads the same rows."""
+        return self._test_scores[kind]
 
     @cached_property
     def evaluation(self) -> DataFrame:
@@ -99,13 +119,12 @@ class ContactPipeline:
 
     @cached_property
     def refit(self) -> dict[str, PipelineModel]:
-        out = {}
-        for kind in ("pair", "ground"):
+        def fit(kind: str) -> PipelineModel:
             df, feats = self.features(kind)
             m = models.fit_boosted_trees(df.filter(F.col("contact").isNotNull()), feats, "contact",
                                          GBT_ROUNDS, GBT_DEPTH)
-            out[kind] = self._save(m, f"{kind}_gbt_all")
-        return out
+            return self._save(m, f"{kind}_gbt_all")
+        return self._both(fit)
 
     @cached_property
     def predictions(self) -> dict[str, DataFrame]:
