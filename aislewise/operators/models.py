@@ -155,8 +155,10 @@ def cumulative_gain(scored: DataFrame, label: str = "label", prob: str = "probab
     the ``bins`` values give every gain; a class's total is the sum of its counts over all k
     (every row enters at some k <= bins), so no separate count runs.
     """
+    # Four narrow columns are written once to the checkpoint folder: the count and both ranked
+    # sorts (each with its sampling pass) then scan them instead of re-running the scoring plan.
     base = scored.select(key, F.col(label).cast("int").alias("_y"), F.col(prob).alias("_p"),
-                         (F.lit(1.0) - F.col(prob)).alias("_q"))
+                         (F.lit(1.0) - F.col(prob)).alias("_q")).checkpoint()
     n_rows = base.select(F.count(F.lit(1))).scalar()
     out = None
     for cls, order in ((1, [F.col("_p").desc(), F.col(key).asc()]),

@@ -9,6 +9,7 @@ interval join, and a lost executor only recomputes from the last written stage.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,8 +97,14 @@ class PromoPipeline:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._table(pr.enrich_sales_promo(self.sales_promo, self.clean_alerts,
-                                                 self.correlations), "promo_alert_enriched")
+        # The sales chain (interval join, correlations) and the alert chain (decode, clean) share
+        # no input; building them at once keeps the cluster busy through both.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            sales = pool.submit(lambda: self.correlations)
+            alerts = pool.submit(lambda: self.clean_alerts)
+            correlations, clean = sales.result(), alerts.result()
+        return self._table(pr.enrich_sales_promo(self.sales_promo, clean, correlations),
+                           "promo_alert_enriched")
 
     @cached_property
     def weekly(self) -> DataFrame:
