@@ -1,17 +1,19 @@
 """Trajectory features for contact detection: lags and deltas along each player's track,
 both sides of each candidate contact, and the distances between them.
 
-Every window is partitioned by (play, player), so a task holds one trajectory at a time, and the
-distinct-row step shares the window's shuffle.
+Lags come from exact row positions along the sorted trajectories and joins on those positions,
+so no task ever has to hold a whole trajectory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.ranking import global_rank
+
 SIGNALS = ["speed", "distance", "direction", "orientation", "acceleration", "sa"]
 POSITIONS = ["x_position", "y_position"]
 LAGGED = POSITIONS + SIGNALS
@@ -20,19 +22,42 @@ GROUND = "G"
 
 
 def distinct_tracking(tracking: DataFrame) -> DataFrame:
-    """Tracking reduced to distinct rows, hash-partitioned by (play, player) so that the lag
-    window that follows needs no second shuffle."""
-    return tracking.repartition(*TRACK_KEYS).dropDuplicates()
+    """Tracking reduced to distinct rows. The rows are hashed on all their columns, with copies
+    combined before the shuffle, so a long trajectory spreads over every task."""
+    return tracking.dropDuplicates()
 
 
 def lag_features(tracking: DataFrame, keys: Sequence[str] = TRACK_KEYS, order_by: str = "step",
-                 columns: Sequence[str] = LAGGED, lags: Sequence[int] = (1, 2)) -> DataFrame:
+                 columns: Sequence[str] = LAGGED, lags: Sequence[int] = (1, 2),
+                 location: str | None = None) -> DataFrame:
     """Adds ``<col>_lag<k>``: the value ``k`` rows earlier along each (play, player) trajectory,
     ordered by step as a number. Lags count rows, not steps, so gaps are skipped over; they are
-    NULL on the first rows. Expects one row per (play, player, step)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).cast("long"))
-    lagged = [F.lag(c, k).over(w).alias(f"{c}_lag{k}") for c in columns for k in lags]
-    return tracking.select("*", *lagged)
+    NULL on the first rows. Expects one row per (play, player, step).
+
+    Every row gets its exact position in the order (play, player, step) from
+    :func:`global_rank` (tagged rows written under ``location``); the row ``k`` positions
+    earlier is joined on position and kept only when it lies on the same trajectory. The joins
+    are on unique positions, so their tasks stay even however long one trajectory is, where a
+    window per trajectory would hold a whole trajectory in one task.
+    """
+    rest = [c for c in tracking.columns if c not in (*keys, order_by)]
+    order = ([F.col(k).asc() for k in keys] + [F.col(order_by).cast("long").asc()] +
+             [F.col(c).asc() for c in rest])
+    ranked = global_rank(tracking, order, "_pos", location)
+    out = ranked
+    lagged = []
+    for k in lags:
+        prev = ranked.select((F.col("_pos") + F.lit(k)).alias("_pos"),
+                             *[F.col(c).alias(f"_key{k}_{c}") for c in keys],
+                             *[F.col(c).alias(f"_val{k}_{c}") for c in columns])
+        out = out.join(prev, "_pos", "left")
+    for c in columns:
+        for k in lags:
+            same = F.lit(True)
+            for key in keys:
+                same = same & F.col(key).eqNullSafe(F.col(f"_key{k}_{key}"))
+            lagged.append(F.when(same, F.col(f"_val{k}_{c}")).alias(f"{c}_lag{k}"))
+    return out.select(*tracking.columns, *lagged)
 
 
 def motion_deltas(lagged: DataFrame, columns: Sequence[str] = SIGNALS) -> DataFrame:
@@ -121,18 +146,22 @@ _SIDE_COLUMNS = SIGNALS + [f"{c}_{d}" for c in SIGNALS for d in ("d1", "d2")]
 _POSITION_COLUMNS = [f"{c}{s}" for s in ("", "_lag1", "_lag2") for c in POSITIONS]
 
 
-def pair_features(pairs: DataFrame, tracking: DataFrame) -> DataFrame:
+def pair_features(pairs: DataFrame, tracking: DataFrame,
+                  features: DataFrame | None = None) -> DataFrame:
     """Player-player candidates with 41 features: per side 6 signals and 12 deltas, plus 5
-    distances. One row per distinct contact id with entity 2 not 'G'."""
-    feats = tracking_features(tracking)
+    distances. One row per distinct contact id with entity 2 not 'G'. ``features`` may pass
+    :func:`tracking_features` of ``tracking`` already built."""
+    feats = tracking_features(tracking) if features is None else features
     p = distinct_pairs(pairs).filter(F.col("entity_2") != F.lit(GROUND))
     att = attach_tracking(p, feats, _SIDE_COLUMNS + _POSITION_COLUMNS)
     return pair_distances(att).select(*PAIR_KEY_COLUMNS, *PAIR_FEATURES)
 
 
-def ground_features(pairs: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Player-ground candidates with 18 features of side 1: 6 signals and 12 deltas."""
-    feats = tracking_features(tracking)
+def ground_features(pairs: DataFrame, tracking: DataFrame,
+                    features: DataFrame | None = None) -> DataFrame:
+    """Player-ground candidates with 18 features of side 1: 6 signals and 12 deltas.
+    ``features`` may pass :func:`tracking_features` of ``tracking`` already built."""
+    feats = tracking_features(tracking) if features is None else features
     p = distinct_pairs(pairs).filter(F.col("entity_2") == F.lit(GROUND))
     return attach_side(p, feats, 1, _SIDE_COLUMNS).select(*PAIR_KEY_COLUMNS, *GROUND_FEATURES)
 

@@ -36,16 +36,22 @@ class ContactPipeline:
         self.tables = SourceTables(spark, source_dir)
         self.root = out_root or run_folder(spark, "contact_pipeline")
 
+    @cached_property
+    def tracking_features(self) -> DataFrame:
+        """Distinct tracking rows with lags and deltas, written once for both feature tables."""
+        return write_table(tr.tracking_features(self.tables.tracking), "tracking_features", self.root)
+
     @cached_property
     def pair_features(self) -> DataFrame:
         t = self.tables
-        return write_table(tr.pair_features(t.contact_pairs, t.tracking), "contact_pair_features", self.root)
+        return write_table(tr.pair_features(t.contact_pairs, t.tracking, self.tracking_features),
+                           "contact_pair_features", self.root)
 
     @cached_property
     def ground_features(self) -> DataFrame:
         t = self.tables
-        return write_table(tr.ground_features(t.contact_pairs, t.tracking), "contact_ground_features",
-                           self.root)
+        return write_table(tr.ground_features(t.contact_pairs, t.tracking, self.tracking_features),
+                           "contact_ground_features", self.root)
 
     def features(self, kind: str) -> tuple[DataFrame, list[str]]:
         if kind == "pair":

@@ -179,6 +179,29 @@ def test_lags_follow_rows_not_steps(spark):
     assert r[1]["speed_lag1"] is None and r[2]["speed_d2"] is None
 
 
+def test_lags_of_a_dominant_trajectory_match_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    # One long trajectory (most rows, steps with gaps) beside short ones and a NULL step.
+    steps = sorted(rnd.sample(range(1, 20000), 3000))
+    rows = [_track("9_000001", "1", st, float(i)) for i, st in enumerate(steps)]
+    for e in ("2", "3"):
+        rows += [_track("9_000001", e, st, float(st)) for st in (5, 3, 8)]
+    rows.append(("9_000002", "4", None) + _track("9_000002", "4", 0, 7.0)[3:])
+    rows.append(_track("9_000002", "4", 1, 8.0))
+    df = spark.createDataFrame(rows, TRACK_DDL).repartition(6)
+    got = {(r["entity_id"], r["step"]): (r["speed_lag1"], r["speed_lag2"])
+           for r in tracking.lag_features(df).collect()}
+    expected = {}
+    for key in {(r[0], r[1]) for r in rows}:
+        track = sorted((r for r in rows if (r[0], r[1]) == key),
+                       key=lambda r: (r[2] is not None, r[2] or 0))
+        for i, r in enumerate(track):
+            expected[(r[1], r[2])] = (track[i - 1][8] if i >= 1 else None,
+                                      track[i - 2][8] if i >= 2 else None)
+    assert got == expected
+
+
 def test_split_pair_id(spark):
     df = spark.createDataFrame([("7_000042_5_11_G",), ("7_000042_x_11_12",)], "contact_id string")
     rows = tracking.split_pair_id(df).orderBy("contact_id").collect()
