@@ -109,3 +109,18 @@ def assign_territories(regions: DataFrame, stores: DataFrame) -> DataFrame:
             .join(children, "office_id", "left")
             .select("geo_id", "store_id", "office_id", "office_name", "division_name", "markets",
                     "shape"))
+
+
+def territory_load(nearest: DataFrame, stores: DataFrame) -> DataFrame:
+    """Load of each buying office once every region goes to its nearest store: regions served,
+    distinct stores serving them, and the total, mean and largest region-to-store distance
+    (metres). Feeds the balancing of territories; offices whose stores are nearest to no region
+    do not appear. A store listed under two offices counts for both."""
+    offices = stores.select("store_id", "office_id").distinct()
+    return (nearest.join(offices, "store_id")
+            .groupBy("office_id")
+            .agg(F.count_distinct("geo_id").alias("n_regions"),
+                 F.count_distinct("store_id").alias("n_stores"),
+                 F.sum("distance_m").alias("total_distance_m"),
+                 F.avg("distance_m").alias("mean_distance_m"),
+                 F.max("distance_m").alias("max_distance_m")))

@@ -177,6 +177,13 @@ def territory_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(out, "territories", run_folder(spark, "territory_assignment"))
 
 
+def territory_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracts, stores and distances per buying office under nearest-store territories, to see
+    which offices carry too much ground."""
+    t = SourceTables(spark, source_dir)
+    return geo.territory_load(geo.nearest_site(t.tracts, t.stores), t.stores)
+
+
 # Reference SQL (DuckDB dialect) over the source tables, stating what the jobs return.
 
 _ON_SNAPSHOT = "updated_ts >= TIMESTAMP '2022-12-13' AND updated_ts < TIMESTAMP '2022-12-14'"
@@ -304,6 +311,13 @@ SELECT n.geo_id, n.store_id, s.office_id, h.office_name, h.division_name, h.mark
 FROM n JOIN stores s ON s.store_id = n.store_id LEFT JOIN h ON h.office_id = s.office_id
 JOIN tracts t ON t.geo_id = n.geo_id"""
 
+TERRITORY_LOAD_SQL = _NEAREST_CTE + """,
+o AS (SELECT DISTINCT store_id, office_id FROM stores)
+SELECT o.office_id, count(DISTINCT n.geo_id) AS n_regions, count(DISTINCT n.store_id) AS n_stores,
+  sum(n.distance_m) AS total_distance_m, avg(n.distance_m) AS mean_distance_m,
+  max(n.distance_m) AS max_distance_m
+FROM n JOIN o ON o.store_id = n.store_id GROUP BY o.office_id"""
+
 # Price endings: whole amounts ending 4-9 above 100, the ladder below 100, unchanged at 100.
 PRICE_ENDINGS_SQL = """WITH p AS (SELECT DISTINCT price FROM assortment WHERE price IS NOT NULL)
 SELECT p.price,
@@ -322,6 +336,7 @@ SELECT p.price,
 FROM p"""
 
 REFERENCE_SQL = {
+    "territory_load": TERRITORY_LOAD_SQL,
     "valid_sales": VALID_SALES_SQL,
     "assortment_snapshot": ASSORTMENT_SNAPSHOT_SQL,
     "current_store_price": CURRENT_STORE_PRICE_SQL,
