@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.dates import date_as_midnight, week_ending
@@ -48,20 +48,43 @@ def promotions_in_effect(promos: DataFrame, after: _dt.date = DEFAULT_CUTOFF) ->
                          (F.to_date("begin_ts") > F.lit(after)))
 
 
-def _promotion_weeks(promos: DataFrame) -> DataFrame:
-    """One row per promotion and week-ending Sunday its match window can touch.
+def _promotion_days(promos: DataFrame) -> DataFrame:
+    """One row per promotion and date its match window can touch.
 
     A sale at date ``d`` (read as midnight) matches when ``begin_ts <= d <= end_ts`` and
-    ``d <= eff_end_ts``, so only weeks between the begin date and the earlier of the two ends
-    can hold a match. A null effective end, or an end before the begin, matches nothing.
+    ``d <= eff_end_ts``, so only dates from the begin date to the earlier of the two ends can
+    hold a match. A null effective end, or an end before the begin, matches nothing.
     """
     last = F.least(F.col("end_ts"), F.col("eff_end_ts"))
-    first_week = week_ending(F.to_date("begin_ts"))
-    last_week = week_ending(F.to_date(last))
     return (promos
             .filter(F.col("eff_end_ts").isNotNull() & (F.to_date("begin_ts") <= F.to_date(last)))
-            .withColumn("promo_week", F.explode(
-                F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS")))))
+            .withColumn("promo_date", F.explode(F.sequence(F.to_date("begin_ts"), F.to_date(last)))))
+
+
+def _first_key(c: str, descending: bool = False) -> list[Column]:
+    """Struct fields that sort ``c`` ascending (or descending) with NULLs last under ``min``."""
+    v = F.col(c)
+    if descending:
+        v = -(v.cast("decimal(20,0)") if c in ("units", "return_units") else v)
+    return [F.col(c).isNull(), v]
+
+
+# Sale columns carried into the sales-promo table, and the order that picks one sale row per
+# (date, SKU, store) among repeated or competing rows.
+_SALE_COLUMNS = ["vendor_id", "sales", "units", "returns", "return_units"]
+_SALE_ORDER = [("vendor_id", False), ("sales", True), ("units", True), ("returns", True),
+               ("return_units", True), ("load_ts", False)]
+
+
+def _best_sale_per_day(sales: DataFrame) -> DataFrame:
+    """One sale row per (sale_date, sku_id, store_id): lowest vendor id, then the largest sales,
+    units, returns and return units, then the earliest load. An aggregate, so repeated rows are
+    combined before the shuffle and a hot group of copies never reaches one task whole."""
+    keys = [k for c, desc in _SALE_ORDER for k in _first_key(c, desc)]
+    ranked = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)],
+                      F.struct(*_SALE_COLUMNS).alias("row"))
+    return (sales.groupBy("sale_date", "sku_id", "store_id").agg(F.min(ranked).alias("_b"))
+            .select("sale_date", "sku_id", "store_id", "_b.row.*"))
 
 
 def attach_promotions(sales: DataFrame, promos: DataFrame, products: DataFrame,
@@ -80,12 +103,14 @@ def attach_promotions(sales: DataFrame, promos: DataFrame, products: DataFrame,
     * ``sale_week`` is the Sunday on or after the sale; ``promo_flag`` is 1 when a promotion
       matched; ``sku_desc`` is the newest description of the promotion's SKU (null unpromoted).
 
-    Plan: promotions are expanded to the weeks they can touch and joined on
-    (sku_id, store_id, week) plus the exact range condition. A SKU-store key then holds at most
-    one week of sales, so a hot SKU or store cannot pile its whole history into one join task,
-    and the best-row window reuses the join's partitioning (week is a function of the date).
+    Plan: every sale row of a (date, SKU, store) matches the same promotions, so the best pair
+    is the best sale row of that day with the best promotion. Sales are first reduced to one row
+    per (date, SKU, store) by an aggregate (copies combine before the shuffle); promotions are
+    expanded to the dates they can touch and joined on (SKU, store, date), which reuses the
+    reduced sales' partitioning, so sales are shuffled once. A join key then holds one sale row,
+    and the best-promotion window reuses the join's partitioning.
     """
-    s = valid_sales(sales, after).withColumn("sale_week", week_ending("sale_date"))
+    s = _best_sale_per_day(valid_sales(sales, after))
     p = promotions_in_effect(promos, after)
     if keep_orphaned:
         p = p.filter(~F.coalesce(F.col("deleted"), F.lit(False)))
@@ -95,23 +120,22 @@ def attach_promotions(sales: DataFrame, promos: DataFrame, products: DataFrame,
             .select("sku_id", "sku_desc"))
     p = (p.select("promo_id", "sku_id", "store_id", "markdown_pct", "markdown_amt",
                   "promo_price", "begin_ts", "end_ts", "eff_end_ts", "deleted")
+         .dropDuplicates()
          .join(desc, "sku_id", "left"))
-    pw = _promotion_weeks(p).withColumnRenamed("sku_id", "p_sku").withColumnRenamed(
+    pd = _promotion_days(p).withColumnRenamed("sku_id", "p_sku").withColumnRenamed(
         "store_id", "p_store")
     d = date_as_midnight(s["sale_date"])
-    cond = ((s["sku_id"] == pw["p_sku"]) & (s["store_id"] == pw["p_store"]) &
-            (s["sale_week"] == pw["promo_week"]) &
-            (pw["begin_ts"] <= d) & (d <= pw["end_ts"]) & (d <= pw["eff_end_ts"]))
-    joined = (s.join(pw, cond, "left")
+    cond = ((s["sku_id"] == pd["p_sku"]) & (s["store_id"] == pd["p_store"]) &
+            (s["sale_date"] == pd["promo_date"]) &
+            (pd["begin_ts"] <= d) & (d <= pd["end_ts"]) & (d <= pd["eff_end_ts"]))
+    joined = (s.join(pd, cond, "left")
               .filter(~F.coalesce(F.col("deleted"), F.lit(False))))
     order = [F.col("markdown_pct").desc_nulls_last(), F.col("promo_id").asc_nulls_last(),
-             F.col("vendor_id").asc_nulls_last(), F.col("sales").desc_nulls_last(),
-             F.col("units").desc_nulls_last(), F.col("returns").desc_nulls_last(),
-             F.col("return_units").desc_nulls_last(), F.col("load_ts").asc_nulls_last(),
              F.col("begin_ts").asc_nulls_last(), F.col("end_ts").asc_nulls_last(),
              F.col("markdown_amt").desc_nulls_last(), F.col("promo_price").asc_nulls_last()]
-    w = Window.partitionBy("sku_id", "store_id", "sale_week", "sale_date").orderBy(*order)
+    w = Window.partitionBy("sku_id", "store_id", "sale_date").orderBy(*order)
     best = (joined.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+            .withColumn("sale_week", week_ending("sale_date"))
             .withColumn("promo_flag", F.col("promo_id").isNotNull().cast("int")))
     return best.select(*SALES_PROMO_COLUMNS)
 
