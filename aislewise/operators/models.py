@@ -7,6 +7,7 @@ feature values are imputed inside the pipeline, since Spark's trees reject them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
@@ -226,12 +227,22 @@ def select_model(train: DataFrame, features: Sequence[str], label: str, fold_key
         ("boosted_trees", boosted_trees(label, max_iter=10, seed=seed),
          lambda e: ParamGridBuilder().addGrid(e.maxDepth, [3, 5]).build()),
     ]
+    def search(candidate):
+        name, est, grid = candidate
+        maps = grid(est)
+        cv = CrossValidator(estimator=feature_pipeline(features, est), estimatorParamMaps=maps,
+                            evaluator=evaluator, foldCol="_fold", numFolds=folds, seed=seed,
+                            parallelism=len(maps))
+        return name, maps, cv.fit(data)
+
+    # Each search is a chain of small distributed jobs; running the candidates at once (and a
+    # candidate's settings at once, CrossValidator's own parallelism) keeps the cluster busy.
+    # Results are read back in candidate order, so ties resolve as in a sequential search.
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        results = list(pool.map(search, candidates))
     board, best, best_score = [], None, None
-    for name, est, grid in candidates:
-        cv = CrossValidator(estimator=feature_pipeline(features, est), estimatorParamMaps=grid(est),
-                            evaluator=evaluator, foldCol="_fold", numFolds=folds, seed=seed)
-        fitted = cv.fit(data)
-        for params, score in zip(cv.getEstimatorParamMaps(), fitted.avgMetrics):
+    for name, maps, fitted in results:
+        for params, score in zip(maps, fitted.avgMetrics):
             board.append((name, ", ".join(f"{p.name}={v}" for p, v in params.items()), float(score)))
         top = max(fitted.avgMetrics)
         if best_score is None or top > best_score:

@@ -61,3 +61,14 @@ def test_submission_covers_template_exactly(odd_pipeline):
     assert sub.select("contact_id").distinct().count() == sub.count()
     assert sub.join(template, "contact_id", "left_anti").count() == 0
     assert set(r["contact"] for r in sub.collect()) <= {0, 1, None}
+
+
+def test_model_selection_leaderboard(spark, odd_dir):
+    from aislewise.plans.contact import select_model
+    rows = select_model(spark, odd_dir).collect()
+    assert sorted(r["model"] for r in rows) == [
+        "boosted_trees", "boosted_trees", "decision_tree", "logistic_regression", "random_forest"]
+    assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4, 5]
+    by_rank = sorted(rows, key=lambda r: r["rank"])
+    assert all(a["auc"] >= b["auc"] for a, b in zip(by_rank, by_rank[1:]))
+    assert all(0.0 <= r["auc"] <= 1.0 for r in rows)
