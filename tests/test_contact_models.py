@@ -72,3 +72,26 @@ def test_model_selection_leaderboard(spark, odd_dir):
     by_rank = sorted(rows, key=lambda r: r["rank"])
     assert all(a["auc"] >= b["auc"] for a, b in zip(by_rank, by_rank[1:]))
     assert all(0.0 <= r["auc"] <= 1.0 for r in rows)
+
+
+def test_feature_importance_ranks_every_feature(spark, data_root):
+    from aislewise.plans.contact import feature_importance
+    rows = feature_importance(spark, str(data_root / "sf0.01")).collect()
+    assert sorted(r["feature"] for r in rows) == sorted(tr.PAIR_FEATURES)
+    assert sorted(r["rank"] for r in rows) == list(range(1, 42))
+    assert abs(sum(r["importance"] for r in rows) - 1.0) <= 41 * 0.0005 + 1e-9
+    by_rank = sorted(rows, key=lambda r: r["rank"])
+    assert all((a["importance"], b["feature"]) >= (b["importance"], a["feature"])
+               for a, b in zip(by_rank, by_rank[1:]))
+
+
+def test_decision_tree_scores_only_test_plays(spark, data_root):
+    from aislewise.plans.contact import fit_decision_tree
+    folder = str(data_root / "sf0.01")
+    scored = fit_decision_tree(spark, folder)
+    test_ids = (ContactPipeline(spark, folder).split("pair").filter(F.col("split") == "test")
+                .select("contact_id"))
+    assert scored.select("contact_id").exceptAll(test_ids).count() == 0
+    assert scored.count() == test_ids.count()
+    for r in scored.collect():
+        assert 0.0 <= r["probability"] <= 1.0 and r["prediction"] == int(r["probability"] > 0.5)

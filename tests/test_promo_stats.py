@@ -29,6 +29,40 @@ def test_ttest_worked_case(spark):
     assert math.isclose(r["p_value"], 0.152317, abs_tol=1e-6)
 
 
+def _t_two_sided_p(t: float, df: int, steps: int = 20000) -> float:
+    """1 - 2 * integral of the Student-t density over [0, |t|] (Simpson's rule)."""
+    c = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
+    f = lambda x: c * (1 + x * x / df) ** (-(df + 1) / 2)
+    h = abs(t) / steps
+    area = f(0) + f(abs(t)) + sum((4 if i % 2 else 2) * f(i * h) for i in range(1, steps))
+    return 1 - 2 * area * h / 3
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_ttest_job_matches_brute_force(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    from aislewise.plans.promo import sales_promo_build
+    rows = sales_promo_build(spark, data).select("promo_id", "sales").collect()
+    groups = {1: [], 0: []}
+    for r in rows:
+        if r["sales"] is not None:
+            groups[1 if r["promo_id"] is not None else 0].append(float(r["sales"]))
+    got = stats.promo_ttest(spark, data).first()
+    a, b = groups[1], groups[0]
+    assert (got["n_promo"], got["n_other"]) == (len(a), len(b))
+    dof = len(a) + len(b) - 2
+    if len(a) < 2 or len(b) < 2:
+        return
+    ma, mb = sum(a) / len(a), sum(b) / len(b)
+    va = sum((x - ma) ** 2 for x in a) / (len(a) - 1)
+    vb = sum((x - mb) ** 2 for x in b) / (len(b) - 1)
+    s2 = ((len(a) - 1) * va + (len(b) - 1) * vb) / dof
+    t = (ma - mb) / math.sqrt(s2 * (1 / len(a) + 1 / len(b)))
+    assert math.isclose(got["mean_promo"], ma, rel_tol=1e-9)
+    assert math.isclose(got["t_stat"], t, rel_tol=1e-6) and got["df"] == dof
+    assert math.isclose(got["p_value"], _t_two_sided_p(t, dof), abs_tol=1e-6)
+
+
 def test_ttest_constant_groups_give_null(spark):
     df = spark.createDataFrame([(1, 2.0), (1, 2.0), (None, 2.0)], "promo_id long, sales double")
     r = two_sample_ttest(df, "sales").first()

@@ -18,3 +18,19 @@ def test_job_matches_reference_sql(spark, request, module, job, folder):
     data = request.getfixturevalue(folder)
     fn = FUNCS.get(job) or getattr(module, job)
     assert_matches(fn(spark, data), module.REFERENCE_SQL[job], data)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_approximate_profile_is_close_to_exact(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    from aislewise.operators import quality as checks
+    from aislewise.sources.tables import SourceTables
+    sales = SourceTables(spark, data).store_sales
+    exact = {r["column_name"]: r for r in checks.profile_table(sales).collect()}
+    approx = {r["column_name"]: r for r in checks.profile_table(sales, approximate=True).collect()}
+    assert exact.keys() == approx.keys()
+    for name, e in exact.items():
+        a = approx[name]
+        # HyperLogLog++ at 1% relative standard deviation: allow four deviations.
+        assert abs(a["n_distinct"] - e["n_distinct"]) <= max(1.0, 0.04 * e["n_distinct"]), name
+        assert (a["n_null"], a["min_value"], a["max_value"]) == (e["n_null"], e["min_value"], e["max_value"])
