@@ -270,8 +270,10 @@ def total_sales(df: DataFrame, col: str = "sales") -> DataFrame:
 
 def check_sales_conserved(before: DataFrame, after: DataFrame, col: str = "sales") -> None:
     """Raise when the sales totals of two stages differ (a join lost or duplicated rows)."""
-    a = before.agg(F.sum(col).cast("decimal(38,2)")).first()[0]
-    b = after.agg(F.sum(col).cast("decimal(38,2)")).first()[0]
+    total = lambda df, stage: df.agg(F.lit(stage).alias("stage"),
+                                     F.sum(col).cast("decimal(38,2)").alias("total"))
+    sums = {r["stage"]: r["total"] for r in total(before, 0).unionByName(total(after, 1)).collect()}
+    a, b = sums[0], sums[1]
     if a != b:
         raise AssertionError(f"sales not conserved: {a} before, {b} after")
 

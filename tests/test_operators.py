@@ -300,3 +300,11 @@ def test_train_test_split_is_by_key(spark):
     for r in out:
         h = int(hashlib.md5(f"0:{r['game_play']}".encode()).hexdigest()[:8], 16) / 2 ** 32
         assert r["split"] == ("test" if h < 0.2 else "train")
+
+
+def test_sales_conservation_check(spark):
+    a = spark.createDataFrame([(1, Decimal("1.50")), (2, None)], "k int, sales decimal(18,2)")
+    b = spark.createDataFrame([(1, Decimal("1.50"))], "k int, sales decimal(18,2)")
+    promotions.check_sales_conserved(a, b)
+    with pytest.raises(AssertionError):
+        promotions.check_sales_conserved(a, b.union(b))
