@@ -12,6 +12,8 @@ from aislewise.functions.geo import EARTH_RADIUS_M, haversine_m
 MAX_BROADCAST_SITES = 200_000
 # Latitude band height, in degrees, of the banded search.
 BAND_DEG = 0.5
+# Sites per array value in the banded search (each region meets each array of its bands once).
+CHUNK_SITES = 10_000
 
 
 def open_stores(stores: DataFrame) -> DataFrame:
@@ -32,53 +34,72 @@ def _nearest_by_array(regions: DataFrame, sites: DataFrame, keep: tuple[str, ...
         *keep)
 
 
-def _nearest_by_bands(regions: DataFrame, sites: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
-    """Exact nearest site through two equi-joins on latitude bands.
+def _nearest_in_bands(regions: DataFrame, counts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Nearest site of each region among the bands ``_from``..``_to`` of its row: the region
+    meets each chunk array of those bands once and takes the minimum over the array in-row."""
+    near = (regions.withColumn("band", F.explode(F.sequence(F.col("_from"), F.col("_to"))))
+            .join(F.broadcast(counts), "band")
+            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+            .join(chunks, ["band", "chunk"]))
+    best = F.array_min(F.transform(F.col("_sites"), lambda s: F.struct(
+        haversine_m(F.col("lat"), F.col("lon"), s["lat"], s["lon"]).alias("d"),
+        s["store_id"].alias("store_id"))))
+    return near.select("geo_id", best.alias("_m")).groupBy("geo_id").agg(F.min("_m").alias("_m"))
 
-    Pass 1 compares each region with the sites of its own and both neighbouring bands, giving an
-    upper bound ``d1`` on its nearest distance. A great-circle distance is at least
-    ``R * |lat difference|``, so pass 2 only needs the bands within ``d1 / R`` of the region's
-    latitude (all bands when pass 1 found no site). The minimum of pass 2 is exact.
-    """
-    s = sites.select("store_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
-                     F.floor(F.col("lat") / band_deg).alias("band"))
-    lo, hi = s.select(F.min("band")).scalar(), s.select(F.max("band")).scalar()
-    r = regions.select("geo_id", "lat", "lon", F.floor(F.col("lat") / band_deg).alias("_b"))
 
-    def best(pairs: DataFrame) -> DataFrame:
-        d = haversine_m(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
-        return pairs.groupBy("geo_id").agg(F.min(F.struct(d.alias("d"), "store_id")).alias("_m"))
+def _nearest_by_bands(regions: DataFrame, sites: DataFrame, band_deg: float = BAND_DEG,
+                      chunk_sites: int = CHUNK_SITES) -> DataFrame:
+    """Exact nearest site through latitude bands, without pairing regions with single sites.
 
-    near = r.withColumn("band", F.explode(F.sequence(F.col("_b") - 1, F.col("_b") + 1)))
-    d1 = best(near.join(s, "band")).select("geo_id", F.col("_m.d").alias("d1"))
+    The sites of each band are dealt by a hash of their id into chunks of about
+    ``chunk_sites`` and each chunk is held as one array value; the per-band chunk counts (one row
+    per band, at most 180 / ``band_deg`` + 1 rows) are broadcast. Pass 1 takes each region's
+    nearest site among its own and both neighbouring bands, an upper bound ``d1``. A
+    great-circle distance is at least ``R * |lat difference|``, so pass 2 only needs the bands
+    within ``d1 / R`` of the region's latitude (all bands when pass 1 found no site); its minimum
+    is exact. A region meets each chunk once, and a band crowded with regions is a hot join key
+    that adaptive execution splits.
+    """
+    s = sites.select("store_id", "lat", "lon", F.floor(F.col("lat") / band_deg).alias("band"))
+    counts = (s.groupBy("band").agg(F.count(F.lit(1)).alias("_n"))
+              .select("band", F.ceil(F.col("_n") / F.lit(chunk_sites)).cast("int").alias("_chunks")))
+    chunks = (s.join(F.broadcast(counts), "band")
+              .withColumn("chunk", F.pmod(F.xxhash64("store_id"), F.col("_chunks")).cast("int"))
+              .groupBy("band", "chunk")
+              .agg(F.collect_list(F.struct("store_id", "lat", "lon")).alias("_sites")))
+    bounds = counts.agg(F.min("band").alias("lo"), F.max("band").alias("hi")).first()
+    r = regions.select("geo_id", "lat", "lon", F.floor(F.col("lat") / band_deg).alias("_b"))
+    first = _nearest_in_bands(r.withColumn("_from", F.col("_b") - 1).withColumn("_to", F.col("_b") + 1),
+                              counts, chunks)
+    d1 = first.select("geo_id", F.col("_m.d").alias("d1"))
     reach = F.degrees(F.col("d1") / F.lit(EARTH_RADIUS_M))
     wide = (r.join(d1, "geo_id", "left")
-            .withColumn("_from", F.when(F.col("d1").isNull(), lo)
+            .withColumn("_from", F.when(F.col("d1").isNull(), F.lit(bounds["lo"]))
                         .otherwise(F.floor((F.col("lat") - reach) / band_deg)))
-            .withColumn("_to", F.when(F.col("d1").isNull(), hi)
-                        .otherwise(F.floor((F.col("lat") + reach) / band_deg)))
-            .withColumn("band", F.explode(F.sequence(F.col("_from"), F.col("_to")))))
-    exact = best(wide.join(s, "band"))
+            .withColumn("_to", F.when(F.col("d1").isNull(), F.lit(bounds["hi"]))
+                        .otherwise(F.floor((F.col("lat") + reach) / band_deg))))
+    exact = _nearest_in_bands(wide, counts, chunks)
     return exact.select("geo_id", F.col("_m.store_id").alias("store_id"),
                         F.col("_m.d").alias("distance_m"))
 
 
 def nearest_site(regions: DataFrame, stores: DataFrame,
                  max_broadcast_sites: int = MAX_BROADCAST_SITES,
-                 keep: tuple[str, ...] = ()) -> DataFrame:
+                 keep: tuple[str, ...] = (), chunk_sites: int = CHUNK_SITES) -> DataFrame:
     """For each region's internal point, the closest open store by haversine distance (metres,
     radius 6,371,008.8). Ties go to the lower store id; regions without coordinates give no row.
 
     The candidate stores are counted first: up to ``max_broadcast_sites`` they travel to every
     task as one array; above it, an exact banded join keeps every task's input bounded.
-    ``keep`` names region columns carried to the output.
+    ``keep`` names region columns carried to the output; ``chunk_sites`` sizes the site arrays
+    of the banded join.
     """
     sites = open_stores(stores).select("store_id", "lat", "lon")
     pts = regions.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     if sites.count() <= max_broadcast_sites:
         out = _nearest_by_array(pts, sites, keep)
     else:
-        out = _nearest_by_bands(pts, sites)
+        out = _nearest_by_bands(pts, sites, chunk_sites=chunk_sites)
         if keep:
             out = out.join(pts.select("geo_id", *keep), "geo_id", "left")
     return out.filter(F.col("store_id").isNotNull())

@@ -223,6 +223,11 @@ def test_nearest_site_banded_search_equals_array_search(spark):
     a = {r["geo_id"]: (r["store_id"], r["distance_m"]) for r in geo.nearest_site(regions, st).collect()}
     b = {r["geo_id"]: (r["store_id"], r["distance_m"])
          for r in geo.nearest_site(regions, st, max_broadcast_sites=0).collect()}
+    c = {r["geo_id"]: (r["store_id"], r["distance_m"])
+         for r in geo.nearest_site(regions, st, max_broadcast_sites=0, chunk_sites=3).collect()}
+    assert c.keys() == a.keys()
+    for k in a:
+        assert a[k][0] == c[k][0] and math.isclose(a[k][1], c[k][1])
     assert a.keys() == b.keys() and "gnull" not in a and len(a) == 60
     for k in a:
         assert a[k][0] == b[k][0] and math.isclose(a[k][1], b[k][1])
