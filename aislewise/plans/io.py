@@ -3,12 +3,14 @@ materialization, file listing, SQL scripts and previews. Each takes (spark, sour
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import promotions as pr
 from aislewise.plans.promo import PromoPipeline
-from aislewise.session import run_folder
+from aislewise.session import run_folder, shared_root
 from aislewise.sources import sinks
 from aislewise.sources.schemas import ALERTS, STORE_SALES
 from aislewise.sources.tables import SourceTables
@@ -30,9 +32,11 @@ def daily_table_copy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_incremental_copy(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the sales table's files into a target table with a restartable checkpoint."""
-    root = run_folder(spark, "sales_incremental_copy")
-    return incremental_copy(spark, source_dir, "store_sales*.parquet", STORE_SALES,
+    """Stream the sales table's files into a target table that every run for the same source folder
+    continues, so a run copies only files that came since the last one."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    root = f"{shared_root(spark)}/aislewise/sales_incremental_copy/{source}"
+    return incremental_copy(spark, source_dir, "store_sales.parquet", STORE_SALES,
                             f"{root}/target", f"{root}/checkpoint")
 
 

@@ -12,21 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def incremental_copy(spark: SparkSession, source_folder: str, file_pattern: str,
+def incremental_copy(spark: SparkSession, source_folder: str, table_file: str,
                      schema: T.StructType, target: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
                      timeout_s: float | None = None) -> DataFrame:
-    """Append every not-yet-copied source file matching ``file_pattern`` to ``target``.
+    """Append every not-yet-copied file of the table ``table_file`` in ``source_folder`` to ``target``.
+
+    The table is one file or a folder of part files; neighbours with similar names are not read.
 
     Runs with an available-now trigger: all files present at start are processed (in batches of
     ``max_files_per_trigger`` files when given), then the query stops. Returns the target read
-    back through the sink's commit log.
+    back through the sink's commit log. Raises ``TimeoutError`` when ``timeout_s`` runs out first,
+    as the target is incomplete until a later run.
     """
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
-              .option("latestFirst", "false"))
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_folder)
+    # The braces make it a pattern, which a stream accepts for a single file as for a folder.
+    stream = reader.parquet(f"{source_folder.rstrip('/')}/{{{table_file}}}")
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", target)
              .trigger(availableNow=True).start())
@@ -34,4 +37,5 @@ def incremental_copy(spark: SparkSession, source_folder: str, file_pattern: str,
         query.awaitTermination()
     elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"the copy did not finish within {timeout_s} s; the next run resumes it")
     return spark.read.schema(schema).parquet(target)

@@ -63,21 +63,21 @@ def test_incremental_copy_survives_restarts(spark, small_dir):
     root = _scratch()
     src = SourceTables(spark, small_dir).store_sales
     parts = src.randomSplit([1.0, 1.0, 1.0], seed=4)
-    folder = f"{root}/source"
+    folder = f"{root}/source/sales.parquet"
     for i, part in enumerate(parts[:2]):
         part.write.parquet(f"{root}/stage{i}")
         for f in Path(f"{root}/stage{i}").glob("*.parquet"):
-            Path(folder).mkdir(exist_ok=True)
+            Path(folder).mkdir(parents=True, exist_ok=True)
             f.rename(Path(folder) / f"sales_{i}_{f.name}")
-    first = incremental_copy(spark, folder, "sales_*.parquet", STORE_SALES, f"{root}/target",
+    first = incremental_copy(spark, f"{root}/source", "sales.parquet", STORE_SALES, f"{root}/target",
                              f"{root}/ck", max_files_per_trigger=1)
     assert first.count() == parts[0].count() + parts[1].count()
-    again = incremental_copy(spark, folder, "sales_*.parquet", STORE_SALES, f"{root}/target", f"{root}/ck")
+    again = incremental_copy(spark, f"{root}/source", "sales.parquet", STORE_SALES, f"{root}/target", f"{root}/ck")
     assert again.count() == first.count()
     parts[2].write.parquet(f"{root}/stage2")
     for f in Path(f"{root}/stage2").glob("*.parquet"):
         f.rename(Path(folder) / f"sales_2_{f.name}")
-    final = incremental_copy(spark, folder, "sales_*.parquet", STORE_SALES, f"{root}/target", f"{root}/ck")
+    final = incremental_copy(spark, f"{root}/source", "sales.parquet", STORE_SALES, f"{root}/target", f"{root}/ck")
     assert _multiset(final) == _multiset(src)
 
 
