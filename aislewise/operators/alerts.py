@@ -24,14 +24,17 @@ ALERT_COLUMNS = ["week", "user_id", "notification_count", "sku_id", "difference_
 
 # Decoded shape of one stored document; unknown alert keys are dropped, and a per-alert week
 # (text 'YYYY-MM-DD') overrides the document's week when present.
-_ALERT = T.StructType([
-    T.StructField("sku_id", T.LongType()), T.StructField("difference_pct", T.DoubleType()),
-    T.StructField("metric", T.StringType()), T.StructField("direction", T.StringType()),
-    T.StructField("store_count", T.LongType()), T.StructField("week", T.StringType()),
-])
-DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("notification_count", T.LongType()),
+# Values are read as text and converted one by one, so a value of another type costs only itself.
+_ALERT = T.StructType([T.StructField(name, T.StringType()) for name in
+                       ("sku_id", "difference_pct", "metric", "direction", "store_count", "week")])
+_DOCUMENT = T.StructType([
+    T.StructField("notification_count", T.StringType()),
     T.StructField("sales_alert", T.ArrayType(_ALERT)),
+])
+# The reader ignores text after a complete document, so a document is read inside another one
+# whose last field is there only if nothing came between.
+ENVELOPE_SCHEMA = T.StructType([
+    T.StructField("d", _DOCUMENT), T.StructField("end", T.IntegerType()),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
@@ -71,7 +74,7 @@ def collect_alert_documents(docs: DataFrame, users: DataFrame, spine: DataFrame)
     spine has a fixed number of rows and is broadcast). When repeats of a (week, user) differ,
     the smallest non-blank text is kept.
     """
-    kept = (docs.filter(F.col("data").isNotNull() & (F.trim("data") != ""))
+    kept = (docs.filter(F.col("data").isNotNull() & F.col("data").rlike(r"\S"))
             .join(F.broadcast(spine.select("week")), "week", "left_semi")
             .join(users.select("user_id").distinct(), "user_id", "left_semi"))
     return kept.groupBy("week", "user_id").agg(F.min("data").alias("data"))
@@ -102,46 +105,48 @@ def literal_documents_to_json(texts: pd.Series) -> pd.Series:
     return texts.map(_literal_to_json)
 
 
-def _decode(df: DataFrame, col: str, single_quotes: bool) -> DataFrame:
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    if single_quotes:
-        opts["allowSingleQuotes"] = "true"
-    return df.withColumn("_doc", F.from_json(F.col(col), DOCUMENT_SCHEMA, opts))
+def _decode(text: F.Column, single_quotes: bool) -> F.Column:
+    """The document in ``text``, or null if it is not exactly one readable document."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+               "allowSingleQuotes": str(single_quotes).lower()}
+    read = F.from_json(F.concat(F.lit('{"d": '), text, F.lit(', "end": 1}')), ENVELOPE_SCHEMA, options)
+    return F.when(read["_corrupt_record"].isNull() & (read["end"] == 1), read["d"])
 
 
-def _decoded_ok() -> F.Column:
-    return F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()
+def _whole_number(c: F.Column) -> F.Column:
+    """Text such as ``5`` or ``5.0`` as a long; null for anything else."""
+    value = c.try_cast("decimal(38,6)")
+    return F.when(value == F.floor(value), value).try_cast("long")
 
 
 def parse_alerts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode alert documents into one row per alert; returns ``(alerts, rejects)``.
 
     Documents are Python-literal or JSON text (single or double quotes; ``None`` is null,
-    ``True``/``False`` booleans). The JVM JSON reader (single quotes allowed) decodes most rows;
-    only rows it rejects go through an Arrow-batched Python decoder and are read again as JSON.
-    A document gives one row per element of ``sales_alert`` with its week, user and
-    notification count; an alert's own week overrides the document's; empty lists give no rows.
-    Rows with null or undecodable data form ``rejects`` (week, user_id, data). Alerts are
-    returned as a set (whole-row duplicates removed).
+    ``True``/``False`` booleans) with nothing after them. The JVM JSON reader (single quotes
+    allowed) decodes most rows; only rows it rejects go through an Arrow-batched Python decoder and
+    are read again as JSON. A document gives one row per element of ``sales_alert`` with its week,
+    user and notification count; an alert's own week overrides the document's; empty lists give no
+    rows. A value of the wrong type is null and its alert stays. Rows with null or undecodable data
+    form ``rejects`` (week, user_id, data). Alerts are returned as a set (whole-row duplicates
+    removed).
     """
-    first = _decode(raw.filter(F.col("data").isNotNull()), "data", single_quotes=True)
-    fast = first.filter(_decoded_ok())
-    slow = (first.filter(~_decoded_ok()).drop("_doc")
-            .withColumn("_json", literal_documents_to_json(F.col("data"))))
-    slow = _decode(slow, "_json", single_quotes=False)
-    decoded = fast.unionByName(slow.filter(F.col("_json").isNotNull() & _decoded_ok()).drop("_json"))
-    rejects = (raw.filter(F.col("data").isNull()).select("week", "user_id", "data")
-               .unionByName(slow.filter(F.col("_json").isNull() | ~_decoded_ok())
-                            .select("week", "user_id", "data")))
+    first = raw.withColumn("_doc", _decode(F.col("data"), single_quotes=True))
+    again = F.col("_doc").isNull() & F.col("data").isNotNull()
+    slow = first.filter(again).withColumn("_json", literal_documents_to_json(F.col("data")))
+    slow = slow.withColumn("_doc", _decode(F.col("_json"), single_quotes=False)).drop("_json")
+    decoded = first.filter(~again).unionByName(slow)
+    rejects = decoded.filter(F.col("_doc").isNull()).select("week", "user_id", "data")
     alerts = (decoded
-              .select("week", "user_id", F.col("_doc.notification_count").alias("notification_count"),
+              .select("week", "user_id",
+                      _whole_number(F.col("_doc.notification_count")).alias("notification_count"),
                       F.explode("_doc.sales_alert").alias("a"))
               .select(F.coalesce(F.expr("try_to_date(a.week)"), F.col("week")).alias("week"),
                       "user_id", "notification_count",
-                      F.col("a.sku_id").alias("sku_id"),
-                      F.col("a.difference_pct").alias("difference_pct"),
+                      _whole_number(F.col("a.sku_id")).alias("sku_id"),
+                      F.col("a.difference_pct").try_cast("double").alias("difference_pct"),
                       F.col("a.metric").alias("metric"), F.col("a.direction").alias("direction"),
-                      F.col("a.store_count").alias("store_count"))
+                      _whole_number(F.col("a.store_count")).alias("store_count"))
               .distinct())
     return alerts, rejects
 
