@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.geo import EARTH_RADIUS_M, haversine_m
 
-# Largest candidate-store count shipped to every task as one array; beyond it the exact banded
-# join below is used.
-MAX_BROADCAST_SITES = 200_000
 # Latitude band height, in degrees, of the banded search.
 BAND_DEG = 0.5
 # Sites per array value in the banded search (each region meets each array of its bands once).
@@ -22,18 +19,6 @@ def open_stores(stores: DataFrame) -> DataFrame:
                          F.col("status").isNotNull() & (F.col("status") != "CLOSED STORES"))
 
 
-def _nearest_by_array(regions: DataFrame, sites: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Each region against the whole (size-checked) site list, held as one array value that a
-    scalar subquery evaluates once and ships with the tasks: no join, no pair rows."""
-    arr = sites.select(F.collect_list(F.struct("store_id", "lat", "lon")).alias("s")).scalar()
-    best = F.array_min(F.transform(F.col("_sites"), lambda s: F.struct(
-        haversine_m(F.col("lat"), F.col("lon"), s["lat"], s["lon"]).alias("d"),
-        s["store_id"].alias("store_id"))))
-    return regions.withColumn("_sites", arr).withColumn("_best", best).select(
-        "geo_id", F.col("_best.store_id").alias("store_id"), F.col("_best.d").alias("distance_m"),
-        *keep)
-
-
 def _nearest_in_bands(regions: DataFrame, counts: DataFrame, chunks: DataFrame) -> DataFrame:
     """Nearest site of each region among the bands ``_from``..``_to`` of its row: the region
     meets each chunk array of those bands once and takes the minimum over the array in-row."""
@@ -83,25 +68,19 @@ def _nearest_by_bands(regions: DataFrame, sites: DataFrame, band_deg: float = BA
                         F.col("_m.d").alias("distance_m"))
 
 
-def nearest_site(regions: DataFrame, stores: DataFrame,
-                 max_broadcast_sites: int = MAX_BROADCAST_SITES,
-                 keep: tuple[str, ...] = (), chunk_sites: int = CHUNK_SITES) -> DataFrame:
+def nearest_site(regions: DataFrame, stores: DataFrame, keep: tuple[str, ...] = (),
+                 chunk_sites: int = CHUNK_SITES) -> DataFrame:
     """For each region's internal point, the closest open store by haversine distance (metres,
     radius 6,371,008.8). Ties go to the lower store id; regions without coordinates give no row.
 
-    The candidate stores are counted first: up to ``max_broadcast_sites`` they travel to every
-    task as one array; above it, an exact banded join keeps every task's input bounded.
-    ``keep`` names region columns carried to the output; ``chunk_sites`` sizes the site arrays
-    of the banded join.
+    An exact search through latitude bands keeps every task's input bounded. ``keep`` names region
+    columns carried to the output; ``chunk_sites`` sizes the store arrays a region meets.
     """
     sites = open_stores(stores).select("store_id", "lat", "lon")
     pts = regions.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    if sites.count() <= max_broadcast_sites:
-        out = _nearest_by_array(pts, sites, keep)
-    else:
-        out = _nearest_by_bands(pts, sites, chunk_sites=chunk_sites)
-        if keep:
-            out = out.join(pts.select("geo_id", *keep), "geo_id", "left")
+    out = _nearest_by_bands(pts, sites, chunk_sites=chunk_sites)
+    if keep:
+        out = out.join(pts.select("geo_id", *keep), "geo_id", "left")
     return out.filter(F.col("store_id").isNotNull())
 
 

@@ -26,8 +26,6 @@ from aislewise.operators.ranking import global_rank
 # trees can route missing values on their own).
 MISSING_FEATURE = -999.0
 DEFAULT_THRESHOLD = 0.35
-# Most fold keys dealt round-robin to cross-validation folds; above it, folds come from a hash.
-DEAL_LIMIT = 10_000
 
 
 def train_test_split(df: DataFrame, key: str = "game_play", test_size: float = 0.2,
@@ -197,25 +195,16 @@ def prediction_errors(scored: DataFrame, context: Sequence[str], label: str = "l
     return scored.filter((F.col(label) == want[0]) & (F.col(prediction) == want[1])).select(*context)
 
 
-def select_model(train: DataFrame, features: Sequence[str], label: str, fold_key: str = "game_play",
-                 folds: int = 5, seed: int = 0,
-                 row_key: str = "contact_id") -> tuple[DataFrame, PipelineModel]:
-    """Five-fold cross-validated leaderboard (area under ROC) over a fixed grid of classifiers;
-    a play never straddles folds. Up to ``DEAL_LIMIT`` plays are dealt round-robin in the order
-    of a hash of ``fold_key`` (a small table, so no fold is empty); more plays take the fold of
-    their hash directly. With fewer plays than folds, rows are dealt by ``row_key`` instead.
-    Returns the leaderboard and the best model refit on all rows."""
-    data = _labelled(train, label)
-    n_keys = data.select(fold_key).distinct().count()
-    if n_keys < folds:
-        fold_key = row_key
-    if n_keys >= DEAL_LIMIT:
-        data = data.withColumn("_fold", F.floor(md5_unit(seed, F.col(fold_key)) * folds).cast("int"))
-    else:
-        keys = data.select(fold_key).distinct().withColumn("_h", md5_unit(seed, F.col(fold_key)))
-        fold_of = keys.withColumn(
-            "_fold", ((F.row_number().over(Window.orderBy("_h", fold_key)) - 1) % folds).cast("int"))
-        data = data.join(F.broadcast(fold_of.select(fold_key, "_fold")), fold_key)
+def select_model(train: DataFrame, features: Sequence[str], label: str,
+                 fold_keys: Sequence[str] = ("game_play", "entity_1", "entity_2"),
+                 folds: int = 5, seed: int = 0) -> tuple[DataFrame, PipelineModel]:
+    """Five-fold cross-validated leaderboard (area under ROC) over a fixed grid of classifiers.
+
+    Rows take the fold of a hash of ``fold_keys``, so all steps of a pair of players in a play,
+    which are much alike, share a fold. Returns the leaderboard and the best model refit on all
+    rows."""
+    group = F.concat_ws("|", *fold_keys)
+    data = _labelled(train, label).withColumn("_fold", F.floor(md5_unit(seed, group) * folds).cast("int"))
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction")
     candidates = [
         ("logistic_regression", LogisticRegression(labelCol=label, featuresCol="features", maxIter=50),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MONEY = "decimal(18,2)"
 
@@ -59,9 +58,6 @@ def price_endings(df: DataFrame, price_col: str, ladder: DataFrame, down: bool =
     up_hi = F.when(F.ceil(r) % 10 < 4, ce + (4 - ce % 10)).otherwise(ce)
     low = df.select(p.alias("_p")).filter(F.round(F.col("_p"), 2) < 100)
     lookups = _lookups_below_100(low, ladder)
-    dtype = df.schema[price_col].dataType
-    if isinstance(dtype, T.DecimalType) and dtype.scale <= 2:
-        lookups = F.broadcast(lookups)
     out = df.drop(f"RND_DOWN_{price_col}", f"RND_UP_{price_col}").join(
         lookups, p.eqNullSafe(F.col("_p")), "left")
     if down:

@@ -62,7 +62,12 @@ def _profile_aggregates(df: DataFrame) -> DataFrame:
 
 def _long_values(df: DataFrame) -> DataFrame:
     """Unpivot to (column name, value as text), non-null values only."""
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("k"), F.col(f"`{f.name}`").cast("string").alias("v"))
+    def text(f: T.StructField) -> Column:
+        value = F.col(f"`{f.name}`")
+        # Adding zero turns -0.0 into 0.0, as the two are one value.
+        return (value + F.lit(0.0) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else value).cast("string")
+
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("k"), text(f).alias("v"))
                       for f in df.schema.fields])
     return df.select(F.inline(pairs)).filter(F.col("v").isNotNull())
 
@@ -121,26 +126,51 @@ def null_counts(df: DataFrame, where: Column | None = None) -> DataFrame:
             .select(F.inline(rows), "n_rows"))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles (linear interpolation at
-    ``(n - 1) * q``) and max of each column, in one aggregate.
+def _values_at_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column number ``i``: exact quartiles with linear interpolation at ``(n - 1) * q``.
 
-    The exact quartile keeps a map of distinct values and their counts per column (merged
-    map-side), so its memory grows with a column's distinct values, not its rows.
+    Equal values are counted first. Ranges of the sorted values then get the counts of all ranges
+    before them, which shows where each quartile's neighbours lie; no task sees a whole column.
     """
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x"))
+                      for i, c in enumerate(columns)])
+    counts = df.select(F.inline(pairs)).where("x is not null").groupBy("i", "x").agg(F.count("*").alias("n"))
+    # Checkpointed, as both uses must see the same ranges.
+    counts = counts.repartitionByRange("i", "x").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = counts.groupBy("i", "part").agg(F.sum("n").alias("n"))
+    before = Window.partitionBy("i").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("i", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
+                         F.sum("n").over(Window.partitionBy("i")).alias("total"))
+    inside = Window.partitionBy("i", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumn("upto", F.sum("n").over(inside)).join(parts, ["i", "part"])
+    last = F.col("before") + F.col("upto") - 1
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((place > last - F.col("n")) & (place <= last), F.col("x")))
+
+    aggs = []
+    for q in (25, 50, 75):
+        at = (F.col("total") - 1) * F.lit(q / 100)
+        low, high = value_at(F.floor(at)), value_at(F.ceil(at))
+        aggs.append((low + (high - low) * F.max(at - F.floor(at))).alias(f"q{q}"))
+    return placed.groupBy("i").agg(*aggs)
+
+
+def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles (linear interpolation at
+    ``(n - 1) * q``) and max of each column."""
     aggs, rows = [], []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
         rows.append(F.struct(
-            F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("n"),
+            F.lit(i).alias("i"), F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("n"),
             F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-            F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-            F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-            F.col(f"hi{i}").alias("max")))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+            F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max")))
+    summary = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    return summary.join(_values_at_quartiles(df, columns), "i", "left").select(
+        "column_name", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
 
 def key_multiplicity(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -134,7 +134,7 @@ def sample_by_key(df: DataFrame, key: str, n: int = 50_000, seed: int = 0,
     Exact without a global sort of all keys: distinct keys are counted per digest prefix bucket
     (16**prefix_digits buckets, a fixed-size table), a running count over the buckets finds the
     bucket where the n-th key falls, and only that bucket's keys are ranked. The taken keys are
-    then a semi-join filter of at most ``n`` rows.
+    then a semi-join filter of at most ``n`` rows, broadcast if its measured size allows.
     """
     keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct() \
         .withColumn("_h", md5_key(seed, F.col("_k"))) \
@@ -150,6 +150,4 @@ def sample_by_key(df: DataFrame, key: str, n: int = 50_000, seed: int = 0,
     taken_edge = (edge_keys.withColumn("_r", rank)
                   .filter(F.col("_r") + F.col("_before") <= n).select("_k"))
     taken = taken_whole.unionByName(taken_edge)
-    if n <= 1_000_000:
-        taken = F.broadcast(taken)
     return df.join(taken, df[key] == taken["_k"], "left_semi")

@@ -248,11 +248,14 @@ def template_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def select_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cross-validated leaderboard of candidate pair classifiers."""
+    """Cross-validated leaderboard of candidate pair classifiers; the best model is saved as
+    ``best_model`` in the run's folder, and ``model_path`` tells where."""
     p = ContactPipeline(spark, source_dir)
     train = p.split("pair").filter(F.col("split") == "train")
-    board, _ = models.select_model(train, tr.PAIR_FEATURES, "contact")
-    return board
+    board, best = models.select_model(train, tr.PAIR_FEATURES, "contact")
+    path = f"{p.root}/best_model"
+    best.write().save(path)
+    return board.withColumn("model_path", F.when(F.col("rank") == 1, F.lit(path)))
 
 
 def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.functions.dates import week_ending
+from aislewise.functions.geo import haversine_m
 from aislewise.operators import alerts, anomalies, geo, models, pricing, promotions, quality
 from aislewise.operators import tracking
 from aislewise.operators.ranking import global_rank
@@ -209,7 +210,7 @@ def test_split_pair_id(spark):
     assert rows[1]["step"] is None and rows[1]["is_ground"] is False
 
 
-def test_nearest_site_banded_search_equals_array_search(spark):
+def test_nearest_site_equals_brute_force(spark):
     import random
     rnd = random.Random(7)
     stores = [(i, 1, "m", 1, 1, 1, "d", 1, "o", "c", "OPEN" if i % 5 else "CLOSED STORES",
@@ -220,11 +221,14 @@ def test_nearest_site_banded_search_equals_array_search(spark):
     regions = spark.createDataFrame(
         [(f"g{i}", rnd.uniform(20, 52), rnd.uniform(-130, -60), "POLY") for i in range(60)] +
         [("gnull", None, -100.0, "POLY")], "geo_id string, lat double, lon double, shape string")
-    a = {r["geo_id"]: (r["store_id"], r["distance_m"]) for r in geo.nearest_site(regions, st).collect()}
-    b = {r["geo_id"]: (r["store_id"], r["distance_m"])
-         for r in geo.nearest_site(regions, st, max_broadcast_sites=0).collect()}
+    a = {r["geo_id"]: (r["store_id"], r["distance_m"]) for r in regions.alias("g").where("lat is not null").join(
+        geo.open_stores(st).select("store_id", F.col("lat").alias("slat"), F.col("lon").alias("slon")))
+        .groupBy("geo_id").agg(F.min(F.struct(haversine_m(F.col("lat"), F.col("lon"), F.col("slat"), F.col("slon"))
+                                              .alias("distance_m"), "store_id")).alias("m"))
+        .select("geo_id", "m.*").collect()}
+    b = {r["geo_id"]: (r["store_id"], r["distance_m"]) for r in geo.nearest_site(regions, st).collect()}
     c = {r["geo_id"]: (r["store_id"], r["distance_m"])
-         for r in geo.nearest_site(regions, st, max_broadcast_sites=0, chunk_sites=3).collect()}
+         for r in geo.nearest_site(regions, st, chunk_sites=3).collect()}
     assert c.keys() == a.keys()
     for k in a:
         assert a[k][0] == c[k][0] and math.isclose(a[k][1], c[k][1])
