@@ -39,6 +39,12 @@ def with_runs(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         Window.partitionBy(*keys, "_g").orderBy("sale_week")).cast("int")).drop("_b", "_g")
 
 
+def with_coordinates(contribution: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add ``lat`` and ``lon`` of each row's store; unknown stores keep their rows, with nulls."""
+    return contribution.join(stores.select("store_id", "lat", "lon"), "store_id", "left").select(
+        *contribution.columns, "lat", "lon")
+
+
 def store_contribution(sales: DataFrame, min_run: int = 2) -> DataFrame:
     """Each store's percentage share of its product's weekly unit change, for product-weeks in a
     run of at least ``min_run`` same-direction weeks; only stores moving the same way as the

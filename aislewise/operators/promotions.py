@@ -48,17 +48,18 @@ def promotions_in_effect(promos: DataFrame, after: _dt.date = DEFAULT_CUTOFF) ->
                          (F.to_date("begin_ts") > F.lit(after)))
 
 
-def _promotion_days(promos: DataFrame) -> DataFrame:
-    """One row per promotion and date its match window can touch.
+def _promotion_days(promos: DataFrame, last_sale: Column) -> DataFrame:
+    """One row per promotion and date its match window can touch, up to the date ``last_sale``.
 
     A sale at date ``d`` (read as midnight) matches when ``begin_ts <= d <= end_ts`` and
     ``d <= eff_end_ts``, so only dates from the begin date to the earlier of the two ends can
     hold a match. A null effective end, or an end before the begin, matches nothing.
     """
-    last = F.least(F.col("end_ts"), F.col("eff_end_ts"))
-    return (promos
-            .filter(F.col("eff_end_ts").isNotNull() & (F.to_date("begin_ts") <= F.to_date(last)))
-            .withColumn("promo_date", F.explode(F.sequence(F.to_date("begin_ts"), F.to_date(last)))))
+    last = F.least(F.to_date("end_ts"), F.to_date("eff_end_ts"), F.col("_last_sale"))
+    return (promos.withColumn("_last_sale", last_sale)
+            .filter(F.col("eff_end_ts").isNotNull() & (F.to_date("begin_ts") <= last))
+            .withColumn("promo_date", F.explode(F.sequence(F.to_date("begin_ts"), last)))
+            .drop("_last_sale"))
 
 
 def _first_key(c: str, descending: bool = False) -> list[Column]:
@@ -122,7 +123,7 @@ def attach_promotions(sales: DataFrame, promos: DataFrame, products: DataFrame,
                   "promo_price", "begin_ts", "end_ts", "eff_end_ts", "deleted")
          .dropDuplicates()
          .join(desc, "sku_id", "left"))
-    pd = _promotion_days(p).withColumnRenamed("sku_id", "p_sku").withColumnRenamed(
+    pd = _promotion_days(p, sales.agg(F.max("sale_date")).scalar()).withColumnRenamed("sku_id", "p_sku").withColumnRenamed(
         "store_id", "p_store")
     d = date_as_midnight(s["sale_date"])
     cond = ((s["sku_id"] == pd["p_sku"]) & (s["store_id"] == pd["p_store"]) &
@@ -243,6 +244,30 @@ def weekly_promo_alerts(enriched: DataFrame) -> DataFrame:
     )
 
 
+def promo_weeks_by_sku(weekly: DataFrame) -> DataFrame:
+    """Distinct weeks of the weekly table per SKU and promotion flag."""
+    return weekly.groupBy("sku_id", "promo_flag").agg(F.countDistinct("sale_week").alias("n_weeks"))
+
+
+def alert_promo_share(weekly: DataFrame) -> DataFrame:
+    """Per week, the share of alerted SKUs that were on promotion against that of all others."""
+    def rows(*labels: str) -> Column:
+        return F.count(F.when(F.col("label").isin(*labels), 1))
+
+    def sales(*labels: str) -> Column:
+        return F.sum(F.when(F.col("label").isin(*labels), F.col("sales"))).cast("decimal(38,2)")
+
+    counts = weekly.groupBy("sale_week").agg(
+        rows("PROMO ALERT", "ALERT").alias("n_alerts"), rows("PROMO ALERT").alias("n_promo_alerts"),
+        rows("PROMO", "NO PROMO ALERT").alias("n_others"), rows("PROMO").alias("n_promo_others"),
+        sales("PROMO ALERT", "ALERT").alias("alert_sales"), sales("PROMO ALERT").alias("promo_alert_sales"))
+    return counts.select("sale_week", "n_alerts", "n_promo_alerts",
+                         F.try_divide("n_promo_alerts", "n_alerts").alias("alert_promo_share"),
+                         "n_others", "n_promo_others",
+                         F.try_divide("n_promo_others", "n_others").alias("other_promo_share"),
+                         "alert_sales", "promo_alert_sales")
+
+
 def stage_counts(stages: dict[str, DataFrame], week_cols: dict[str, str],
                  where=None) -> DataFrame:
     """Rows and distinct weeks of one slice across pipeline stages, one row per stage.

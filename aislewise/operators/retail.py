@@ -17,9 +17,10 @@ from aislewise.operators.ranking import latest_record, top_k
 
 
 def _on_day(ts_col: str, day: _dt.date) -> Column:
-    """``date(ts_col) = day`` as a range on the raw timestamp (keeps Parquet pushdown)."""
-    start = _dt.datetime.combine(day, _dt.time())
-    return (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(start + _dt.timedelta(days=1)))
+    """``date(ts_col) = day`` as a range on the raw timestamp (keeps Parquet pushdown). Both bounds
+    are midnights of the session's time zone, whatever the zone of the machine."""
+    start, end = (F.lit(d).cast("timestamp") for d in (day, day + _dt.timedelta(days=1)))
+    return (F.col(ts_col) >= start) & (F.col(ts_col) < end)
 
 
 def _in_effect(day: _dt.date) -> Column:
@@ -43,6 +44,32 @@ def current_store_price(assortment: DataFrame, as_of: _dt.date) -> DataFrame:
             .select("sku_id", "store_id", "price", "eff_begin", "eff_end").distinct())
 
 
+def current_vendors(prices: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Distinct vendor and department per SKU and store in the price refresh of ``as_of``; a null
+    vendor or department is a value of its own."""
+    return (prices.filter(_on_day("updated_ts", as_of))
+            .select("sku_id", "store_id", "vendor_id", "dept_id").distinct())
+
+
+def current_msrp(prices: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Distinct list prices in effect on ``as_of``, as refreshed that day. ``n_current`` tells how
+    many a SKU has in a store: above 1 its list price is ambiguous."""
+    rows = (prices.filter(_on_day("updated_ts", as_of) & F.col("msrp").isNotNull() & _in_effect(as_of))
+            .select("sku_id", "store_id", "msrp", "eff_begin", "eff_end").distinct())
+    return rows.withColumn("n_current", F.count("*").over(Window.partitionBy("sku_id", "store_id")))
+
+
+def regional_prices(assortment: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Per active SKU, how its price varies over stores; ``regional`` when it has more than one. A
+    store's price is the highest it has there; null prices are left out."""
+    store = (assortment_snapshot(assortment, as_of, columns=["sku_id", "store_id", "price"], distinct=False)
+             .filter(F.col("price").isNotNull()).groupBy("sku_id", "store_id").agg(F.max("price").alias("price")))
+    return (store.groupBy("sku_id")
+            .agg(F.count("*").alias("n_stores"), F.countDistinct("price").alias("n_prices"),
+                 F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+            .withColumn("regional", F.col("n_prices") > 1))
+
+
 def active_promotions(assortment: DataFrame, as_of: _dt.date) -> DataFrame:
     """Assorted, promoted, in-effect rows of the assortment run dated ``as_of``; repeats stay."""
     return (assortment.filter(_on_day("run_ts", as_of) & F.col("assorted").eqNullSafe(True) &

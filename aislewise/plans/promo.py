@@ -172,6 +172,16 @@ def promo_alert_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     return PromoPipeline(spark, source_dir).weekly
 
 
+def promo_weeks_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In how many weeks each SKU sold with and without a promotion."""
+    return pr.promo_weeks_by_sku(PromoPipeline(spark, source_dir).weekly)
+
+
+def alert_promo_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week, how often alerted products were on promotion, and all others."""
+    return pr.alert_promo_share(PromoPipeline(spark, source_dir).weekly)
+
+
 def alert_docs_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert documents the decoder could not read, with their week and user."""
     return PromoPipeline(spark, source_dir).rejects

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import anomalies, quality, tracking
+from aislewise.session import run_folder
+from aislewise.sources.sinks import write_table
 from aislewise.sources.tables import SourceTables
 
 NUMERIC_TRACKING = ["x_position", "y_position", "speed", "distance", "direction", "orientation",
@@ -71,6 +73,13 @@ def store_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies.store_contribution(SourceTables(spark, source_dir).store_sales)
 
 
+def store_contribution_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store shares with coordinates, written as the table that the map dashboard reads."""
+    shares = anomalies.with_coordinates(store_contribution(spark, source_dir),
+                                        SourceTables(spark, source_dir).stores)
+    return write_table(shares, "store_contribution_map", run_folder(spark, "store_contribution_map"))
+
+
 def lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lags of position and motion signals per player trajectory."""
     lagged = tracking.lag_features(tracking.distinct_tracking(SourceTables(spark, source_dir).tracking))
@@ -147,7 +156,11 @@ LAG_FEATURES_SQL = TRACKING_FEATURES_CTE + "\nSELECT game_play, entity_id, step,
 MOTION_DELTAS_SQL = TRACKING_FEATURES_CTE + "\nSELECT game_play, entity_id, step, " + ", ".join(
     f"{c}_{d}" for c in tracking.SIGNALS for d in ("d1", "d2")) + " FROM f"
 
+STORE_CONTRIBUTION_MAP_SQL = f"""SELECT c.*, s.lat, s.lon FROM ({STORE_CONTRIBUTION_SQL}) c
+LEFT JOIN stores s ON s.store_id = c.store_id"""
+
 REFERENCE_SQL = {
+    "store_contribution_map": STORE_CONTRIBUTION_MAP_SQL,
     "table_check": TABLE_CHECK_SQL,
     "describe_numeric": DESCRIBE_NUMERIC_SQL,
     "key_multiplicity": KEY_MULTIPLICITY_SQL,

@@ -38,6 +38,26 @@ def current_store_price(spark: SparkSession, source_dir: str) -> DataFrame:
     return retail.current_store_price(SourceTables(spark, source_dir).assortment, SNAPSHOT_DATE)
 
 
+def current_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendors currently selling each SKU in each store."""
+    return retail.current_vendors(SourceTables(spark, source_dir).prices, SNAPSHOT_DATE)
+
+
+def current_msrp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List prices in effect per SKU and store, with their number."""
+    return retail.current_msrp(SourceTables(spark, source_dir).prices, SNAPSHOT_DATE)
+
+
+def regional_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which active SKUs are priced differently from store to store."""
+    return retail.regional_prices(SourceTables(spark, source_dir).assortment, SNAPSHOT_DATE)
+
+
+def on_order_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean ratio of units on order to units on hand per SKU and year."""
+    return retail.on_order_ratio(SourceTables(spark, source_dir).inventory)
+
+
 def active_promotions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Assorted, promoted, in-effect rows of the snapshot date's run."""
     return retail.active_promotions(SourceTables(spark, source_dir).assortment, SNAPSHOT_DATE)
@@ -335,7 +355,25 @@ SELECT p.price,
        ELSE p.price END AS DECIMAL(18,2)) AS rnd_up_price
 FROM p"""
 
+CURRENT_VENDORS_SQL = f"SELECT DISTINCT sku_id, store_id, vendor_id, dept_id FROM prices WHERE {_ON_SNAPSHOT}"
+
+CURRENT_MSRP_SQL = f"""SELECT *, count(*) OVER (PARTITION BY sku_id, store_id) AS n_current FROM (
+  SELECT DISTINCT sku_id, store_id, msrp, eff_begin, eff_end FROM prices
+  WHERE {_ON_SNAPSHOT} AND msrp IS NOT NULL AND DATE '2022-12-13' BETWEEN eff_begin AND eff_end)"""
+
+REGIONAL_PRICES_SQL = f"""SELECT sku_id, count(*) AS n_stores, count(DISTINCT price) AS n_prices,
+  min(price) AS min_price, max(price) AS max_price, count(DISTINCT price) > 1 AS regional
+FROM (SELECT sku_id, store_id, max(price) AS price FROM assortment
+      WHERE status = 'ACTIVE' AND {_ON_SNAPSHOT} AND price IS NOT NULL GROUP BY ALL) GROUP BY sku_id"""
+
+ON_ORDER_RATIO_SQL = """SELECT sku_id, CAST(year(date) AS INTEGER) AS year,
+  avg(CAST(on_order AS DOUBLE) / nullif(on_hand, 0)) AS on_order_ratio FROM inventory GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "current_vendors": CURRENT_VENDORS_SQL,
+    "current_msrp": CURRENT_MSRP_SQL,
+    "regional_prices": REGIONAL_PRICES_SQL,
+    "on_order_ratio": ON_ORDER_RATIO_SQL,
     "territory_load": TERRITORY_LOAD_SQL,
     "valid_sales": VALID_SALES_SQL,
     "assortment_snapshot": ASSORTMENT_SNAPSHOT_SQL,

@@ -76,6 +76,12 @@ ALERTS = _schema(
 # Daily inventory positions per SKU and store.
 INVENTORY = _schema(("date", D), ("sku_id", L), ("store_id", L), ("on_hand", L), ("on_order", L))
 
+# List price and vendor per SKU and store, one row per refresh.
+PRICES = _schema(
+    ("sku_id", L), ("store_id", L), ("vendor_id", L), ("dept_id", L), ("msrp", MONEY),
+    ("eff_begin", D), ("eff_end", D), ("updated_ts", TS),
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "store_sales": STORE_SALES,
     "promotions": PROMOTIONS,
@@ -89,4 +95,6 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "tracts": TRACTS,
     "tracking": TRACKING,
     "contact_pairs": CONTACT_PAIRS,
+    "inventory": INVENTORY,
+    "prices": PRICES,
 }

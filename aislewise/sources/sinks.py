@@ -181,9 +181,10 @@ def file_manifest(spark: SparkSession, folder: str, contains: Sequence[str] = ()
 
 
 def quick_view(df: DataFrame, n: int = 100) -> DataFrame:
-    """Up to ``n`` rows of ``df`` with the table's total row count on each (``n_rows``)."""
-    total = df.count()
-    return df.limit(n).withColumn("n_rows", F.lit(total).cast("long"))
+    """Up to ``n`` rows of ``df`` with the table's total row count on each (``n_rows``). An empty
+    table gives one row of nulls with the count 0."""
+    total = df.agg(F.count("*").alias("n_rows"))
+    return total.join(df.limit(n), how="left", on=F.lit(True)).select(*df.columns, "n_rows")
 
 
 def run_sql(spark: SparkSession, statements: str | Sequence[str],

@@ -11,7 +11,8 @@ import duckdb
 import numpy as np
 
 TABLES = ["store_sales", "promotions", "products", "stores", "vendor_links", "vendor_users",
-          "alert_docs", "assortment", "price_ladder", "tracts", "tracking", "contact_pairs"]
+          "alert_docs", "assortment", "price_ladder", "tracts", "tracking", "contact_pairs",
+          "inventory", "prices"]
 
 
 def duck(data_dir: str, extra: dict | None = None) -> duckdb.DuckDBPyConnection:
