@@ -178,7 +178,9 @@ def _covered(rows: DataFrame, length: int, gram: int, max_runs: int) -> DataFram
     runs = written(rows.select(*ROW, "text").mapInArrow(
         _runs_of(length, gram),
         "doc long, mark int, start int, windows int, anchor long, content long"), "runs")
-    recurring = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written, because Spark splits a join's crowded keys only if both sides come right from a shuffle.
+    recurring = written(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                        "recurring-anchors")
     runs = written(runs.join(recurring, "anchor"), "recurring-runs")
 
     distinct = runs.groupBy("anchor", "content").agg(
