@@ -18,8 +18,8 @@ def _towards_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     if both_ways:
         around = down.union(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = around.groupBy("a").agg(F.min("b").alias("low"))
-        # Only nodes with a smaller neighbour move anything; other nodes keep their links.
+        # Written, because Spark splits a hub's links only if both sides come right from a shuffle.
+        low = written(around.groupBy("a").agg(F.min("b").alias("low")), "smallest-neighbours")
         return (down.select(F.col("b").alias("a"), F.col("a").alias("b")).join(low, "a")
                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
     low = down.groupBy("a").agg(F.min("b").alias("low"))
