@@ -112,8 +112,10 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
             .groupBy(F.col("r.source").alias("source"))
             .agg(F.max(F.expr("if(sum - tokens / 2 < left, draw, null)")).alias("last"),
                  F.min(F.col("r.block") * F.lit(width) - 1).alias("block_start")))
-    return plan.alias("p").join(cuts.alias("c"), F.expr("p.source <=> c.source"), "left").select(
-        "p.source", "weight", "passes", F.coalesce("last", "block_start", F.lit(-1)).alias("cut"))
+    cut = F.coalesce("last", "block_start", F.lit(-1)).alias("cut")
+    # Written, so its true size decides how documents are joined with it.
+    return written(plan.alias("p").join(cuts.alias("c"), F.expr("p.source <=> c.source"), "left")
+                   .select("p.source", "weight", "passes", cut), "mix-cuts")
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
