@@ -77,10 +77,14 @@ def nearest_lists(vectors: np.ndarray, centroids: Centroids, beam: int = BEAM) -
     graph: the best ``beam`` centroids so far are replaced by better neighbours until none is."""
     points, graph, _ = centroids
     beam = min(beam, len(points))
+    # Distances to the centroids that any of the vectors has come across, each measured once.
+    known, seen = np.empty((len(vectors), len(points))), np.zeros(len(points), bool)
     best = np.tile(np.linspace(0, len(points) - 1, beam).astype(np.int64), (len(vectors), 1))
     while True:
         around = np.sort(np.concatenate([best, graph[best].reshape(len(best), -1)], axis=1), axis=1)
-        far = np.einsum("nkd,nkd->nk", d := points[around] - vectors[:, None], d)
+        new = np.unique(around[~seen[around]])
+        known[:, new], seen[new] = _squares(vectors, points[new]), True
+        far = np.take_along_axis(known, around, axis=1)
         far[:, 1:][around[:, 1:] == around[:, :-1]] = np.inf
         order = np.argsort(far, axis=1, kind="stable")[:, :beam]
         found = np.take_along_axis(around, order, axis=1)
