@@ -125,6 +125,20 @@ def fingerprint_links(fingerprints: DataFrame, col: str = "fingerprint") -> Data
     return met.mapInArrow(_links_at_anchors, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> tuple[DataFrame, DataFrame]:
+    """Per row ``id``, ``mark`` (a hash of the text) and ``fingerprint``; and per distinct fingerprint
+    the ``root`` of its group and the group's smallest id, ``component_id``."""
+    prints = written(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
+                                 fingerprint_column(F.col(text_col), shingle).alias("fingerprint")),
+                     "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    roots = connected_components(fingerprint_links(distinct), "a", "b")
+    placed = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints, placed.join(smallest, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked at two or fewer differing bits.
@@ -134,25 +148,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprint 0 and link like any other; ids may repeat, and a group whose ids are all null has
     a null component. Other input columns are ignored.
     """
-    prints = written(docs.select(F.col(id_col).alias("id"),
-                                 fingerprint_column(F.col(text_col), shingle).alias("fingerprint")),
-                     "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct), "a", "b")
-    placed = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = placed.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select(
+    prints, groups = _grouped(docs, id_col, text_col, shingle)
+    return prints.join(groups, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id, with all
-    its columns. Repeated rows of that id count as one document; rows without an id stay."""
-    groups = near_duplicates(docs, id_col, text_col, shingle)
-    first = (groups.where(F.col(id_col) == F.col("component_id"))
-             .select(F.col(id_col).alias("_first_id")).distinct())
-    kept = docs.join(first, docs[id_col] == first["_first_id"], "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    """Keep one document of each near-duplicate group, with all its columns.
+
+    The smallest id stays, null after all others. Different texts that share an id are documents
+    of their own, so each group keeps one whatever its ids; repeated rows count as one document.
+    """
+    prints, groups = _grouped(docs, id_col, text_col, shingle)
+    order = F.struct(F.col("id").isNull(), "id", "mark")
+    # Copies are reduced to one row per fingerprint before they meet their group.
+    first = (prints.groupBy("fingerprint").agg(F.min(order).alias("first")).join(groups, "fingerprint")
+             .groupBy("root").agg(F.min("first").alias("first"))
+             .select(F.col("first.id").alias("_first_id"), F.col("first.mark").alias("_first_mark")))
+    marked = docs.withColumn("_mark", F.xxhash64(text_col))
+    same = marked[id_col].eqNullSafe(first["_first_id"]) & (marked["_mark"] == first["_first_mark"])
+    return marked.join(first, same, "left_semi").dropDuplicates([id_col, "_mark"]).drop("_mark")

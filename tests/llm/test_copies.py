@@ -88,6 +88,14 @@ def test_near_duplicates_and_survivors(spark, odd_dir):
     assert groups.where("fingerprint not rlike '^[0-9a-f]{16}$'").count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    docs = documents(spark, [prose(k, 80) for k in range(4)] + [prose(2, 80), prose(3, 80)])
+    docs = docs.withColumn("doc_id", F.expr("case when doc_id < 2 then 7 when doc_id >= 4 then null else doc_id end"))
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted(
+        [(7, prose(0, 80)), (7, prose(1, 80)), (2, prose(2, 80)), (3, prose(3, 80))])
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [(k, k + 1) for k in range(1, 60)]
     hub = [(100, k) for k in range(101, 400)]
