@@ -3,7 +3,7 @@
 Centroids fitted on a bounded sample split the vectors into lists. A vector near a boundary is in
 several lists, so a search reads few of them: those whose centroid is not much farther away than the
 nearest one, found by walking a graph of centroids held in memory. Lists are read in pages of
-limited size, each searched for all its queries at once.
+limited size, and the queries of a list stream past each of its pages.
 
 Inner products become distances by one more dimension that gives all vectors the length of the
 longest; queries have 0 there (Bachrach et al. 2014).
@@ -12,10 +12,10 @@ longest; queries have 0 there (Bachrach et al. 2014).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -110,19 +110,41 @@ def _assign(centroids: Centroids, ratio: float, most: int | None, lengthen: bool
     return assign
 
 
-def _search_page(k: int):
-    """The ``k`` best vectors of one page for each of its queries, scores summed in the order of
-    the components so that they do not depend on the page."""
-    def search(queries: pd.DataFrame, page: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or page.empty:
-            return pd.DataFrame({"query": [], "id": [], "score": []})
-        q = np.array(queries.vector.tolist(), np.float64)
-        x = np.array(page.vector.tolist(), np.float64)
-        rough = q @ x.T
-        least = np.partition(rough, -min(k, len(x)), axis=1)[:, [-min(k, len(x))]]
-        row, at = np.nonzero(rough >= least - 1e-9 * np.maximum(1, np.abs(least)))
-        scores = np.cumsum(q[row] * x[at], axis=1)[:, -1]
-        return pd.DataFrame({"query": queries.id.to_numpy()[row], "id": page.id.to_numpy()[at], "score": scores})
+def _best_of_page(queries: np.ndarray, page: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of queries and of their ``k`` best vectors in a page, with the scores. These are
+    summed in the order of the components, so that they do not depend on the page."""
+    rough = queries @ page.T
+    least = np.partition(rough, -min(k, len(page)), axis=1)[:, [-min(k, len(page))]]
+    row, at = np.nonzero(rough >= least - 1e-9 * np.maximum(1, np.abs(least)))
+    return row, at, np.cumsum(queries[row] * page[at], axis=1)[:, -1]
+
+
+def _search_pages(k: int):
+    """Search every page for its queries. Rows arrive sorted by page, its vectors before its queries:
+    the page is held in memory and any number of queries streams past it."""
+    def matrix(part: pa.RecordBatch) -> np.ndarray:
+        return np.array(part.column("vector").to_pylist(), np.float64)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, ids, page = None, np.zeros(0, np.int64), np.zeros((0, 0))
+        for batch in batches:
+            kinds = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64)
+                              for c in ("list", "page", "asks")], axis=1)
+            edges = np.flatnonzero((kinds[1:] != kinds[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *edges.tolist(), len(kinds)]):
+                here, asks = tuple(kinds[start, :2]), kinds[start, 2]
+                if not asks:
+                    part = batch.slice(start, end - start)
+                    new = part.column("id").to_numpy(), matrix(part)
+                    ids, page = (np.concatenate([ids, new[0]]), np.concatenate([page, new[1]])) if here == held else new
+                    held = here
+                    continue
+                for first in range(start, end, QUERY_BLOCK):
+                    part = batch.slice(first, min(QUERY_BLOCK, end - first))
+                    row, at, scores = _best_of_page(matrix(part), page, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id").take(pa.array(row)), pa.array(ids[at]), pa.array(scores)],
+                        ["query", "id", "score"])
     return search
 
 
@@ -166,25 +188,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     asked = written(asking.select(F.col("lead").alias("id"), "vector").dropDuplicates(["id"])
                     .mapInArrow(_assign(centroids, reach, None, False), schema), "asked-lists")
 
-    def parts(df: DataFrame, size: int, name: str) -> DataFrame:
-        # At most MAX_LISTS rows, one per list.
-        return F.broadcast(df.groupBy("list").agg(F.ceil(F.count("*") / size).cast("int").alias(name)))
-
-    def part_of(name: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
-
-    def all_parts(name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-
-    pages, blocks = parts(postings, PAGE, "pages"), parts(asked, QUERY_BLOCK, "blocks")
-    page = (postings.join(pages, "list").withColumn("page", part_of("pages"))
-            .join(blocks, "list").withColumn("block", all_parts("blocks")))
-    query = (asked.join(blocks, "list").withColumn("block", part_of("blocks"))
-             .join(pages, "list").withColumn("page", all_parts("pages")))
-    keys = ["list", "page", "block"]
-    hits = (query.select(*keys, "id", "vector").groupBy(*keys)
-            .cogroup(page.select(*keys, "id", "vector").groupBy(*keys))
-            .applyInPandas(_search_page(k + 1), "query long, id long, score double"))
+    # At most MAX_LISTS rows, one per list.
+    pages = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / PAGE).cast("int").alias("pages")))
+    every_page = F.explode(F.sequence(F.lit(0), F.col("pages") - 1))
+    rows = (postings.join(pages, "list").withColumn("page", F.pmod(F.xxhash64("id"), "pages").cast("int"))
+            .withColumn("asks", F.lit(False))
+            .unionByName(asked.join(pages, "list").withColumn("page", every_page).withColumn("asks", F.lit(True))))
+    hits = (rows.drop("pages").repartition("list", "page").sortWithinPartitions("list", "page", "asks")
+            .mapInArrow(_search_pages(k + 1), "query long, id long, score double"))
     hits = hits.groupBy("query", "id").agg(F.max("score").alias("score"))
 
     def best(of: str, most: int) -> Column:
