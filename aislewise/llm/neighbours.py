@@ -201,6 +201,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     def best(of: str, most: int) -> Column:
         return F.row_number().over(W.partitionBy(of).orderBy(F.desc("score"), "id")) <= most
 
+    # Every vector stands for at least one row, so no more vectors than rows asked for can matter.
+    hits = hits.withColumn("good", best("query", k + 1)).where("good")
     hits = (hits.join(members, hits.id == members.lead).select("query", members.id, "score")
             .withColumn("good", best("query", k + 1)).where("good"))
     answers = (asking.select(F.col("id").alias("query_id"), "lead").distinct()
