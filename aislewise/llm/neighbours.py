@@ -3,7 +3,8 @@
 Centroids fitted on a bounded sample split the vectors into lists. A vector near a boundary is in
 several lists, so a search reads few of them: those whose centroid is not much farther away than the
 nearest one, found by walking a graph of centroids held in memory. Lists are read in pages of
-limited size, and the queries of a list stream past each of its pages.
+limited size, and the queries of a list stream past each of its pages. Each query searches its few
+nearest lists first; the others then return only vectors that can still be among the best.
 
 Inner products become distances by one more dimension that gives all vectors the length of the
 longest; queries have 0 there (Bachrach et al. 2014).
@@ -32,6 +33,7 @@ REPLICAS = 8
 BOUNDARY = 1.15
 REACH = 1.25
 BEAM = 64
+FIRST_LISTS = 4
 DEGREE = 16
 SEED = 3
 
@@ -94,8 +96,8 @@ def nearest_lists(vectors: np.ndarray, centroids: Centroids, beam: int = BEAM) -
 
 
 def _assign(centroids: Centroids, ratio: float, most: int | None, lengthen: bool):
-    """The lists of each vector: all whose centroid is at most ``ratio`` times as far as the
-    nearest one."""
+    """The lists of each vector, all whose centroid is at most ``ratio`` times as far as the
+    nearest one, with their ``place`` from 0 by distance."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
@@ -106,15 +108,19 @@ def _assign(centroids: Centroids, ratio: float, most: int | None, lengthen: bool
                 row, rank = np.nonzero(far[:, :most] <= ratio * far[:, :1] + 1e-12)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(row)), part.column("vector").take(pa.array(row)),
-                     pa.array(lists[row, rank].astype(np.int32))], ["id", "vector", "list"])
+                     pa.array(lists[row, rank].astype(np.int32)), pa.array(rank.astype(np.int32))],
+                    ["id", "vector", "list", "place"])
     return assign
 
 
-def _best_of_page(queries: np.ndarray, page: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers of queries and of their ``k`` best vectors in a page, with the scores. These are
-    summed in the order of the components, so that they do not depend on the page."""
+def _best_of_page(queries: np.ndarray, floors: np.ndarray, page: np.ndarray,
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of queries and of their ``k`` best vectors in a page, with the scores, leaving out
+    those below the query's floor. Scores are summed in the order of the components, so that they do
+    not depend on the page."""
     rough = queries @ page.T
     least = np.partition(rough, -min(k, len(page)), axis=1)[:, [-min(k, len(page))]]
+    least = np.maximum(least, floors[:, None])
     row, at = np.nonzero(rough >= least - 1e-9 * np.maximum(1, np.abs(least)))
     return row, at, np.cumsum(queries[row] * page[at], axis=1)[:, -1]
 
@@ -141,7 +147,7 @@ def _search_pages(k: int):
                     continue
                 for first in range(start, end, QUERY_BLOCK):
                     part = batch.slice(first, min(QUERY_BLOCK, end - first))
-                    row, at, scores = _best_of_page(matrix(part), page, k)
+                    row, at, scores = _best_of_page(matrix(part), part.column("floor").to_numpy(), page, k)
                     yield pa.RecordBatch.from_arrays(
                         [part.column("id").take(pa.array(row)), pa.array(ids[at]), pa.array(scores)],
                         ["query", "id", "score"])
@@ -183,24 +189,36 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     centroids = fit_centroids(np.column_stack([sample, rest]), min(MAX_LISTS, -(-found["n"] // LIST_SIZE)),
                               found["longest"])
 
-    schema = "id long, vector array<double>, list int"
-    postings = written(lead.mapInArrow(_assign(centroids, BOUNDARY, REPLICAS, True), schema), "postings")
+    schema = "id long, vector array<double>, list int, place int"
+    postings = written(lead.mapInArrow(_assign(centroids, BOUNDARY, REPLICAS, True), schema).drop("place"), "postings")
     asked = written(asking.select(F.col("lead").alias("id"), "vector").dropDuplicates(["id"])
                     .mapInArrow(_assign(centroids, reach, None, False), schema), "asked-lists")
 
     # At most MAX_LISTS rows, one per list.
     pages = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / PAGE).cast("int").alias("pages")))
     every_page = F.explode(F.sequence(F.lit(0), F.col("pages") - 1))
-    rows = (postings.join(pages, "list").withColumn("page", F.pmod(F.xxhash64("id"), "pages").cast("int"))
-            .withColumn("asks", F.lit(False))
-            .unionByName(asked.join(pages, "list").withColumn("page", every_page).withColumn("asks", F.lit(True))))
-    hits = (rows.drop("pages").repartition("list", "page").sortWithinPartitions("list", "page", "asks")
-            .mapInArrow(_search_pages(k + 1), "query long, id long, score double"))
-    hits = hits.groupBy("query", "id").agg(F.max("score").alias("score"))
+    no_floor = F.lit(float("-inf"))
 
     def best(of: str, most: int) -> Column:
         return F.row_number().over(W.partitionBy(of).orderBy(F.desc("score"), "id")) <= most
 
+    def search(asked: DataFrame) -> DataFrame:
+        rows = (postings.join(pages, "list").withColumn("page", F.pmod(F.xxhash64("id"), "pages").cast("int"))
+                .withColumns({"asks": F.lit(False), "floor": no_floor})
+                .unionByName(asked.join(pages, "list").withColumns({"page": every_page, "asks": F.lit(True)})))
+        return (rows.drop("pages").repartition("list", "page").sortWithinPartitions("list", "page", "asks")
+                .mapInArrow(_search_pages(k + 1), "query long, id long, score double"))
+
+    # The worst of k + 1 vectors found in the nearest lists is a floor for what other lists can add.
+    first = search(asked.where(F.col("place") < FIRST_LISTS).drop("place").withColumn("floor", no_floor))
+    first = written(first.groupBy("query", "id").agg(F.max("score").alias("score"))
+                    .withColumn("good", best("query", k + 1)).where("good").drop("good"), "first-hits")
+    floors = first.groupBy(F.col("query").alias("id")).agg(
+        F.when(F.count("*") > k, F.min("score")).otherwise(no_floor).alias("floor"))
+    others = search(asked.where(F.col("place") >= FIRST_LISTS).drop("place").join(floors, "id", "left")
+                    .fillna(float("-inf"), "floor"))
+    hits = first.union(others).groupBy("query", "id").agg(F.max("score").alias("score"))
+
     # Every vector stands for at least one row, so no more vectors than rows asked for can matter.
     hits = hits.withColumn("good", best("query", k + 1)).where("good")
     hits = (hits.join(members, hits.id == members.lead).select("query", members.id, "score")
