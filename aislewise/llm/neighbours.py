@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, with balanced posting lists.
 
 Centroids fitted on a bounded sample split the vectors into lists. A vector near a boundary is in
-several lists, so a search reads few of them: those whose centroid is not much farther away than the
-nearest one, found by walking a graph of centroids held in memory. Lists are read in pages of
+several lists, and a search reads every list whose centroid is not much farther away than the few
+nearest ones, however many these are. All centroids are held in memory. Lists are read in pages of
 limited size, and the queries of a list stream past each of its pages. Each query searches its few
 nearest lists first; the others then return only vectors that can still be among the best.
 
@@ -29,19 +29,17 @@ LIST_SIZE = 500
 MAX_LISTS = 4_000
 PAGE = 4_000
 QUERY_BLOCK = 1_000
+ASSIGNED_ROWS = 10_000
 REPLICAS = 8
 BOUNDARY = 1.15
 REACH = 1.25
-BEAM = 64
 FIRST_LISTS = 4
-DEGREE = 16
 SEED = 3
 
 
 class Centroids(NamedTuple):
-    """List centres in the lengthened space, the graph's neighbours, and the longest length."""
+    """List centres in the lengthened space, and the longest length."""
     points: np.ndarray
-    graph: np.ndarray
     longest: float
 
 
@@ -68,48 +66,36 @@ def fit_centroids(vectors: np.ndarray, lists: int, longest: float, rounds: int =
         totals = np.zeros_like(points)
         np.add.at(totals, own, vectors)
         points = np.where(sizes[:, None] > 0, totals / np.maximum(sizes, 1)[:, None], points)
-    near = np.argsort(_squares(points, points), axis=1, kind="stable")[:, 1:DEGREE + 1]
-    # A few far links let a walk leave its corner of the graph.
-    graph = np.concatenate([near, draw.integers(0, lists, (lists, 4))], axis=1)
-    return Centroids(points, graph, longest)
-
-
-def nearest_lists(vectors: np.ndarray, centroids: Centroids, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centroids of every vector and their distances, nearest first, by walking the
-    graph: the best ``beam`` centroids so far are replaced by better neighbours until none is."""
-    points, graph, _ = centroids
-    beam = min(beam, len(points))
-    # Distances to the centroids that any of the vectors has come across, each measured once.
-    known, seen = np.empty((len(vectors), len(points))), np.zeros(len(points), bool)
-    best = np.tile(np.linspace(0, len(points) - 1, beam).astype(np.int64), (len(vectors), 1))
-    while True:
-        around = np.sort(np.concatenate([best, graph[best].reshape(len(best), -1)], axis=1), axis=1)
-        new = np.unique(around[~seen[around]])
-        known[:, new], seen[new] = _squares(vectors, points[new]), True
-        far = np.take_along_axis(known, around, axis=1)
-        far[:, 1:][around[:, 1:] == around[:, :-1]] = np.inf
-        order = np.argsort(far, axis=1, kind="stable")[:, :beam]
-        found = np.take_along_axis(around, order, axis=1)
-        if (np.sort(found, axis=1) == np.sort(best, axis=1)).all():
-            return found, np.sqrt(np.take_along_axis(far, order, axis=1))
-        best = found
-
-
-def _assign(centroids: Centroids, ratio: float, most: int | None, lengthen: bool):
-    """The lists of each vector, all whose centroid is at most ``ratio`` times as far as the
-    nearest one, with their ``place`` from 0 by distance."""
+    return Centroids(points, longest)
+
+
+def near_lists(vectors: np.ndarray, centroids: Centroids, ratio: float, first: int = 1,
+               most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of vectors and their lists with their ``place`` from 0 by distance: all whose
+    centroid is at most ``ratio`` times as far as the ``first``-nearest one, or the ``most`` nearest
+    of these."""
+    far = np.sqrt(_squares(vectors, centroids.points))
+    order = np.argsort(far, axis=1, kind="stable")[:, :most]
+    far = np.take_along_axis(far, order, axis=1)
+    row, place = np.nonzero(far <= ratio * far[:, :first][:, -1:] + 1e-12)
+    return row, order[row, place], place
+
+
+def _assign(centroids: Centroids, ratio: float, first: int, most: int | None, lengthen: bool):
+    """The vectors with each of their lists and its ``place``, as found by ``near_lists``."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 x = np.array(part.column("vector").to_pylist(), np.float64)
                 rest = np.sqrt(np.maximum(centroids.longest ** 2 - (x * x).sum(axis=1), 0)) if lengthen else 0 * x[:, 0]
-                lists, far = nearest_lists(np.column_stack([x, rest]), centroids)
-                row, rank = np.nonzero(far[:, :most] <= ratio * far[:, :1] + 1e-12)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), part.column("vector").take(pa.array(row)),
-                     pa.array(lists[row, rank].astype(np.int32)), pa.array(rank.astype(np.int32))],
-                    ["id", "vector", "list", "place"])
+                row, lists, place = near_lists(np.column_stack([x, rest]), centroids, ratio, first, most)
+                for cut in range(0, len(row), ASSIGNED_ROWS):
+                    at = slice(cut, cut + ASSIGNED_ROWS)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id").take(pa.array(row[at])), part.column("vector").take(pa.array(row[at])),
+                         pa.array(lists[at].astype(np.int32)), pa.array(place[at].astype(np.int32))],
+                        ["id", "vector", "list", "place"])
     return assign
 
 
@@ -190,9 +176,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                               found["longest"])
 
     schema = "id long, vector array<double>, list int, place int"
-    postings = written(lead.mapInArrow(_assign(centroids, BOUNDARY, REPLICAS, True), schema).drop("place"), "postings")
+    postings = written(lead.mapInArrow(_assign(centroids, BOUNDARY, 1, REPLICAS, True), schema).drop("place"),
+                       "postings")
+    # A query can lie right at a centroid, so its nearest one alone is no measure for the others.
     asked = written(asking.select(F.col("lead").alias("id"), "vector").dropDuplicates(["id"])
-                    .mapInArrow(_assign(centroids, reach, None, False), schema), "asked-lists")
+                    .mapInArrow(_assign(centroids, reach, FIRST_LISTS, None, False), schema), "asked-lists")
 
     # At most MAX_LISTS rows, one per list.
     pages = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / PAGE).cast("int").alias("pages")))

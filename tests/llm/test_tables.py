@@ -29,6 +29,18 @@ def test_recall_against_brute_force(spark, data_root):
     assert hits / total >= 0.95
 
 
+def test_every_list_within_reach_is_read(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 10)    # 800 lists from a small table
+    draw = np.random.default_rng(2)
+    rows = {k: v / np.linalg.norm(v) for k, v in enumerate(draw.normal(size=(8000, 64)))}
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in rows.items()], "vec_id long, embedding array<double>")
+    best = {q: {i for _, i in _nearest(rows, q, 20)} for q in range(0, 8000, 200)}
+    for reach, least in ((neighbours.REACH, 0.9), (10.0, 1.0)):
+        found = neighbours.nearest_neighbours(table, F.col("vec_id") % 200 == 0, reach=reach).collect()
+        assert len(found) == 20 * len(best)
+        assert sum(r.vec_id in best[r.query_id] for r in found) >= least * len(found)
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     draw = np.random.default_rng(1)
     rows = [(k, [1.0, 0.0, 0.5]) for k in range(50)] + [(k, draw.normal(size=3).tolist()) for k in range(50, 80)]
