@@ -14,7 +14,7 @@ from aislewise.session import run_folder, shared_root
 from aislewise.sources import sinks
 from aislewise.sources.schemas import ALERTS, STORE_SALES
 from aislewise.sources.tables import SourceTables
-from aislewise.streaming.incremental_copy import incremental_copy
+from aislewise.streaming.incremental_copy import copy_folder, incremental_copy
 
 EXPIRING_TABLE = "temp"
 TTL_HOURS = 7
@@ -33,11 +33,13 @@ def daily_table_copy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_incremental_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the sales table's files into a target table that every run for the same source folder
-    continues, so a run copies only files that came since the last one."""
+    continues, so a run copies only files that came since the last one. If copied files were replaced or
+    removed since, all present files are copied to a new target."""
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
     root = f"{shared_root(spark)}/aislewise/sales_incremental_copy/{source}"
+    folder = copy_folder(spark, source_dir, "store_sales.parquet", root)
     return incremental_copy(spark, source_dir, "store_sales.parquet", STORE_SALES,
-                            f"{root}/target", f"{root}/checkpoint")
+                            f"{folder}/target", f"{folder}/checkpoint")
 
 
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,6 +79,27 @@ def test_incremental_copy_job_resumes_over_a_folder_of_files(spark, small_dir):
     assert copied.exceptAll(sales).count() == 0 and copied.count() == sales.count()
 
 
+def test_incremental_copy_job_follows_replaced_and_late_old_files(spark, small_dir):
+    folder, stage = (Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in range(2))
+    sales = read_file(spark, f"{small_dir}/store_sales.parquet", schema=STORE_SALES)
+    parts = []
+    for k, rows in enumerate((sales.limit(10), sales)):
+        rows.coalesce(1).write.parquet(f"{stage}/{k}")
+        parts.append(next((stage / str(k)).glob("*.parquet")).read_bytes())
+    table = folder / "store_sales.parquet"
+    for part, n in zip(parts, (10, sales.count())):
+        table.write_bytes(part)
+        assert io.sales_incremental_copy(spark, str(folder)).count() == n
+    assert io.sales_incremental_copy(spark, str(folder)).exceptAll(sales).isEmpty()
+
+    late = stage / "late" / "store_sales.parquet"
+    late.mkdir(parents=True)
+    for k, age_days in enumerate((0, 30)):
+        (late / f"{k}.parquet").write_bytes(parts[0])
+        os.utime(late / f"{k}.parquet", (1.7e9 - age_days * 86400,) * 2)
+        assert io.sales_incremental_copy(spark, str(late.parent)).count() == 10 * (k + 1)
+
+
 def test_incomplete_copy_is_an_error(spark, small_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with pytest.raises(TimeoutError):
