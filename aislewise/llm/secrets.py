@@ -36,8 +36,10 @@ NAME_WEIGHTS = {
 }
 # Least sum of the name's and the value's score for a report.
 MIN_SCORE = 1.6
-STATEMENT = re.compile(r"""
-    (?P<name>[A-Za-z_][\w.\-]{0,80})["'\]]{0,2}[ \t]*(?::=|=>|[:=])(?!=)[ \t]*
+TARGET = r"""(?P<name>[A-Za-z_][\w.\-]{0,80})["'\]]{0,2}[ \t]*(?::=|=>|[:=])(?!=)"""
+ASSIGNED_TO = re.compile(TARGET)
+SEPARATOR = re.compile(r"""["'\]]{0,2}[ \t]*(?::=|=>|[:=])?""")
+STATEMENT = re.compile(TARGET + r"""[ \t]*
     (?P<value>(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$\{?\w+\}?|[^\s"',;(){}\[\]+&|<>]+)
        (?:[ \t]*\+[ \t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[A-Za-z_][\w.]*))*)
     """, re.VERBOSE)
@@ -59,6 +61,27 @@ def value_score(value: str) -> float:
     return min(1.0, entropy / 4) * (1.0 if kinds > 1 else 0.5)
 
 
+def _statements(text: str) -> Iterator[re.Match]:
+    """All assignments, also those inside an unquoted value, as in ``Note: pwd=...``.
+
+    Of several inside one value, the last and those with sensitive names count: the others' values
+    are mostly further assignments, and reading each to its end would take quadratic time.
+    """
+    at = 0
+    while statement := STATEMENT.search(text, at):
+        yield statement
+        at, (start, end) = statement.end(), statement.span("value")
+        if text[start] in "\"'":
+            continue
+        end = min(end, TERM.match(text, start).end())
+        inside = list(ASSIGNED_TO.finditer(text, start, SEPARATOR.match(text, end).end()))
+        for target in inside:
+            if target is inside[-1] or name_score(target["name"]) >= MIN_SCORE - 1:
+                if inner := STATEMENT.match(text, target.start()):
+                    yield inner
+                    at = max(at, inner.end())
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, str, str]]:
     """Literals whose assigned name is sensitive: (start, end, name, resolved value).
 
@@ -68,7 +91,7 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, str]]:
     """
     constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
     found: dict[tuple[int, int], tuple[str, str]] = {}
-    for statement in STATEMENT.finditer(text):
+    for statement in _statements(text):
         value, places = "", ()
         for term in TERM.finditer(text, *statement.span("value")):
             kind = term.lastindex or 0
@@ -82,7 +105,13 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, str]]:
         if (looks := value_score(value)) and name_score(name) + looks >= MIN_SCORE:
             for place in places:
                 found.setdefault(place, (name, value))
-    return [(start, end, *why) for (start, end), why in found.items() if end > start]
+    # A literal inside another reported one adds nothing.
+    outer, last = [], 0
+    for start, end in sorted(found, key=lambda place: (place[0], -place[1])):
+        if end > max(start, last):
+            outer.append((start, end, *found[start, end]))
+            last = end
+    return outer
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:

@@ -132,6 +132,16 @@ def test_literals_are_judged_by_the_name_they_reach():
     assert values('password = "<your password>"') == []
 
 
+# The credentials below are made up for the tests.
+@pytest.mark.parametrize("text", [
+    "Note: pwd=Zq8kP0vmW2x9", "Note: pwd = Zq8kP0vmW2x9", 'Note: pwd="Zq8kP0vmW2x9"', "see:user=bob:pwd=Zq8kP0vmW2x9",
+    "url: db://host/?pwd=Zq8kP0vmW2x9", 'Note: x="Zq8kP0vmW2x9"\npwd = x'])
+def test_assignments_inside_unquoted_values_are_read(text):
+    assert [text[a:b] for a, b, *_ in secrets.assigned_literals(text)] == ["Zq8kP0vmW2x9"]
+    whole = "pwd=abc=" + "Zq8kP0vmW2x9"
+    assert [whole[a:b] for a, b, *_ in secrets.assigned_literals(whole)] == ["abc=Zq8kP0vmW2x9"]
+
+
 def _changed(text: str, edits: int, seed: int) -> str:
     draw, chars = random.Random(seed), list(text)
     for at in draw.sample(range(len(chars)), edits):
