@@ -2,11 +2,13 @@
 
 An item may differ from its copy in a document by a budget of edits. If it is cut into one piece
 more than the budget, at least one piece must survive unchanged, so an exact search for all pieces
-at once finds every candidate; Myers' bit-parallel edit distance then checks the whole item.
+at once finds every candidate; Myers' bit-parallel edit distance then checks the whole item. Short
+items count only as exact copies made of whole words, as others would be chance hits.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 ERROR_RATE = 0.05
 MIN_CHARS = 30
 BLOCK_BYTES = 8 << 20
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 
 def normalise(text: str) -> str:
@@ -67,11 +71,20 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best, at
 
 
+def _inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and after the position belong to one word."""
+    pair = text[max(0, at - 1):at + 1]
+    return 0 < at < len(text) and pair[0].isalnum() and pair[1].isalnum() and not UNSPACED.search(pair)
+
+
 class ItemSearch:
-    """Searches texts for a block of items, each with its own edit budget."""
+    """Searches texts for a block of items, each with its own edit budget. Items shorter than
+    ``min_chars`` have none and must begin and end with a word of the text."""
 
-    def __init__(self, items: list[tuple], error_rate: float):
-        self.items = [(key, text, int(len(text) * error_rate)) for key, text in items]
+    def __init__(self, items: list[tuple], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(key, text, int(len(text) * error_rate) if len(text) >= min_chars else 0)
+                      for key, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -96,6 +109,8 @@ class ItemSearch:
                 # Other pieces of a copy that is already found point into it.
                 if start < done.get(n, -budget) or (n, start) in missed:
                     continue
+                if len(item) < self.min_chars and (_inside_word(text, start) or _inside_word(text, last + 1)):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     place = (key, start, start + len(item), 0)
                 else:
@@ -111,9 +126,9 @@ class ItemSearch:
         return found
 
 
-def _searcher(items: list[tuple], error_rate: float):
+def _searcher(items: list[tuple], error_rate: float, min_chars: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = ItemSearch(items, error_rate)
+        find = ItemSearch(items, error_rate, min_chars)
         for batch in batches:
             rows, keys, starts, ends, distances = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
@@ -134,17 +149,16 @@ def _searcher(items: list[tuple], error_rate: float):
     return search
 
 
-def _item_blocks(items: DataFrame, item_col: str, item_text_col: str, min_chars: int,
-                 block_bytes: int) -> Iterator[list[tuple]]:
+def _item_blocks(items: DataFrame, item_col: str, item_text_col: str, block_bytes: int) -> Iterator[list[tuple]]:
     """The normalised items in blocks of about ``block_bytes``, so that no task or driver ever
     holds more of a benchmark than that."""
-    usable = items.where(F.length(F.trim(item_text_col)) >= min_chars).select(
+    usable = items.where(F.col(item_text_col).isNotNull()).select(
         F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).distinct()
     size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     for block in range(blocks):
         part = usable.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        yield sorted(((r.item, text) for r in part if len(text := normalise(r.text)) >= min_chars),
+        yield sorted(((r.item, text) for r in part if (text := normalise(r.text))),
                      key=lambda x: (x[0] or "", x[1]))
 
 
@@ -157,16 +171,17 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     Case and white space are ignored. An item may have edits up to ``error_rate`` of its length.
     Returns one row per place: the document's id, the item's id, ``start`` and ``end`` in the
     original text (code points, end exclusive) and the edit ``distance``. Items shorter than
-    ``min_chars`` after normalising, null ones included, say too little to count as a leak. Items
-    reach the tasks in blocks of about ``block_bytes``, each with a pass of its own over the
-    documents, so a larger benchmark takes longer but no more memory. Null and empty documents
-    hold no items; repeated rows are reported each time.
+    ``min_chars`` after normalising are found as exact copies made of whole words; an item that is a
+    common word is thus found wherever it stands. Null and blank items are never found. Items reach
+    the tasks in blocks of about ``block_bytes``, each with a pass of its own over the documents, so a
+    larger benchmark takes longer but no more memory. Null and empty documents hold no items; repeated
+    rows are reported each time.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     places = None
-    for block in _item_blocks(items, item_col, item_text_col, min_chars, block_bytes):
-        found = rows.mapInArrow(_searcher(block, error_rate),
+    for block in _item_blocks(items, item_col, item_text_col, block_bytes):
+        found = rows.mapInArrow(_searcher(block, error_rate, min_chars),
                                 f"id {id_type}, item string, start long, end long, distance int")
         places = found if places is None else places.union(found)
     return places.select(F.col("id").alias(id_col),
@@ -180,15 +195,15 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item as found by
     ``find_benchmark_items``. Each row is judged by its own text, without a shuffle."""
-    for block in _item_blocks(items, item_col, item_text_col, min_chars, block_bytes):
-        docs = docs.where(_clean_column(block, error_rate)(F.col(text_col)))
+    for block in _item_blocks(items, item_col, item_text_col, block_bytes):
+        docs = docs.where(_clean_column(block, error_rate, min_chars)(F.col(text_col)))
     return docs
 
 
-def _clean_column(block: list[tuple], error_rate: float):
+def _clean_column(block: list[tuple], error_rate: float, min_chars: int):
     @F.pandas_udf("boolean")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        find = ItemSearch(block, error_rate)
+        find = ItemSearch(block, error_rate, min_chars)
         for texts in batches:
             yield pd.Series([not t or not find(normalise(t)) for t in texts], dtype=bool)
 

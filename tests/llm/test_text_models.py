@@ -150,7 +150,7 @@ def _changed(text: str, edits: int, seed: int) -> str:
 
 
 def test_items_are_found_with_edits_up_to_the_budget(spark):
-    items = [prose(k, 25) for k in range(8)] + ["too short", None]
+    items = [prose(k, 25) for k in range(8)] + ["too short", None, " \n"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     texts = [f"{prose(50 + k, 30)}\n {_changed(t, int(0.05 * len(t)), k).upper()} {prose(80 + k, 9)}"
              for k, t in enumerate(items[:8])]
@@ -158,15 +158,28 @@ def test_items_are_found_with_edits_up_to_the_budget(spark):
     docs = documents(spark, texts).withColumn("item_id", F.lit("clash"))
     for block in (1 << 20, 300):
         found = decontamination.find_benchmark_items(docs, benchmark, block_bytes=block).collect()
-        assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(8)] + [(8, 3), (8, 3)]
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(8)] + [(8, 3), (8, 3), (11, 8)]
         place = next(r for r in found if r.doc_id == 5)
         assert decontamination.best_match(decontamination.normalise(items[5]), decontamination.normalise(
             texts[5][place.start:place.end]))[0] == place.distance
     kept = decontamination.drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == list(range(9, len(texts)))
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [9, 10, *range(12, len(texts))]
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(0, "Who wrote Emma?"), (1, "red ants"), (2, "谁写了红楼梦")],
+                                      "item_id long, text string")
+    texts = ["Q: who  wrote\nEmma? A: Austen", "who wrote Emmas?", "scared ants", "red antsy", "(red ants)",
+             "请问谁写了红楼梦呢", "scared ants, red ants"]
+    docs = documents(spark, texts)
+    found = {(r.doc_id, r.item_id, texts[r.doc_id][r.start:r.end], r.distance)
+             for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(0, 0, "who  wrote\nEmma?", 0), (4, 1, "red ants", 0), (5, 2, "谁写了红楼梦", 0),
+                     (6, 1, "red ants", 0)}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [1, 2, 3]
+
+
 def test_bit_parallel_distance_is_the_edit_distance():
     draw = random.Random(3)
     for _ in range(300):
