@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm import (decontamination, language, mixing, neighbours, repeats, secrets, sharding, simhash,
-                           toxicity)
+from aislewise.llm import (decontamination, language, lexical, mixing, neighbours, repeats, secrets, sharding, simhash,
+                           text_quality, toxicity, whitening)
+from aislewise.llm.staging import written
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -84,3 +85,39 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.shard_positions(_table(spark, source_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings along the 32 directions in which they vary most, each of unit variance.
+
+    Entries are first rounded down to whole 64ths, so that sums and each vector's squared distance
+    from the mean are exact; a distance that no long can hold is null.
+    """
+    vectors = _table(spark, source_dir, "embeddings").where(whitening.complete(F.col("embedding"))).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("x"))
+    model = whitening.fit_whitening(vectors, "x")
+    error = whitening.identity_error(vectors, "x", model)
+    sums = F.array(*map(F.lit, model.sums.tolist())).cast("array<bigint>")
+    far = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count), x), s))
+    squares = F.aggregate(far, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    shares = F.array(*map(F.lit, (model.variances / model.total).tolist())).cast("array<double>")
+    return vectors.select(
+        "vec_id", squares.alias("deviation"), F.posexplode(whitening.whiten(F.col("x"), model)).alias("at", "whitened")
+    ).select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.count).cast("long").alias("n"),
+             "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
+             F.lit(error).alias("identity_error"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out."""
+    docs = _table(spark, source_dir, "documents")
+    model = text_quality.fit_quality(docs, _table(spark, source_dir, "labels").where(_fold(3) != 1))
+    score = text_quality.quality_column(F.col("text"), model)
+    return docs.select("doc_id", (_fold(3) == 1).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each item of the benchmark."""
+    docs = _table(spark, source_dir, "documents")
+    return lexical.search(docs, _table(spark, source_dir, "benchmark"), written(lexical.build_index(docs), "lexical"))
