@@ -101,11 +101,11 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     far = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count), x), s))
     squares = F.aggregate(far, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     shares = F.array(*map(F.lit, (model.variances / model.total).tolist())).cast("array<double>")
-    return vectors.select(
-        "vec_id", squares.alias("deviation"), F.posexplode(whitening.whiten(F.col("x"), model)).alias("at", "whitened")
-    ).select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.count).cast("long").alias("n"),
-             "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
-             F.lit(error).alias("identity_error"))
+    rows = vectors.select("vec_id", squares.alias("deviation"), whitening.whiten(F.col("x"), model).alias("places"))
+    return rows.select("vec_id", "deviation", F.posexplode("places").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.count).cast("long").alias("n"),
+        "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
