@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.geo import EARTH_RADIUS_M, haversine_m
 
-# Latitude band height, in degrees, of the banded search.
-BAND_DEG = 0.5
-# Sites per array value in the banded search (each region meets each array of its bands once).
+# Grids over the unit ball: cells of grid k are cubes with edges of 4 / 2^k, so grid 0 is one cell
+# and the finest has edges of about 1.6 km.
+GRIDS = 15
+# Stores per array value; a region meets each array of the cells it searches once.
 CHUNK_SITES = 10_000
 
 
@@ -19,53 +20,66 @@ def open_stores(stores: DataFrame) -> DataFrame:
                          F.col("status").isNotNull() & (F.col("status") != "CLOSED STORES"))
 
 
-def _nearest_in_bands(regions: DataFrame, counts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Nearest site of each region among the bands ``_from``..``_to`` of its row: the region
-    meets each chunk array of those bands once and takes the minimum over the array in-row."""
-    near = (regions.withColumn("band", F.explode(F.sequence(F.col("_from"), F.col("_to"))))
-            .join(F.broadcast(counts), "band")
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
-            .join(chunks, ["band", "chunk"]))
-    best = F.array_min(F.transform(F.col("_sites"), lambda s: F.struct(
-        haversine_m(F.col("lat"), F.col("lon"), s["lat"], s["lon"]).alias("d"),
-        s["store_id"].alias("store_id"))))
-    return near.select("geo_id", best.alias("_m")).groupBy("geo_id").agg(F.min("_m").alias("_m"))
-
-
-def _nearest_by_bands(regions: DataFrame, sites: DataFrame, band_deg: float = BAND_DEG,
-                      chunk_sites: int = CHUNK_SITES) -> DataFrame:
-    """Exact nearest site through latitude bands, without pairing regions with single sites.
-
-    The sites of each band are dealt by a hash of their id into chunks of about
-    ``chunk_sites`` and each chunk is held as one array value; the per-band chunk counts (one row
-    per band, at most 180 / ``band_deg`` + 1 rows) are broadcast. Pass 1 takes each region's
-    nearest site among its own and both neighbouring bands, an upper bound ``d1``. A
-    great-circle distance is at least ``R * |lat difference|``, so pass 2 only needs the bands
-    within ``d1 / R`` of the region's latitude (all bands when pass 1 found no site); its minimum
-    is exact. A region meets each chunk once, and a band crowded with regions is a hot join key
-    that adaptive execution splits.
+def _point() -> list[Column]:
+    """The place of (lat, lon) on the unit sphere. Distances through the ball know neither date line
+    nor poles."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return [(F.cos(lat) * F.cos(lon)).alias("_x"), (F.cos(lat) * F.sin(lon)).alias("_y"), F.sin(lat).alias("_z")]
+
+
+def _cell(place: Column, grid: Column) -> Column:
+    """The cell of a coordinate. Every other grid is shifted by a third of a cell, so a place close to
+    an edge in one grid is well inside a cell of the next."""
+    return F.floor((place + 4 / 3) * F.pow(F.lit(2.0), grid) / 4 + (grid % 2) / 3)
+
+
+_CELL = ["_grid", "_cx", "_cy", "_cz"]
+
+
+def _in_all_grids(points: DataFrame) -> DataFrame:
+    """Each point once per grid, with its cell."""
+    spread = points.select("*", *_point()).withColumn("_grid", F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1))))
+    return spread.select(*points.columns, "_grid", *(_cell(F.col(f"_{d}"), F.col("_grid")).alias(f"_c{d}") for d in "xyz"))
+
+
+def _search_cells(regions: DataFrame) -> DataFrame:
+    """The cells that come within ``_reach`` metres of each region: at most eight of the finest grid
+    whose cells are twice as wide as that."""
+    # A chord is shorter than its arc; a little more covers rounding.
+    radius = F.col("_reach") / EARTH_RADIUS_M * 1.000001 + 1e-9
+    grid = F.greatest(F.lit(0), F.least(F.lit(GRIDS - 1), F.floor(F.log2(2 / radius)))).cast("int")
+    cells = regions.select("*", *_point(), radius.alias("_r"), grid.alias("_grid"))
+    for d in "xyz":
+        low, high = (_cell(F.col(f"_{d}") + side * F.col("_r"), F.col("_grid")) for side in (-1, 1))
+        cells = cells.withColumn(f"_c{d}", F.explode(F.sequence(low, high)))
+    return cells
+
+
+def _nearest_by_cells(regions: DataFrame, sites: DataFrame, chunk_sites: int = CHUNK_SITES) -> DataFrame:
+    """Exact nearest site of each region, through nested grids of cells.
+
+    Every occupied cell names one of its sites. Looking up a region's own cell in all grids, from the
+    finest to the whole globe, gives the distance to some site close by: the nearest is no farther.
+    Only cells within that distance are then searched. The sites of a cell lie in arrays of about
+    ``chunk_sites``, so no row is made for a region and a single site, and a cell crowded with
+    regions is a hot join key that adaptive execution splits.
     """
-    s = sites.select("store_id", "lat", "lon", F.floor(F.col("lat") / band_deg).alias("band"))
-    counts = (s.groupBy("band").agg(F.count(F.lit(1)).alias("_n"))
-              .select("band", F.ceil(F.col("_n") / F.lit(chunk_sites)).cast("int").alias("_chunks")))
-    chunks = (s.join(F.broadcast(counts), "band")
-              .withColumn("chunk", F.pmod(F.xxhash64("store_id"), F.col("_chunks")).cast("int"))
-              .groupBy("band", "chunk")
-              .agg(F.collect_list(F.struct("store_id", "lat", "lon")).alias("_sites")))
-    bounds = counts.agg(F.min("band").alias("lo"), F.max("band").alias("hi")).first()
-    r = regions.select("geo_id", "lat", "lon", F.floor(F.col("lat") / band_deg).alias("_b"))
-    first = _nearest_in_bands(r.withColumn("_from", F.col("_b") - 1).withColumn("_to", F.col("_b") + 1),
-                              counts, chunks)
-    d1 = first.select("geo_id", F.col("_m.d").alias("d1"))
-    reach = F.degrees(F.col("d1") / F.lit(EARTH_RADIUS_M))
-    wide = (r.join(d1, "geo_id", "left")
-            .withColumn("_from", F.when(F.col("d1").isNull(), F.lit(bounds["lo"]))
-                        .otherwise(F.floor((F.col("lat") - reach) / band_deg)))
-            .withColumn("_to", F.when(F.col("d1").isNull(), F.lit(bounds["hi"]))
-                        .otherwise(F.floor((F.col("lat") + reach) / band_deg))))
-    exact = _nearest_in_bands(wide, counts, chunks)
-    return exact.select("geo_id", F.col("_m.store_id").alias("store_id"),
-                        F.col("_m.d").alias("distance_m"))
+    placed = _in_all_grids(sites.select("store_id", "lat", "lon"))
+    site = F.struct("store_id", "lat", "lon")
+    cells = placed.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_n"), F.min(site).alias("_some"))
+    chunk = F.pmod(F.xxhash64("store_id"), F.ceil(F.col("_n") / chunk_sites))
+    chunks = (placed.join(cells, _CELL).groupBy(*_CELL, chunk.alias("_chunk"))
+              .agg(F.collect_list(site).alias("_sites")))
+
+    def distance(s: Column) -> Column:
+        return haversine_m(F.col("lat"), F.col("lon"), s["lat"], s["lon"])
+
+    points = regions.select("geo_id", "lat", "lon")
+    reach = (_in_all_grids(points).join(cells, _CELL).groupBy("geo_id", "lat", "lon")
+             .agg(F.min(distance(F.col("_some"))).alias("_reach")))
+    best = F.array_min(F.transform("_sites", lambda s: F.struct(distance(s).alias("d"), s["store_id"].alias("store_id"))))
+    return (_search_cells(reach).join(chunks, _CELL).groupBy("geo_id").agg(F.min(best).alias("_m"))
+            .select("geo_id", F.col("_m.store_id").alias("store_id"), F.col("_m.d").alias("distance_m")))
 
 
 def nearest_site(regions: DataFrame, stores: DataFrame, keep: tuple[str, ...] = (),
@@ -73,15 +87,15 @@ def nearest_site(regions: DataFrame, stores: DataFrame, keep: tuple[str, ...] =
     """For each region's internal point, the closest open store by haversine distance (metres,
     radius 6,371,008.8). Ties go to the lower store id; regions without coordinates give no row.
 
-    An exact search through latitude bands keeps every task's input bounded. ``keep`` names region
-    columns carried to the output; ``chunk_sites`` sizes the store arrays a region meets.
+    An exact search through cells near the region keeps every task's input bounded. ``keep`` names
+    region columns carried to the output; ``chunk_sites`` sizes the store arrays a region meets.
     """
     sites = open_stores(stores).select("store_id", "lat", "lon")
     pts = regions.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    out = _nearest_by_bands(pts, sites, chunk_sites=chunk_sites)
+    out = _nearest_by_cells(pts, sites, chunk_sites)
     if keep:
         out = out.join(pts.select("geo_id", *keep), "geo_id", "left")
-    return out.filter(F.col("store_id").isNotNull())
+    return out
 
 
 def hierarchy_children(df: DataFrame, parent: str = "division_name",

@@ -1,24 +1,24 @@
 """Trajectory features for contact detection: lags and deltas along each player's track,
 both sides of each candidate contact, and the distances between them.
 
-Lags come from exact row positions along the sorted trajectories and joins on those positions,
-so no task ever has to hold a whole trajectory.
+Lags are taken within blocks of each trajectory and carried over from one block to the next, so no
+task ever has to hold a whole trajectory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aislewise.operators.ranking import global_rank
-
 SIGNALS = ["speed", "distance", "direction", "orientation", "acceleration", "sa"]
 POSITIONS = ["x_position", "y_position"]
 LAGGED = POSITIONS + SIGNALS
 TRACK_KEYS = ["game_play", "entity_id"]
 GROUND = "G"
+# Steps of a trajectory that are lagged together: an hour and a half of play at ten a second.
+BLOCK_STEPS = 50_000
 
 
 def distinct_tracking(tracking: DataFrame) -> DataFrame:
@@ -29,35 +29,32 @@ def distinct_tracking(tracking: DataFrame) -> DataFrame:
 
 def lag_features(tracking: DataFrame, keys: Sequence[str] = TRACK_KEYS, order_by: str = "step",
                  columns: Sequence[str] = LAGGED, lags: Sequence[int] = (1, 2),
-                 location: str | None = None) -> DataFrame:
+                 block_steps: int = BLOCK_STEPS) -> DataFrame:
     """Adds ``<col>_lag<k>``: the value ``k`` rows earlier along each (play, player) trajectory,
     ordered by step as a number. Lags count rows, not steps, so gaps are skipped over; they are
     NULL on the first rows. Expects one row per (play, player, step).
 
-    Every row gets its exact position in the order (play, player, step) from
-    :func:`global_rank` (tagged rows written under ``location``); the row ``k`` positions
-    earlier is joined on position and kept only when it lies on the same trajectory. The joins
-    are on unique positions, so their tasks stay even however long one trajectory is, where a
-    window per trajectory would hold a whole trajectory in one task.
+    Trajectories are cut into blocks of ``block_steps`` steps and lagged block by block, so one that
+    holds much of the table still spreads over many tasks. Only the first rows of a block look back
+    beyond it. They are lagged again among the first and last rows of all blocks of their
+    trajectory, which is where the rows just before them are. Rows are shuffled once, and no row
+    is joined to another.
     """
+    deepest = max(lags)
     rest = [c for c in tracking.columns if c not in (*keys, order_by)]
-    order = ([F.col(k).asc() for k in keys] + [F.col(order_by).cast("long").asc()] +
-             [F.col(c).asc() for c in rest])
-    ranked = global_rank(tracking, order, "_pos", location)
-    out = ranked
-    lagged = []
-    for k in lags:
-        prev = ranked.select((F.col("_pos") + F.lit(k)).alias("_pos"),
-                             *[F.col(c).alias(f"_key{k}_{c}") for c in keys],
-                             *[F.col(c).alias(f"_val{k}_{c}") for c in columns])
-        out = out.join(prev, "_pos", "left")
-    for c in columns:
-        for k in lags:
-            same = F.lit(True)
-            for key in keys:
-                same = same & F.col(key).eqNullSafe(F.col(f"_key{k}_{key}"))
-            lagged.append(F.when(same, F.col(f"_val{k}_{c}")).alias(f"{c}_lag{k}"))
-    return out.select(*tracking.columns, *lagged)
+    order = [F.col(order_by).cast("long").asc(), *(F.col(c).asc() for c in rest)]
+
+    def lagged(window: WindowSpec) -> list[Column]:
+        return [F.lag(c, k).over(window).alias(f"{c}_lag{k}") for c in columns for k in lags]
+
+    blocks = tracking.withColumn("_block", F.floor(F.col(order_by).cast("long") / F.lit(block_steps)))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    rows = blocks.select(*tracking.columns, *lagged(in_block),
+                         (F.row_number().over(in_block) <= deepest).alias("_first"),
+                         F.lead(F.lit(1), deepest).over(in_block).isNull().alias("_last"))
+    edges = rows.filter(F.col("_first") | F.col("_last")).select(*tracking.columns, "_first")
+    mended = edges.select("*", *lagged(Window.partitionBy(*keys).orderBy(*order))).filter("_first")
+    return rows.filter(~F.col("_first")).drop("_first", "_last").unionByName(mended.drop("_first"))
 
 
 def motion_deltas(lagged: DataFrame, columns: Sequence[str] = SIGNALS) -> DataFrame:
@@ -166,8 +163,8 @@ def ground_features(pairs: DataFrame, tracking: DataFrame,
     return attach_side(p, feats, 1, _SIDE_COLUMNS).select(*PAIR_KEY_COLUMNS, *GROUND_FEATURES)
 
 
-def pair_distance_table(pairs: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Distances of each distinct player-player candidate (see :func:`pair_distances`)."""
-    feats = tracking_features(tracking)
+def pair_distance_table(pairs: DataFrame, features: DataFrame) -> DataFrame:
+    """Distances of each distinct player-player candidate (see :func:`pair_distances`). ``features``
+    is the result of :func:`tracking_features`, written: both sides read it."""
     p = distinct_pairs(pairs).filter(F.col("entity_2") != F.lit(GROUND))
-    return pair_distances(attach_tracking(p, feats, _POSITION_COLUMNS))
+    return pair_distances(attach_tracking(p, features, _POSITION_COLUMNS))

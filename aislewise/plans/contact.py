@@ -76,15 +76,46 @@ class ContactPipeline:
         with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
             return dict(zip(kinds, pool.map(fn, kinds)))
 
+    def fit_train(self, kind: str) -> PipelineModel:
+        """One model's boosted trees, fitted on its train plays and saved."""
+        data = self.split(kind)
+        _, feats = self.features(kind)
+        m = models.fit_boosted_trees(data.filter(F.col("split") == "train"), feats, "contact",
+                                     GBT_ROUNDS, GBT_DEPTH)
+        return self._save(m, f"{kind}_gbt_train")
+
     @cached_property
     def trained(self) -> dict[str, PipelineModel]:
-        def fit(kind: str) -> PipelineModel:
-            data = self.split(kind)
-            _, feats = self.features(kind)
-            m = models.fit_boosted_trees(data.filter(F.col("split") == "train"), feats, "contact",
-                                         GBT_ROUNDS, GBT_DEPTH)
-            return self._save(m, f"{kind}_gbt_train")
-        return self._both(fit)
+        return self._both(self.fit_train)
+
+    @cached_property
+    def leaderboard(self) -> DataFrame:
+        """Candidate pair classifiers by cross-validated score on the train plays, written. The best
+        one, fitted on all of them, is saved at the ``model_path`` of the first row."""
+        board, best = models.select_model(self.split("pair").filter(F.col("split") == "train"),
+                                          tr.PAIR_FEATURES, "contact")
+        self._save(best, "best_pair")
+        path = F.when(F.col("rank") == 1, F.lit(f"{self.root}/models/best_pair"))
+        return write_table(board.withColumn("model_path", path), "contact_leaderboard", self.root)
+
+    @cached_property
+    def best_model_test(self) -> DataFrame:
+        """The best model, loaded from where it was saved, on the test plays: one row per candidate
+        contact with its label and the 0/1 prediction."""
+        saved = self.leaderboard.filter(F.col("rank") == 1).first()["model_path"]
+        data = self.split("pair").filter(F.col("split") == "test")
+        scored = PipelineModel.load(saved).transform(data)
+        rows = scored.select("contact_id", F.col("contact").cast("int").alias("contact"),
+                             (models.positive_probability() > 0.5).cast("int").alias("prediction"))
+        return write_table(rows, "contact_best_model_test", self.root)
+
+    @cached_property
+    def best_model_accuracy(self) -> DataFrame:
+        """How the best model does on the test plays: accuracy, Matthews correlation and rows."""
+        counts = models.matthews_corrcoef(self.best_model_test.withColumnRenamed("contact", "label"))
+        right, rows = F.col("tp") + F.col("tn"), F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")
+        return write_table(counts.select((right / rows).alias("accuracy"), "mcc", rows.alias("n_rows")),
+                           "contact_best_model_accuracy", self.root)
 
     @cached_property
     def _test_scores(self) -> dict[str, DataFrame]:
@@ -179,8 +210,9 @@ def attach_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pair_distances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distances between the players of each candidate pair now and at the lag rows."""
-    t = SourceTables(spark, source_dir)
-    return tr.pair_distance_table(t.contact_pairs, t.tracking).select("contact_id", *tr.DISTANCE_FEATURES)
+    p = ContactPipeline(spark, source_dir)
+    return tr.pair_distance_table(p.tables.contact_pairs, p.tracking_features).select(
+        "contact_id", *tr.DISTANCE_FEATURES)
 
 
 def contact_pair_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,7 +260,7 @@ def contact_test_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature importances of the pair model trained on the train plays."""
     p = ContactPipeline(spark, source_dir)
-    return models.feature_importance(spark, p.trained["pair"], tr.PAIR_FEATURES)
+    return models.feature_importance(spark, p.fit_train("pair"), tr.PAIR_FEATURES)
 
 
 def contact_refit_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,14 +280,17 @@ def template_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def select_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cross-validated leaderboard of candidate pair classifiers; the best model is saved as
-    ``best_model`` in the run's folder, and ``model_path`` tells where."""
+    """Cross-validated leaderboard of candidate pair classifiers; the best model is saved in the run's
+    folder, and ``model_path`` tells where."""
+    return ContactPipeline(spark, source_dir).leaderboard
+
+
+def contact_best_model_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best of several pair classifiers judged on plays it has never seen. The leaderboard, the
+    saved model and its accuracy are written beside the predictions."""
     p = ContactPipeline(spark, source_dir)
-    train = p.split("pair").filter(F.col("split") == "train")
-    board, best = models.select_model(train, tr.PAIR_FEATURES, "contact")
-    path = f"{p.root}/best_model"
-    best.write().save(path)
-    return board.withColumn("model_path", F.when(F.col("rank") == 1, F.lit(path)))
+    p.best_model_accuracy
+    return p.best_model_test
 
 
 def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:

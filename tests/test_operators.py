@@ -191,8 +191,6 @@ def test_lags_of_a_dominant_trajectory_match_brute_force(spark):
     rows.append(("9_000002", "4", None) + _track("9_000002", "4", 0, 7.0)[3:])
     rows.append(_track("9_000002", "4", 1, 8.0))
     df = spark.createDataFrame(rows, TRACK_DDL).repartition(6)
-    got = {(r["entity_id"], r["step"]): (r["speed_lag1"], r["speed_lag2"])
-           for r in tracking.lag_features(df).collect()}
     expected = {}
     for key in {(r[0], r[1]) for r in rows}:
         track = sorted((r for r in rows if (r[0], r[1]) == key),
@@ -200,7 +198,11 @@ def test_lags_of_a_dominant_trajectory_match_brute_force(spark):
         for i, r in enumerate(track):
             expected[(r[1], r[2])] = (track[i - 1][8] if i >= 1 else None,
                                       track[i - 2][8] if i >= 2 else None)
-    assert got == expected
+    # Blocks of one step, of a few rows with empty ones between, and one that holds everything.
+    for block_steps in (1, 13, 700, tracking.BLOCK_STEPS):
+        lagged = tracking.lag_features(df, block_steps=block_steps)
+        found = [((r["entity_id"], r["step"]), (r["speed_lag1"], r["speed_lag2"])) for r in lagged.collect()]
+        assert len(found) == len(rows) and dict(found) == expected
 
 
 def test_split_pair_id(spark):
@@ -238,6 +240,35 @@ def test_nearest_site_equals_brute_force(spark):
     assert all(s % 5 and s != 500 for s, _ in a.values())
 
 
+def test_nearest_site_around_the_globe(spark):
+    import random
+    rnd = random.Random(8)
+    lons = [-180.0, -179.99, 179.99, 180.0, -90.0, -89.999, 0.0, 90.0]
+    lats = [-90.0, -89.99, 89.99, 90.0, 0.0, 30.0, 30.001]
+    places = [(la, lo) for la in lats for lo in lons] + [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(80)]
+    from aislewise.sources.schemas import STORES
+    stores = [(i, 1, "m", 1, 1, 1, "d", 1, "o", "c", "OPEN", rnd.uniform(-90, 90), rnd.uniform(-180, 180))
+              for i in range(60)] + [(100 + i, 1, "m", 1, 1, 1, "d", 1, "o", "c", "OPEN", 30.0005, lo)
+                                     for i, lo in enumerate((-90.001, 179.995, -179.995, -179.995))]
+    regions = spark.createDataFrame([(f"g{i}", *p) for i, p in enumerate(places)], "geo_id string, lat double, lon double")
+
+    def arc(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+        return 2 * 6371008.8 * math.asin(math.sqrt(min(1, h)))
+
+    for table in (stores, stores[:1]):
+        found = {r.geo_id: r for r in geo.nearest_site(regions, spark.createDataFrame(table, STORES)).collect()}
+        assert len(found) == len(places)
+        for i, p in enumerate(places):
+            best = min(arc(*p, s[11], s[12]) for s in table)
+            r = found[f"g{i}"]
+            assert math.isclose(r.distance_m, best, abs_tol=0.01, rel_tol=1e-9)
+            assert math.isclose(arc(*p, *next(s[11:] for s in table if s[0] == r.store_id)), best, abs_tol=0.01)
+        assert 103 not in {r.store_id for r in found.values()}  # as far as store 102
+    assert geo.nearest_site(regions, spark.createDataFrame([], STORES)).count() == 0
+
+
 def test_global_rank_matches_sorted_order(spark):
     import random
     rnd = random.Random(3)

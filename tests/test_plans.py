@@ -10,7 +10,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators import anomalies, promotions
+from aislewise.operators import anomalies, promotions, tracking
 from aislewise.plans import contact, io as io_jobs, promo, quality, retail, stats
 from aislewise.sources.tables import SourceTables
 
@@ -68,3 +68,8 @@ def test_store_shares_add_up_to_100(spark, small_dir):
             .filter(F.col("n_defined") > 0).collect())
     assert sums
     assert all(abs(r["total"] - 100.0) < 1e-6 for r in sums)
+
+
+def test_lags_shuffle_rows_once_and_join_nothing(spark, small_dir):
+    plan = _plan(tracking.lag_features(SourceTables(spark, small_dir).tracking))
+    assert "Join" not in plan
