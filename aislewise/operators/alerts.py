@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.functions.dates import week_start_sunday_before
+from aislewise.functions.dates import week_ending, week_start_sunday_before
 
 # Functions of this module run inside Arrow UDFs on executors; ship them by value so executors
 # need no installed copy of the package.
@@ -31,10 +31,10 @@ _DOCUMENT = T.StructType([
     T.StructField("notification_count", T.StringType()),
     T.StructField("sales_alert", T.ArrayType(_ALERT)),
 ])
-# The reader ignores text after a complete document, so a document is read inside another one
-# whose last field is there only if nothing came between.
+# The reader ignores text after a complete document, so a document is read as the only element of a
+# list inside another one: text after it breaks the list, adds elements or hides the last field.
 ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("d", _DOCUMENT), T.StructField("end", T.IntegerType()),
+    T.StructField("d", T.ArrayType(_DOCUMENT)), T.StructField("end", T.IntegerType()),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
@@ -109,8 +109,9 @@ def _decode(text: F.Column, single_quotes: bool) -> F.Column:
     """The document in ``text``, or null if it is not exactly one readable document."""
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                "allowSingleQuotes": str(single_quotes).lower()}
-    read = F.from_json(F.concat(F.lit('{"d": '), text, F.lit(', "end": 1}')), ENVELOPE_SCHEMA, options)
-    return F.when(read["_corrupt_record"].isNull() & (read["end"] == 1), read["d"])
+    read = F.from_json(F.concat(F.lit('{"d": ['), text, F.lit('], "end": 1}')), ENVELOPE_SCHEMA, options)
+    whole = read["_corrupt_record"].isNull() & (read["end"] == 1) & (F.size(read["d"]) == 1)
+    return F.when(whole, F.get(read["d"], F.lit(0)))
 
 
 def _whole_number(c: F.Column) -> F.Column:
@@ -119,36 +120,83 @@ def _whole_number(c: F.Column) -> F.Column:
     return F.when(value == F.floor(value), value).try_cast("long")
 
 
-def parse_alerts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode alert documents into one row per alert; returns ``(alerts, rejects)``.
+def decode_documents(raw: DataFrame) -> DataFrame:
+    """Every stored document decoded once: its week and user, and either ``doc`` or, where it cannot be
+    read, its ``data`` as stored.
 
     Documents are Python-literal or JSON text (single or double quotes; ``None`` is null,
     ``True``/``False`` booleans) with nothing after them. The JVM JSON reader (single quotes
-    allowed) decodes most rows; only rows it rejects go through an Arrow-batched Python decoder and
-    are read again as JSON. A document gives one row per element of ``sales_alert`` with its week,
-    user and notification count; an alert's own week overrides the document's; empty lists give no
-    rows. A value of the wrong type is null and its alert stays. Rows with null or undecodable data
-    form ``rejects`` (week, user_id, data). Alerts are returned as a set (whole-row duplicates
-    removed).
+    allowed) decodes most; only the text of those it rejects goes through an Arrow-batched Python
+    decoder and is read again as JSON.
+    """
+    read = raw.withColumn("_first", _decode(F.col("data"), single_quotes=True))
+    literal = literal_documents_to_json(F.when(F.col("_first").isNull(), F.col("data")))
+    read = read.withColumn("_json", literal).withColumn(
+        "doc", F.coalesce("_first", _decode(F.col("_json"), single_quotes=False)))
+    return read.select("week", "user_id", F.when(F.col("doc").isNull(), F.col("data")).alias("data"), "doc")
+
+
+def alert_rows(decoded: DataFrame) -> DataFrame:
+    """One row per alert of decoded documents, as a set.
+
+    A document gives one row per element of ``sales_alert`` with its week, user and notification
+    count; an alert's own week overrides the document's; empty lists give no rows. A value of the
+    wrong type is null and its alert stays.
+    """
+    return (decoded
+            .select("week", "user_id", _whole_number(F.col("doc.notification_count")).alias("notification_count"),
+                    F.explode("doc.sales_alert").alias("a"))
+            .select(F.coalesce(F.expr("try_to_date(a.week)"), F.col("week")).alias("week"),
+                    "user_id", "notification_count",
+                    _whole_number(F.col("a.sku_id")).alias("sku_id"),
+                    F.col("a.difference_pct").try_cast("double").alias("difference_pct"),
+                    F.col("a.metric").alias("metric"), F.col("a.direction").alias("direction"),
+                    _whole_number(F.col("a.store_count")).alias("store_count"))
+            .distinct())
+
+
+def rejected_documents(decoded: DataFrame) -> DataFrame:
+    """Documents with null or undecodable data: week, user_id, data."""
+    return decoded.filter(F.col("doc").isNull()).select("week", "user_id", "data")
+
+
+def parse_alerts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(alerts, rejects)`` of stored documents: :func:`alert_rows` and :func:`rejected_documents`."""
+    decoded = decode_documents(raw)
+    return alert_rows(decoded), rejected_documents(decoded)
+
+
+def stockout_weekly(clean_alerts: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per alerted SKU and week, the share of store-days without stock.
+
+    A store-day is a (store, date) with a stock count, and out of stock when its highest count is 0 or
+    less; its week ends on the Sunday on or after the date. Stock is counted per SKU and week before
+    it meets the alerts. Weeks without counts give 0 store-days and a null share. ``difference_pct``
+    is the SKU-week's one value, null if it has none.
+    """
+    days = (inventory.filter(F.col("on_hand").isNotNull()).groupBy("sku_id", "store_id", "date")
+            .agg((F.max("on_hand") <= 0).cast("long").alias("_out")))
+    weeks = (days.groupBy("sku_id", week_ending("date").alias("week"))
+             .agg(F.count(F.lit(1)).alias("n_store_days"), F.sum("_out").alias("n_out_days")))
+    alerted = clean_alerts.groupBy("sku_id", "week").agg(F.max("difference_pct").alias("difference_pct"))
+    counted = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_store_days", "n_out_days")]
+    return (alerted.join(weeks, ["sku_id", "week"], "left")
+            .select("sku_id", "week", "difference_pct", *counted,
+                    (F.col("n_out_days").cast("double") / F.col("n_store_days")).alias("out_share")))
+
+
+def explain_alerts(clean_alerts: DataFrame, weekly: DataFrame, stockouts: DataFrame) -> DataFrame:
+    """Every alert with what may explain it: whether its product was on promotion that week and in which
+    share of its stores, how closely its sales follow promotions, and how often shelves were empty.
+
+    All reasons are gathered per SKU and week first, so alerts take one join. Reasons are null where
+    the product did not sell that week or has no stock counts. Rows stay as they are.
     """
-    first = raw.withColumn("_doc", _decode(F.col("data"), single_quotes=True))
-    again = F.col("_doc").isNull() & F.col("data").isNotNull()
-    slow = first.filter(again).withColumn("_json", literal_documents_to_json(F.col("data")))
-    slow = slow.withColumn("_doc", _decode(F.col("_json"), single_quotes=False)).drop("_json")
-    decoded = first.filter(~again).unionByName(slow)
-    rejects = decoded.filter(F.col("_doc").isNull()).select("week", "user_id", "data")
-    alerts = (decoded
-              .select("week", "user_id",
-                      _whole_number(F.col("_doc.notification_count")).alias("notification_count"),
-                      F.explode("_doc.sales_alert").alias("a"))
-              .select(F.coalesce(F.expr("try_to_date(a.week)"), F.col("week")).alias("week"),
-                      "user_id", "notification_count",
-                      _whole_number(F.col("a.sku_id")).alias("sku_id"),
-                      F.col("a.difference_pct").try_cast("double").alias("difference_pct"),
-                      F.col("a.metric").alias("metric"), F.col("a.direction").alias("direction"),
-                      _whole_number(F.col("a.store_count")).alias("store_count"))
-              .distinct())
-    return alerts, rejects
+    promotion = weekly.select("sku_id", F.col("sale_week").alias("week"), "promo_flag", "promo_store_ratio",
+                              "promo_sales_corr")
+    reasons = stockouts.select("sku_id", "week", "out_share").join(promotion, ["sku_id", "week"], "left")
+    return (clean_alerts.join(reasons, ["sku_id", "week"], "left")
+            .select(*clean_alerts.columns, "promo_flag", "promo_store_ratio", "promo_sales_corr", "out_share"))
 
 
 def drop_ambiguous_alerts(alerts: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from aislewise.functions.stats import pearson
 from aislewise.operators.ranking import latest_record
 
 DEFAULT_CUTOFF = _dt.date(2022, 1, 1)
+# Days of the ranges through which sales find their promotions.
+RANGE_DAYS = 64
 
 SALES_PROMO_COLUMNS = [
     "sale_date", "sku_id", "store_id", "sale_week", "vendor_id", "sales", "units", "returns",
@@ -48,17 +50,23 @@ def promotions_in_effect(promos: DataFrame, after: _dt.date = DEFAULT_CUTOFF) ->
                          (F.to_date("begin_ts") > F.lit(after)))
 
 
-def _promotion_days(promos: DataFrame, last_sale: Column) -> DataFrame:
-    """One row per promotion and date its match window can touch, up to the date ``last_sale``.
+def _date_range(date: Column) -> Column:
+    """The aligned range of ``RANGE_DAYS`` days that holds a date."""
+    return F.floor(F.unix_date(date) / F.lit(RANGE_DAYS))
+
+
+def _promotion_ranges(promos: DataFrame, last_sale: Column) -> DataFrame:
+    """One row per promotion and date range its match window can touch, up to the date ``last_sale``.
 
     A sale at date ``d`` (read as midnight) matches when ``begin_ts <= d <= end_ts`` and
-    ``d <= eff_end_ts``, so only dates from the begin date to the earlier of the two ends can
-    hold a match. A null effective end, or an end before the begin, matches nothing.
+    ``d <= eff_end_ts``, so only ranges from that of the begin date to that of the earlier of the two
+    ends can hold a match: one or two for most promotions, 58 for one of ten years. A null effective
+    end, or an end before the begin, matches nothing.
     """
     last = F.least(F.to_date("end_ts"), F.to_date("eff_end_ts"), F.col("_last_sale"))
     return (promos.withColumn("_last_sale", last_sale)
             .filter(F.col("eff_end_ts").isNotNull() & (F.to_date("begin_ts") <= last))
-            .withColumn("promo_date", F.explode(F.sequence(F.to_date("begin_ts"), last)))
+            .withColumn("promo_range", F.explode(F.sequence(_date_range(F.to_date("begin_ts")), _date_range(last))))
             .drop("_last_sale"))
 
 
@@ -106,10 +114,9 @@ def attach_promotions(sales: DataFrame, promos: DataFrame, products: DataFrame,
 
     Plan: every sale row of a (date, SKU, store) matches the same promotions, so the best pair
     is the best sale row of that day with the best promotion. Sales are first reduced to one row
-    per (date, SKU, store) by an aggregate (copies combine before the shuffle); promotions are
-    expanded to the dates they can touch and joined on (SKU, store, date), which reuses the
-    reduced sales' partitioning, so sales are shuffled once. A join key then holds one sale row,
-    and the best-promotion window reuses the join's partitioning.
+    per (date, SKU, store) by an aggregate (copies combine before the shuffle). Promotions are
+    expanded to the 64-day ranges they can touch and joined on (SKU, store, range), where a key holds
+    64 reduced sales at most; the best-promotion window reuses the join's partitioning.
     """
     s = _best_sale_per_day(valid_sales(sales, after))
     p = promotions_in_effect(promos, after)
@@ -123,18 +130,19 @@ def attach_promotions(sales: DataFrame, promos: DataFrame, products: DataFrame,
                   "promo_price", "begin_ts", "end_ts", "eff_end_ts", "deleted")
          .dropDuplicates()
          .join(desc, "sku_id", "left"))
-    pd = _promotion_days(p, sales.agg(F.max("sale_date")).scalar()).withColumnRenamed("sku_id", "p_sku").withColumnRenamed(
+    s = s.withColumn("_range", _date_range(F.col("sale_date")))
+    pd = _promotion_ranges(p, sales.agg(F.max("sale_date")).scalar()).withColumnRenamed("sku_id", "p_sku").withColumnRenamed(
         "store_id", "p_store")
     d = date_as_midnight(s["sale_date"])
     cond = ((s["sku_id"] == pd["p_sku"]) & (s["store_id"] == pd["p_store"]) &
-            (s["sale_date"] == pd["promo_date"]) &
+            (s["_range"] == pd["promo_range"]) &
             (pd["begin_ts"] <= d) & (d <= pd["end_ts"]) & (d <= pd["eff_end_ts"]))
     joined = (s.join(pd, cond, "left")
               .filter(~F.coalesce(F.col("deleted"), F.lit(False))))
     order = [F.col("markdown_pct").desc_nulls_last(), F.col("promo_id").asc_nulls_last(),
              F.col("begin_ts").asc_nulls_last(), F.col("end_ts").asc_nulls_last(),
              F.col("markdown_amt").desc_nulls_last(), F.col("promo_price").asc_nulls_last()]
-    w = Window.partitionBy("sku_id", "store_id", "sale_date").orderBy(*order)
+    w = Window.partitionBy("sku_id", "store_id", "_range", "sale_date").orderBy(*order)
     best = (joined.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
             .withColumn("sale_week", week_ending("sale_date"))
             .withColumn("promo_flag", F.col("promo_id").isNotNull().cast("int")))

@@ -126,6 +126,21 @@ def markdown_sensitive_products(sales_promo: DataFrame, threshold: float = 0.5)
     return corr.filter(F.col("corr") > threshold)
 
 
+def markdown_sensitivity_by_price(sales_promo: DataFrame, list_prices: DataFrame,
+                                  threshold: float = 0.5) -> DataFrame:
+    """Every promoted SKU's markdown-to-sales correlation next to its highest list price.
+
+    ``sensitive`` is true for the SKUs of :func:`markdown_sensitive_products`. The correlation is null
+    when it is undefined, the price when none is in effect.
+    """
+    corr = (sales_promo.filter(_promoted()).groupBy("sku_id")
+            .agg(pearson(F.col("sales"), F.col("markdown_pct")).alias("markdown_corr")))
+    top = list_prices.groupBy("sku_id").agg(F.max("msrp").alias("msrp"))
+    return (corr.join(top, "sku_id", "left")
+            .select("sku_id", "markdown_corr",
+                    F.coalesce(F.col("markdown_corr") > threshold, F.lit(False)).alias("sensitive"), "msrp"))
+
+
 def sample_by_key(df: DataFrame, key: str, n: int = 50_000, seed: int = 0,
                   prefix_digits: int = 4) -> DataFrame:
     """Cluster sample: every row of the ``n`` keys with the smallest MD5 of ``'<seed>:<key>'``

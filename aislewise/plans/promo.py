@@ -69,17 +69,16 @@ class PromoPipeline:
                                                       self.spine), "alert_documents")
 
     @cached_property
-    def _parsed(self) -> tuple[DataFrame, DataFrame]:
-        alerts, rejects = al.parse_alerts(self.tables.alert_docs)
-        return self._table(alerts, "alerts"), self._table(rejects, "alert_rejects")
+    def decoded_docs(self) -> DataFrame:
+        return self._table(al.decode_documents(self.tables.alert_docs), "decoded_alert_documents")
 
-    @property
+    @cached_property
     def alerts(self) -> DataFrame:
-        return self._parsed[0]
+        return self._table(al.alert_rows(self.decoded_docs), "alerts")
 
-    @property
+    @cached_property
     def rejects(self) -> DataFrame:
-        return self._parsed[1]
+        return self._table(al.rejected_documents(self.decoded_docs), "alert_rejects")
 
     @cached_property
     def clean_alerts(self) -> DataFrame:
@@ -112,6 +111,14 @@ class PromoPipeline:
         pr.check_sales_conserved(self.sales_promo, weekly)
         return weekly
 
+    @cached_property
+    def stockouts(self) -> DataFrame:
+        return self._table(al.stockout_weekly(self.clean_alerts, self.tables.inventory), "alert_stockout_weekly")
+
+    @cached_property
+    def explained_alerts(self) -> DataFrame:
+        return self._table(al.explain_alerts(self.clean_alerts, self.weekly, self.stockouts), "alert_explanations")
+
     def reconcile(self, sku_id: int = HOT_SKU) -> DataFrame:
         sales = pr.valid_sales(self.tables.store_sales, self.cutoff)
         stages = {"sales": sales, "sales_promo": self.sales_promo, "coverage": self.coverage,
@@ -182,6 +189,16 @@ def alert_promo_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return pr.alert_promo_share(PromoPipeline(spark, source_dir).weekly)
 
 
+def alert_stockout_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per alerted product and week, the share of store-days without stock."""
+    return PromoPipeline(spark, source_dir).stockouts
+
+
+def alert_explanations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write each user's alerts with their possible reasons: promotions and empty shelves."""
+    return PromoPipeline(spark, source_dir).explained_alerts
+
+
 def alert_docs_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert documents the decoder could not read, with their week and user."""
     return PromoPipeline(spark, source_dir).rejects
@@ -283,6 +300,22 @@ SELECT sp.sale_date, sp.sku_id, sp.store_id, sp.sale_week, sp.promo_flag, sp.sal
 FROM sales_promo sp JOIN g USING (sku_id, sale_week)
 """
 
+# The next two read the clean alerts, the weekly table and the stockouts as tables of these names.
+ALERT_STOCKOUT_WEEKLY_SQL = """
+WITH days AS (
+  SELECT sku_id, store_id, date, max(on_hand) <= 0 AS empty FROM inventory WHERE on_hand IS NOT NULL GROUP BY ALL
+), weeks AS (
+  SELECT sku_id, date + CAST((7 - dayofweek(date)) % 7 AS INTEGER) AS week, count(*) AS n,
+         count(*) FILTER (WHERE empty) AS n_empty FROM days GROUP BY ALL
+), alerted AS (SELECT sku_id, week, max(difference_pct) AS difference_pct FROM clean_alerts GROUP BY ALL)
+SELECT alerted.*, coalesce(n, 0) AS n_store_days, coalesce(n_empty, 0) AS n_out_days, n_empty / n AS out_share
+FROM alerted LEFT JOIN weeks USING (sku_id, week)"""
+
+ALERT_EXPLANATIONS_SQL = """
+SELECT a.*, w.promo_flag, w.promo_store_ratio, w.promo_sales_corr, o.out_share
+FROM clean_alerts a LEFT JOIN weekly w ON w.sku_id = a.sku_id AND w.sale_week = a.week
+LEFT JOIN stockouts o ON o.sku_id = a.sku_id AND o.week = a.week"""
+
 REFERENCE_SQL = {
     "sales_promo_build": SALES_PROMO_BUILD_SQL,
     "sku_promo_correlation": SKU_PROMO_CORRELATION_SQL,

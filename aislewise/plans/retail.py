@@ -44,8 +44,13 @@ def current_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_msrp(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List prices in effect per SKU and store, with their number."""
-    return retail.current_msrp(SourceTables(spark, source_dir).prices, SNAPSHOT_DATE)
+    """List prices in effect per SKU and store, with their number. Products and stores with more than
+    one are also written as a table of their own, ``ambiguous_msrp``, for correction."""
+    root = run_folder(spark, "current_msrp")
+    prices = write_table(retail.current_msrp(SourceTables(spark, source_dir).prices, SNAPSHOT_DATE),
+                         "current_msrp", root)
+    write_table(prices.filter(F.col("n_current") > 1), "ambiguous_msrp", root)
+    return prices
 
 
 def regional_prices(spark: SparkSession, source_dir: str) -> DataFrame:

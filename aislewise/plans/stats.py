@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators import stats
+from aislewise.operators import retail, stats
 from aislewise.plans.promo import SALES_PROMO_CTE, PromoPipeline
+from aislewise.plans.retail import SNAPSHOT_DATE
+from aislewise.sources.tables import SourceTables
 
 SAMPLE_SKUS = 50_000
 SAMPLE_SEED = 0
@@ -53,6 +55,12 @@ def markdown_sensitive_products(spark: SparkSession, source_dir: str) -> DataFra
     return stats.markdown_sensitive_products(_sales_promo(spark, source_dir))
 
 
+def markdown_sensitivity_by_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether costly products respond more to markdowns: sensitivity next to list price."""
+    prices = retail.current_msrp(SourceTables(spark, source_dir).prices, SNAPSHOT_DATE)
+    return stats.markdown_sensitivity_by_price(_sales_promo(spark, source_dir), prices)
+
+
 def sample_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sales-promo rows of 50,000 reproducibly chosen SKUs."""
     sp = _sales_promo(spark, source_dir)
@@ -114,6 +122,12 @@ MARKDOWN_SENSITIVE_PRODUCTS_SQL = _SP + f"""
 SELECT * FROM (SELECT sku_id, {_pearson('s', 'markdown_pct')} AS corr FROM d WHERE promoted GROUP BY sku_id)
 WHERE corr > 0.5"""
 
+MARKDOWN_SENSITIVITY_BY_PRICE_SQL = _SP + f""",
+c AS (SELECT sku_id, {_pearson('s', 'markdown_pct')} AS markdown_corr FROM d WHERE promoted GROUP BY sku_id),
+m AS (SELECT sku_id, max(msrp) AS msrp FROM prices WHERE CAST(updated_ts AS DATE) = DATE '{SNAPSHOT_DATE}'
+      AND DATE '{SNAPSHOT_DATE}' BETWEEN eff_begin AND eff_end GROUP BY sku_id)
+SELECT sku_id, markdown_corr, coalesce(markdown_corr > 0.5, FALSE) AS sensitive, msrp FROM c LEFT JOIN m USING (sku_id)"""
+
 SAMPLE_BY_KEY_SQL = SALES_PROMO_CTE + """,
 k AS (SELECT sku_id FROM (SELECT DISTINCT sku_id FROM sales_promo WHERE sku_id IS NOT NULL)
       ORDER BY md5('0:' || CAST(sku_id AS VARCHAR)), sku_id LIMIT 50000)
@@ -131,6 +145,7 @@ REFERENCE_SQL = {
     "markdown_regression_by_sku": MARKDOWN_REGRESSION_BY_SKU_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "markdown_sensitive_products": MARKDOWN_SENSITIVE_PRODUCTS_SQL,
+    "markdown_sensitivity_by_price": MARKDOWN_SENSITIVITY_BY_PRICE_SQL,
     "sample_by_key": SAMPLE_BY_KEY_SQL,
     "top_stores_by_skus": TOP_STORES_BY_SKUS_SQL,
 }

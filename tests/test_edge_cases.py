@@ -24,7 +24,9 @@ GOOD = "{'notification_count': 1, 'sales_alert': [{'sku_id': 7, 'difference_pct'
 
 
 # Deliberately broken documents, made up for the test.
-@pytest.mark.parametrize("text", [GOOD + " xyz", GOOD + "}", GOOD + GOOD, GOOD[:-3], "", "[1]", "null"])
+@pytest.mark.parametrize("text", [GOOD + " xyz", GOOD + "}", GOOD + GOOD, GOOD[:-3], "", "[1]", "null",
+                                  GOOD + ", 'x': 2", GOOD + ", 'd': {'sales_alert': []}",
+                                  GOOD + ", " + GOOD])
 def test_a_document_with_anything_after_it_is_rejected(spark, text):
     raw = spark.createDataFrame([(dt.date(2022, 1, 2), "u", text)], "week date, user_id string, data string")
     found, rejects = alerts.parse_alerts(raw)
@@ -54,7 +56,7 @@ def test_reports_do_not_depend_on_the_machines_time_zone(small_dir):
     assert found[0] == found[1] and found[0] != "rows 0 0 0 0"
 
 
-def test_open_ended_promotion_covers_only_days_with_sales(spark):
+def test_long_promotion_has_a_row_per_64_days_with_sales(spark):
     sales = spark.createDataFrame(
         [(dt.date(2022, 3, d), 1, 1, 1, Decimal(5), 1, None, None, None, None, dt.datetime(2022, 4, 1)) for d in (1, 9)],
         STORE_SALES)
@@ -64,7 +66,8 @@ def test_open_ended_promotion_covers_only_days_with_sales(spark):
     promos = spark.createDataFrame([tuple(row[f.name] for f in PROMOTIONS.fields)], PROMOTIONS)
     found = promotions.attach_promotions(sales, promos, spark.createDataFrame([], PRODUCTS)).collect()
     assert {(r.sale_date.day, r.promo_flag) for r in found} == {(1, 0), (9, 1)}
-    assert promotions._promotion_days(promos, F.lit(dt.date(2022, 3, 9))).count() == 5
+    assert promotions._promotion_ranges(promos, F.lit(dt.date(2022, 3, 9))).count() == 1
+    assert promotions._promotion_ranges(promos, F.lit(dt.date(2032, 3, 5))).count() == 58
 
 
 def test_incremental_copy_job_resumes_over_a_folder_of_files(spark, small_dir):

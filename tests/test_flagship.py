@@ -98,3 +98,14 @@ def test_flagship_stages_match_sql(spark, request, folder):
     assert_matches(p.clean_alerts, CLEAN_SQL, data, extra=extra)
     assert_matches(p.enriched, ENRICHED_SQL + "SELECT * FROM enriched", data, extra=extra)
     assert_matches(p.weekly, WEEKLY_SQL, data, extra=extra)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_reasons_of_alerts_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    p = promo.PromoPipeline(spark, data)
+    extra = {"clean_alerts": p.clean_alerts.toPandas(), "weekly": p.weekly.toPandas()}
+    assert_matches(p.stockouts, promo.ALERT_STOCKOUT_WEEKLY_SQL, data, extra=extra)
+    extra["stockouts"] = p.stockouts.toPandas()
+    assert_matches(p.explained_alerts, promo.ALERT_EXPLANATIONS_SQL, data, extra=extra)
+    assert p.explained_alerts.count() == p.clean_alerts.count()
