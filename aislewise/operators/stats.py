@@ -54,6 +54,11 @@ def two_sample_ttest(df: DataFrame, value: str = "sales", flag: Column | None =
               F.avg(F.when(~F.col("_f"), F.col("_v"))).alias("mean_other"),
               F.var_samp(F.when(F.col("_f"), F.col("_v"))).alias("_v1"),
               F.var_samp(F.when(~F.col("_f"), F.col("_v"))).alias("_v0"))
+    return pooled_ttest(g)
+
+
+def pooled_ttest(g: DataFrame) -> DataFrame:
+    """Finish a t-test from both groups' size, mean and sample variance (``_v1`` promoted, ``_v0``)."""
     n1, n0 = F.col("n_promo"), F.col("n_other")
     dof = n1 + n0 - 2
     s2 = F.try_divide((n1 - 1) * F.coalesce("_v1", F.lit(0.0)) +

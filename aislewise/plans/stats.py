@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators import retail, stats
+from aislewise.operators import moments, retail, stats
 from aislewise.plans.promo import SALES_PROMO_CTE, PromoPipeline
 from aislewise.plans.retail import SNAPSHOT_DATE
+from aislewise.session import shared_root
 from aislewise.sources.tables import SourceTables
 
 SAMPLE_SKUS = 50_000
@@ -61,6 +64,15 @@ def markdown_sensitivity_by_price(spark: SparkSession, source_dir: str) -> DataF
     return stats.markdown_sensitivity_by_price(_sales_promo(spark, source_dir), prices)
 
 
+def product_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each product's sales follow promotions and markdowns, from daily sums that every run for the
+    same source folder keeps current: only days with newly loaded sales are computed again."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    t = SourceTables(spark, source_dir)
+    root = f"{shared_root(spark)}/aislewise/promo_moments/{source}"
+    return moments.product_statistics(moments.refresh_moments(t.store_sales, t.promotions, t.products, root))
+
+
 def sample_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sales-promo rows of 50,000 reproducibly chosen SKUs."""
     sp = _sales_promo(spark, source_dir)
@@ -128,6 +140,14 @@ m AS (SELECT sku_id, max(msrp) AS msrp FROM prices WHERE CAST(updated_ts AS DATE
       AND DATE '{SNAPSHOT_DATE}' BETWEEN eff_begin AND eff_end GROUP BY sku_id)
 SELECT sku_id, markdown_corr, coalesce(markdown_corr > 0.5, FALSE) AS sensitive, msrp FROM c LEFT JOIN m USING (sku_id)"""
 
+PRODUCT_STATISTICS_SQL = _SP + f""",
+a AS (SELECT sku_id, {_pearson('s', 'promo_flag')} AS promo_sales_corr FROM d GROUP BY sku_id),
+m AS (SELECT sku_id, {_pearson('s', 'markdown_pct')} AS markdown_corr FROM d WHERE promoted GROUP BY sku_id),
+l AS (SELECT sku_id, regr_count(u, markdown_pct) AS n, {_slope('u', 'markdown_pct')} AS slope,
+             {_intercept('u', 'markdown_pct')} AS intercept FROM d WHERE markdown_pct < 60 GROUP BY sku_id)
+SELECT sku_id, promo_sales_corr, markdown_corr, coalesce(n, 0) AS n, slope, intercept
+FROM a LEFT JOIN m USING (sku_id) LEFT JOIN l USING (sku_id)"""
+
 SAMPLE_BY_KEY_SQL = SALES_PROMO_CTE + """,
 k AS (SELECT sku_id FROM (SELECT DISTINCT sku_id FROM sales_promo WHERE sku_id IS NOT NULL)
       ORDER BY md5('0:' || CAST(sku_id AS VARCHAR)), sku_id LIMIT 50000)
@@ -146,6 +166,7 @@ REFERENCE_SQL = {
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "markdown_sensitive_products": MARKDOWN_SENSITIVE_PRODUCTS_SQL,
     "markdown_sensitivity_by_price": MARKDOWN_SENSITIVITY_BY_PRICE_SQL,
+    "product_statistics": PRODUCT_STATISTICS_SQL,
     "sample_by_key": SAMPLE_BY_KEY_SQL,
     "top_stores_by_skus": TOP_STORES_BY_SKUS_SQL,
 }

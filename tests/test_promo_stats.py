@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from aislewise.operators import moments, promotions
 from aislewise.operators.stats import sample_by_key, two_sample_ttest
 from aislewise.plans import retail, stats
+from aislewise.sources.tables import SourceTables
 from oracle import assert_matches
 
 
@@ -80,3 +84,29 @@ def test_sample_by_key_matches_brute_force(spark):
     full = sample_by_key(df, "key", 10, seed=3, prefix_digits=2)
     taken = {r[0] for r in full.select("key").distinct().collect()}
     assert full.count() == sum(1 for k, _ in rows if k in taken)
+
+
+def test_statistics_updated_by_load_equal_a_full_run(spark, odd_dir, tmp_path):
+    t = SourceTables(spark, odd_dir)
+    sales, rest = t.store_sales, (t.promotions, t.products)
+    early = sales.filter(F.col("load_ts") < F.lit(dt.datetime(2023, 1, 15)))
+    root = str(tmp_path / "kept")
+    moments.refresh_moments(early, *rest, root)
+    days = {p.name: {f.name for f in p.iterdir()} for p in (tmp_path / "kept/build-1").glob("sale_date=*")}
+    kept = moments.refresh_moments(sales, *rest, root)
+    now = {p.name: {f.name for f in p.iterdir()} for p in (tmp_path / "kept/build-1").glob("sale_date=*")}
+    assert 0 < sum(now[d] == files for d, files in days.items()) < len(days) < len(now)
+
+    full = moments.promo_moments(promotions.attach_promotions(sales, *rest)).select(kept.columns)
+    assert rounded(kept) == rounded(full)
+    assert rounded(moments.refresh_moments(sales, *rest, root)) == rounded(full)
+    test = two_sample_ttest(promotions.attach_promotions(sales, *rest)).first()
+    assert tuple(moments.promotion_ttest(kept).first()) == pytest.approx(tuple(test), rel=1e-9)
+    # Sales that were counted and then disappeared: everything is built anew.
+    fewer = early.filter("sku_id % 2 = 0")
+    anew = moments.refresh_moments(fewer, *rest, root)
+    assert rounded(anew) == rounded(moments.promo_moments(promotions.attach_promotions(fewer, *rest)).select(anew.columns))
+
+
+def rounded(df) -> list:
+    return sorted((tuple(f"{v:.6g}" if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
