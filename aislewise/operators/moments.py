@@ -8,6 +8,8 @@ they belong to are computed again.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from aislewise.operators.stats import pooled_ttest
 KEYS = ["sale_date", "sku_id", "promoted", "markdown_band"]
 # Markdowns up to 0, between 0 and 60, and from 60 percent; null for rows without one.
 MODERATE = 60.0
-_PROGRESS = "build int, loaded_to timestamp, n_rows long"
+_PROGRESS = "run int, first_run int, folder string, loaded_to timestamp, n_rows long"
 # A spread this small against the squares is rounding: the values are all equal.
 _ROUNDING = 1e-12
 
@@ -50,37 +52,36 @@ def promo_moments(sales_promo: DataFrame) -> DataFrame:
 
 
 def refresh_moments(sales: DataFrame, promos: DataFrame, products: DataFrame, root: str) -> DataFrame:
-    """Bring the table of moments under ``root`` up to date with the sales table, and return it.
+    """Bring the moments kept under ``root`` up to date with the sales table, and return them.
 
     Days that gained rows since the last run are computed again as a whole, with the promotions as
-    they stand, and replace their old sums; all other days stay. Progress is noted after the sums are
+    they stand. Every run writes a folder of its own, and a day's sums are those of the latest run that
+    has it; nothing is ever overwritten. A run counts once its progress is noted, after its sums are
     written, so an interrupted run is simply repeated. If sales already counted were removed or
-    replaced, all days are built anew beside the old ones.
+    replaced, all days are computed anew.
     """
     spark = sales.sparkSession
-    progress = f"{root}/progress"
-    spark.createDataFrame([], _PROGRESS).write.mode("ignore").parquet(progress)
-    last = spark.read.schema(_PROGRESS).parquet(progress).orderBy(F.desc("build"), F.desc("loaded_to")).first()
-    newest = sales.agg(F.max("load_ts"), F.count(F.lit(1))).first()
-    build, changed = 1, sales
-    if last is not None:
-        known = sales.filter(F.col("load_ts") <= F.lit(last["loaded_to"])).count()
-        build = last["build"] + (known != last["n_rows"])
-        if build == last["build"]:
+    spark.createDataFrame([], _PROGRESS).write.mode("ignore").parquet(f"{root}/progress")
+    # One row per run.
+    runs = spark.read.schema(_PROGRESS).parquet(f"{root}/progress").orderBy("run").collect()
+    loaded_to, n_rows = sales.agg(F.max("load_ts"), F.count(F.lit(1))).first()
+    last = runs[-1] if runs else None
+    if last is None or (last["loaded_to"], last["n_rows"]) != (loaded_to, n_rows):
+        run, first, changed = len(runs) + 1, len(runs) + 1, sales
+        if last is not None and last["n_rows"] == sales.filter(F.col("load_ts") <= F.lit(last["loaded_to"])).count():
             days = sales.filter(F.col("load_ts") > F.lit(last["loaded_to"])).select("sale_date").distinct()
             changed = sales.join(F.broadcast(days), "sale_date", "left_semi")  # a row per calendar day at most
-    table = f"{root}/build-{build}"
-    if last is None or tuple(last) != (build, *newest):
-        moments = promo_moments(attach_promotions(changed, promos, products))
-        (moments.repartition("sale_date").write.partitionBy("sale_date").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(table))
-        spark.createDataFrame([(build, *newest)], _PROGRESS).write.mode("append").parquet(progress)
-    return spark.read.schema(promo_moments_schema()).parquet(table)
-
-
-def promo_moments_schema() -> str:
-    return ", ".join(["sku_id long", "promoted boolean", "markdown_band int", *(f"{s} double" for s in SUMS),
-                      "sale_date date"])
+            first = last["first_run"]
+        folder = uuid4().hex
+        moments = promo_moments(attach_promotions(changed, promos, products)).withColumn("run", F.lit(run))
+        moments.write.parquet(f"{root}/{folder}")
+        note = spark.createDataFrame([(run, first, folder, loaded_to, n_rows)], _PROGRESS)
+        note.write.mode("append").parquet(f"{root}/progress")
+        runs.append(note.first())
+    present = [r["folder"] for r in runs if r["run"] >= runs[-1]["first_run"]]
+    kept = spark.read.parquet(*(f"{root}/{folder}" for folder in present))
+    latest = kept.groupBy("sale_date").agg(F.max("run").alias("run"))  # a row per calendar day
+    return kept.join(F.broadcast(latest), ["sale_date", "run"], "left_semi").drop("run")
 
 
 def _total(name: str, scope: Column) -> Column:

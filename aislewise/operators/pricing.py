@@ -12,23 +12,27 @@ def _lookups_below_100(prices: DataFrame, ladder: DataFrame) -> DataFrame:
     """For distinct prices below 100: the ladder's ``new_price`` at ``old_price = round(p, 2)``
     and the smallest ladder ``new_price >= p``.
 
-    Prices with two decimals below 100 have at most 10,000 distinct values, so this table has a
-    fixed size bound. The round-up is a running minimum over prices and ladder values sorted
-    together (descending, ladder value first on ties), not a theta join.
+    The round-up sorts prices and ladder values together within each whole amount (descending,
+    ladder value first on ties), which is no theta join and never a sort of all prices in one task.
+    A price above its amount's last ladder value takes the first one of a higher amount; these are
+    at most one per whole amount below 100.
     """
     p = prices.select(F.col("_p")).distinct()
     down = (p.join(ladder.select(F.col("old_price").cast(MONEY).alias("_old"),
                                  F.col("new_price").cast(MONEY).alias("_down")),
                    F.round(F.col("_p"), 2) == F.col("_old"), "left")
             .select("_p", "_down"))
+    steps = ladder.select(F.col("new_price").cast("decimal(20,4)").alias("_v"), F.lit(1).alias("_kind")).distinct()
     values = (p.select(F.col("_p").cast("decimal(20,4)").alias("_v"), F.lit(0).alias("_kind"))
-              .unionByName(ladder.select(F.col("new_price").cast("decimal(20,4)").alias("_v"),
-                                         F.lit(1).alias("_kind")).distinct()))
-    w = (Window.orderBy(F.col("_v").desc(), F.col("_kind").desc())
+              .unionByName(steps).withColumn("_whole", F.floor("_v")))
+    firsts = (steps.filter(F.col("_v").isNotNull()).groupBy(F.floor("_v").alias("whole")).agg(F.min("_v").alias("first"))
+              .agg(F.collect_list(F.struct("whole", "first"))).scalar())
+    higher = F.array_min(F.transform(F.filter(F.col("_firsts"), lambda s: s["whole"] > F.col("_whole")), lambda s: s["first"]))
+    w = (Window.partitionBy("_whole").orderBy(F.col("_v").desc(), F.col("_kind").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    up = (values.withColumn("_up", F.min(F.when(F.col("_kind") == 1, F.col("_v"))).over(w))
-          .filter(F.col("_kind") == 0)
-          .select(F.col("_v").alias("_pv"), F.col("_up").cast(MONEY).alias("_up")))
+    up = (values.withColumn("_inside", F.min(F.when(F.col("_kind") == 1, F.col("_v"))).over(w))
+          .filter(F.col("_kind") == 0).withColumn("_firsts", firsts)
+          .select(F.col("_v").alias("_pv"), F.coalesce("_inside", higher).cast(MONEY).alias("_up")))
     return (down.join(up, F.col("_p").cast("decimal(20,4)") == F.col("_pv"), "left")
             .select("_p", "_down", "_up"))
 

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 # String values counted as missing by the profile, in addition to NULL.
 NULL_LIKE_STRINGS = ["n/a", "N/A", "NA"]
+# A sketch has 2^14 registers, for a relative standard deviation of 0.8%.
+SKETCH_BITS = 14
 
 
 def table_check(df: DataFrame, distinct: Sequence[str | Sequence[str]] = (),
@@ -80,31 +82,71 @@ def _exact_distinct(df: DataFrame) -> DataFrame:
             .withColumnRenamed("k", "column_name"))
 
 
-def _approx_distinct(df: DataFrame, rsd: float) -> DataFrame:
-    """HyperLogLog++ distinct counts per column, one sketch per column group of the unpivoted
-    values (a wide aggregate of many sketches would carry them all in one buffer row)."""
-    return (_long_values(df).groupBy("k")
-            .agg(F.approx_count_distinct("v", rsd).cast("double").alias("n_distinct"))
-            .withColumnRenamed("k", "column_name"))
+def column_summary(df: DataFrame) -> DataFrame:
+    """One row that holds what a profile needs, in a form that can be merged: ``n_rows``, and under
+    ``columns`` for each column its nulls, range, a sample value and a sketch of its distinct values.
+
+    Store it for every load of a table; :func:`merge_summaries` of several loads equals the summary of
+    all their rows. Values stay in their types, and everything comes from one aggregate.
+    """
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        missing = c.isNull()
+        if isinstance(f.dataType, T.StringType):
+            missing = missing | c.isin(*NULL_LIKE_STRINGS)
+        # Adding zero turns -0.0 into 0.0, as the two are one value.
+        value = c + F.lit(0.0) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c
+        parts.append(F.struct(
+            F.count_if(missing).alias("n_null"), F.min(c).alias("low"), F.max(c).alias("high"),
+            F.first(c, ignorenulls=True).alias("sample"),
+            F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(value)), F.lit(SKETCH_BITS)).alias("sketch")).alias(f.name))
+    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.struct(*parts).alias("columns"))
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """The summary of all rows behind several summaries of the same columns."""
+    parts = []
+    for f in summaries.schema["columns"].dataType.fields:
+        c = F.col(f"columns.`{f.name}`")
+        parts.append(F.struct(
+            F.sum(c["n_null"]).alias("n_null"), F.min(c["low"]).alias("low"), F.max(c["high"]).alias("high"),
+            F.first(c["sample"], ignorenulls=True).alias("sample"), F.hll_union_agg(c["sketch"]).alias("sketch")).alias(f.name))
+    return summaries.agg(F.sum("n_rows").alias("n_rows"), F.struct(*parts).alias("columns"))
+
+
+def summary_profile(summary: DataFrame) -> DataFrame:
+    """The profile, as :func:`profile_table` gives it, from a :func:`column_summary`."""
+    rows = []
+    for f in summary.schema["columns"].dataType.fields:
+        c, kind = F.col(f"columns.`{f.name}`"), f.dataType["low"].dataType
+        low, high, sample = (_as_text(c[part], kind) for part in ("low", "high", "sample"))
+        rows.append(F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(kind.simpleString()).alias("data_type"),
+            F.coalesce(F.hll_sketch_estimate(c["sketch"]), F.lit(0)).cast("double").alias("n_distinct"),
+            c["n_null"].alias("n_null"), F.try_divide(c["n_null"].cast("double"), F.col("n_rows")).alias("null_frac"),
+            low.alias("min_value"), high.alias("max_value"),
+            F.array_distinct(F.array_compact(F.array(sample, low, high))).alias("samples")))
+    return summary.select(F.inline(F.array(*rows)))
 
 
 PROFILE_COLUMNS = ["column_name", "data_type", "n_distinct", "n_null", "null_frac", "min_value",
                    "max_value", "samples"]
 
 
-def profile_table(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile_table(df: DataFrame, approximate: bool = False) -> DataFrame:
     """Per column: distinct non-null values, nulls (and ``'n/a'``, ``'N/A'``, ``'NA'`` in strings),
     null fraction, min and max as text (strings by code point) and up to three sample values.
 
-    Nulls, ranges and samples come from one wide aggregate; distinct counts from a second pass
-    over the unpivoted (column, value) pairs, exact or, with ``approximate=True``, HyperLogLog++
-    with relative standard deviation ``rsd``.
+    Nulls, ranges and samples come from one wide aggregate, exact distinct counts from a second pass
+    over the unpivoted (column, value) pairs. With ``approximate=True`` one pass also sketches the
+    distinct values (HyperLogLog, relative standard deviation 0.8%).
     Tables of any size, including under 10 rows, are profiled.
     """
-    distinct = _approx_distinct(df, rsd) if approximate else _exact_distinct(df)
-    zero = F.lit(0.0) if approximate else F.lit(0).cast("long")
-    base = _profile_aggregates(df).join(distinct, "column_name", "left").withColumn(
-        "n_distinct", F.coalesce(F.col("n_distinct"), zero))
+    if approximate:
+        return summary_profile(column_summary(df))
+    base = _profile_aggregates(df).join(_exact_distinct(df), "column_name", "left").withColumn(
+        "n_distinct", F.coalesce(F.col("n_distinct"), F.lit(0).cast("long")))
     return base.withColumn("null_frac", F.try_divide(F.col("n_null").cast("double"), F.col("_rows"))) \
         .select(*PROFILE_COLUMNS)
 

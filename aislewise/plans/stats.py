@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import moments, retail, stats
 from aislewise.plans.promo import SALES_PROMO_CTE, PromoPipeline
 from aislewise.plans.retail import SNAPSHOT_DATE
-from aislewise.session import shared_root
+from aislewise.session import run_folder
 from aislewise.sources.tables import SourceTables
 
 SAMPLE_SKUS = 50_000
@@ -64,13 +62,15 @@ def markdown_sensitivity_by_price(spark: SparkSession, source_dir: str) -> DataF
     return stats.markdown_sensitivity_by_price(_sales_promo(spark, source_dir), prices)
 
 
-def product_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How each product's sales follow promotions and markdowns, from daily sums that every run for the
-    same source folder keeps current: only days with newly loaded sales are computed again."""
-    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+def product_statistics(spark: SparkSession, source_dir: str, kept: str | None = None) -> DataFrame:
+    """How each product's sales follow promotions and markdowns, from daily sums.
+
+    Name a folder as ``kept`` to hold the sums from run to run: only days with newly loaded sales are
+    then computed again.
+    """
     t = SourceTables(spark, source_dir)
-    root = f"{shared_root(spark)}/aislewise/promo_moments/{source}"
-    return moments.product_statistics(moments.refresh_moments(t.store_sales, t.promotions, t.products, root))
+    sums = moments.refresh_moments(t.store_sales, t.promotions, t.products, kept or run_folder(spark, "promo_moments"))
+    return moments.product_statistics(sums)
 
 
 def sample_by_key(spark: SparkSession, source_dir: str) -> DataFrame:

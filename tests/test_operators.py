@@ -150,6 +150,15 @@ def test_price_endings_worked_cases(spark, price, down, up):
     assert (r["RND_DOWN_p"], r["RND_UP_p"]) == (dec(down), dec(up))
 
 
+def test_round_up_finds_the_next_ladder_price(spark):
+    steps = [Decimal("0.48"), Decimal("0.98"), Decimal("3.48"), Decimal("3.98"), Decimal("41.98")]
+    ladder = spark.createDataFrame([(s, s) for s in steps], "old_price decimal(18,2), new_price decimal(18,2)")
+    prices = [Decimal(c) / 100 for c in (1, 48, 49, 98, 99, 100, 250, 348, 349, 399, 3999, 4198, 4199, 9999)]
+    df = spark.createDataFrame([(p,) for p in prices], "p decimal(18,2)")
+    plan = pricing.price_endings(df, "p", ladder)
+    assert {r.p: r.RND_UP_p for r in plan.collect()} == {p: min((s for s in steps if s >= p), default=None) for p in prices}
+
+
 def test_price_endings_raw_price_quirk_and_no_direction(spark):
     ladder = spark.createDataFrame([], "old_price decimal(18,2), new_price decimal(18,2)")
     df = spark.createDataFrame([(103.996,)], "p double")

@@ -92,10 +92,12 @@ def test_statistics_updated_by_load_equal_a_full_run(spark, odd_dir, tmp_path):
     early = sales.filter(F.col("load_ts") < F.lit(dt.datetime(2023, 1, 15)))
     root = str(tmp_path / "kept")
     moments.refresh_moments(early, *rest, root)
-    days = {p.name: {f.name for f in p.iterdir()} for p in (tmp_path / "kept/build-1").glob("sale_date=*")}
+    days = early.select("sale_date").distinct().count()
     kept = moments.refresh_moments(sales, *rest, root)
-    now = {p.name: {f.name for f in p.iterdir()} for p in (tmp_path / "kept/build-1").glob("sale_date=*")}
-    assert 0 < sum(now[d] == files for d, files in days.items()) < len(days) < len(now)
+    new, = (r.folder for r in spark.read.parquet(f"{root}/progress").collect() if r.run == 2)
+    late = sales.filter(F.col("load_ts") >= F.lit(dt.datetime(2023, 1, 15))).select("sale_date").distinct()
+    recomputed = spark.read.parquet(f"{root}/{new}").select("sale_date").distinct()
+    assert recomputed.exceptAll(late).count() == 0 < recomputed.count() < days
 
     full = moments.promo_moments(promotions.attach_promotions(sales, *rest)).select(kept.columns)
     assert rounded(kept) == rounded(full)
