@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm import (decontamination, language, lexical, mixing, neighbours, repeats, secrets, sharding, simhash,
-                           text_quality, toxicity, whitening)
+from aislewise.llm import (decontamination, language, lexical, mixing, neighbours, redaction, repeats, secrets,
+                           sharding, simhash, text_quality, token_counts, toxicity, whitening)
 from aislewise.llm.staging import written
 
 
@@ -73,6 +73,11 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def token_counts_after_redaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts of every document before and after masking personal data."""
+    return token_counts.count_after_edits(redaction.with_redactions(_table(spark, source_dir, "documents")))
+
+
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often every document enters a mixture with at most two passes over a source."""
     docs = _table(spark, source_dir, "documents").select(

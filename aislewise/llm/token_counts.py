@@ -1,7 +1,8 @@
 """Token counts that follow edits without encoding whole documents again.
 
-A document is cut into segments where the tokenizer's pre-tokens always end, and a tree over the
-segments sums their lengths and token counts. An edit re-encodes only the segments it touches,
+A document is cut into segments where the tokenizer's pre-tokens always end, in any script, and a tree
+over the segments sums their lengths and token counts. A single pre-token, such as a long run of letters,
+is never cut. An edit re-encodes only the segments it touches,
 together with a neighbour if the cut between them no longer holds, and updates the sums above.
 """
 
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEGMENT = 512
-# A blank between letters starts a pre-token, whatever else the text holds.
-CUT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
+# Where a pre-token ends whatever else the text holds: before blanks, and where letters, digits and marks
+# meet. Only an apostrophe may go on into letters, as in 's.
+CUT = regex.compile(r"""(?<=\P{White_Space})(?=\p{White_Space}) | (?<=\p{L})(?=\P{L}) | (?<=\p{N})(?=\P{N})
+                        | (?<=[^\p{White_Space}\p{L}\p{N}'])(?=[\p{L}\p{N}]) | (?<=')(?=\p{N})""", regex.VERBOSE)
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:

@@ -196,7 +196,7 @@ def test_bit_parallel_distance_is_the_edit_distance():
 
 def test_token_tree_counts_like_a_full_encoding(spark):
     encoding = token_counts.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
-    draw, letters = random.Random(1), "ab  \n'sl1.é"
+    draw, letters = random.Random(1), "ab  \n'sl1.é中，_\x1c\u00a0́"
     for trial in range(3000):
         text = "".join(draw.choice(letters) for _ in range(draw.randint(0, 40)))
         tree = token_counts.TokenTree(text, encoding, segment=1 + trial % 9)
@@ -216,3 +216,36 @@ def test_token_tree_counts_like_a_full_encoding(spark):
         after = text[:1] + ".." + text[3:] if len(text) > 4 else text
         assert row.n_tokens_after == len(encoding.encode_ordinary(after))
     assert found[-1].n_reencoded < len(texts[-1]) / 4
+
+
+def test_edits_stay_local_in_any_kind_of_text():
+    encoding = token_counts.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
+    draw = random.Random(4)
+    chinese = "".join(chr(draw.randint(0x4E00, 0x9FA5)) + ("，" if k % 20 == 0 else "") for k in range(50_000))
+    table = "\n".join(f"{draw.random():.6f}\t{draw.randint(0, 999)}" for _ in range(4_000))
+    code = "\n".join(f"    x{k}=f(y[{k}],z)+{k};" for k in range(3_000))
+    for text in (chinese, table, code):
+        tree, again = token_counts.TokenTree(text, encoding), 0
+        for start in sorted(draw.sample(range(len(text) - 9), 60), reverse=True):
+            text = text[:start] + "[redacted]" + text[start + 8:]
+            again += tree.replace(start, start + 8, "[redacted]")
+        assert tree.total == len(encoding.encode_ordinary(text)) and again < len(text)
+
+
+def test_redactions_cover_personal_data(spark):
+    # Made-up contact data and one very long word.
+    texts = ["Ask jo.doe+x@mail.example.org or +49 (30) 1234567.", "x" * 400_000 + " a@b.cd", "😀 12345678901 😀", None, ""]
+    found = queries.redaction.with_redactions(documents(spark, texts)).orderBy("doc_id").collect()
+    pieces = [[r.text[e.start:e.end] for e in r.edits or []] for r in found]
+    assert pieces == [["jo.doe+x@mail.example.org", "+49 (30) 1234567"], ["a@b.cd"], ["12345678901"], [], []]
+
+
+def test_token_counts_after_redaction_over_the_tables(spark, odd_dir):
+    encoding = token_counts.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    found = queries.token_counts_after_redaction(spark, odd_dir).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert r.n_tokens == len(encoding.encode_ordinary(texts[r.doc_id]))
+        pieces = re.sub(queries.redaction.PERSONAL, "[redacted]", texts[r.doc_id], flags=re.ASCII)
+        assert r.n_tokens_after == len(encoding.encode_ordinary(pieces))
