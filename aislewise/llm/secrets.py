@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,16 +37,29 @@ NAME_WEIGHTS = {
 }
 # Least sum of the name's and the value's score for a report.
 MIN_SCORE = 1.6
-TARGET = r"""(?P<name>[A-Za-z_][\w.\-]{0,80})["'\]]{0,2}[ \t]*(?::=|=>|[:=])(?!=)"""
-ASSIGNED_TO = re.compile(TARGET)
-SEPARATOR = re.compile(r"""["'\]]{0,2}[ \t]*(?::=|=>|[:=])?""")
-STATEMENT = re.compile(TARGET + r"""[ \t]*
-    (?P<value>(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$\{?\w+\}?|[^\s"',;(){}\[\]+&|<>]+)
-       (?:[ \t]*\+[ \t]*(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[A-Za-z_][\w.]*))*)
-    """, re.VERBOSE)
-TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|\$\{?(\w+)\}?|([^\s+"']+)""")
+# A value joined from more literals than this is no credential.
+MAX_PIECES = 64
+# An assignment operator; comparisons are none.
+OPERATOR = r"(?::=|=>|(?<![=!<>])[:=](?![=:]))"
+NAME = r"[A-Za-z_$][\w$]*+(?:[.\-][\w$]++)*+"
+# What assignments are made of. A single quote after a letter is an apostrophe, and one after a backslash
+# belongs to text quoted within text, where strings end at the next backslash.
+LEXER = re.compile(rf"""
+    (?:(?<!\w)[rbfuRBFU]{{1,2}})?(?<!\\)(?:\"\"\"(?P<long>(?:[^"\\]|\\.|"(?!""))*+)\"\"\"|"(?P<double>(?:[^"\\\n]|\\.)*+)")
+    | (?<![\w\\])[rbfuRBFU]{{0,2}}(?:'''(?P<long1>(?:[^'\\]|\\.|'(?!''))*+)'''|'(?P<single>(?:[^'\\\n]|\\.)*+)')
+    | `(?P<raw>[^`\n]*+)` | \\["'](?P<inner>[^"'\\\n]*+)\\["']
+    | (?P<operator>{OPERATOR}) | (?P<name>{NAME}) | (?P<open>[(\[{{]) | (?P<close>[)\]}}])
+    | (?P<blank>\n[ \t\r]*\n) | (?P<end>[\n,;])""", re.VERBOSE | re.DOTALL)
+STRINGS = {"long", "double", "long1", "single", "raw", "inner"}
+TO_OPERATOR = re.compile(rf"[ \t]*+{OPERATOR}")
+TO_STRING = re.compile(r"""(?:\s|\\\n)*+[rbfuRBFU]{0,2}["'`]""")
+REFERENCE = re.compile(r"[ \t]*+\$\{?(\w+)\}?")
+BARE = re.compile(r"""[ \t]*+([^\s"'`,;(){}\[\]&|<>\\]++)""")
+TARGET_INSIDE = re.compile(rf"({NAME}){OPERATOR}")
+TARGET_AT_END = re.compile(rf"({NAME})[:=]")
 
 
+@lru_cache(100_000)
 def name_score(name: str) -> float:
     """How sensitive a variable or key name is, from the words it is made of."""
     words = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)
@@ -61,50 +75,128 @@ def value_score(value: str) -> float:
     return min(1.0, entropy / 4) * (1.0 if kinds > 1 else 0.5)
 
 
-def _statements(text: str) -> Iterator[re.Match]:
-    """All assignments, also those inside an unquoted value, as in ``Note: pwd=...``.
+class _Reader:
+    """Reads a text's assignments token by token and keeps what each name was last given.
 
-    Of several inside one value, the last and those with sensitive names count: the others' values
-    are mostly further assignments, and reading each to its end would take quadratic time.
+    ``targets`` are the names that the next value goes to: the most sensitive and the latest of a
+    chain such as ``a = b = ...`` or ``name: type = ...``. Arguments of a call and items of a list go
+    to the names outside it, one by one; entries of a mapping have names of their own.
     """
-    at = 0
-    while statement := STATEMENT.search(text, at):
-        yield statement
-        at, (start, end) = statement.end(), statement.span("value")
-        if text[start] in "\"'":
-            continue
-        end = min(end, TERM.match(text, start).end())
-        inside = list(ASSIGNED_TO.finditer(text, start, SEPARATOR.match(text, end).end()))
-        for target in inside:
-            if target is inside[-1] or name_score(target["name"]) >= MIN_SCORE - 1:
-                if inner := STATEMENT.match(text, target.start()):
-                    yield inner
-                    at = max(at, inner.end())
+
+    def __init__(self, text: str):
+        self.text = text
+        self.constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
+        self.found: dict[tuple[int, int], tuple[str, str]] = {}
+        self.targets: tuple[str, ...] = ()
+        self.outside: list[tuple[str, ...]] = [()]
+        self.value: str = ""
+        self.places: tuple[tuple[int, int], ...] = ()
+
+    def aim(self, name: str) -> None:
+        """Take ``name`` as a target; after a value it begins another assignment."""
+        if self.places:
+            self.finish()
+        self.targets = (max((*self.targets[:1], name), key=name_score), name)
+
+    def add(self, value: str, *places: tuple[int, int]) -> None:
+        if self.targets and len(self.places) < MAX_PIECES:
+            self.value, self.places = self.value + value, self.places + places
+
+    def finish(self) -> None:
+        """Give the value read so far to its targets."""
+        if self.places:
+            for name in self.targets:
+                self.constants[name] = (self.value, self.places)
+            name = self.targets[0]
+            if (looks := value_score(self.value)) and name_score(name) + looks >= MIN_SCORE:
+                for place in self.places:
+                    self.found.setdefault(place, (name, self.value))
+        self.targets, self.value, self.places = self.outside[-1], "", ()
+
+    def bare(self, at: int) -> int:
+        """Read an unquoted value after an operator; returns where it ends."""
+        if reference := REFERENCE.match(self.text, at):
+            if reference[1] in self.constants:
+                self.add(self.constants[reference[1]][0], *self.constants[reference[1]][1])
+            return reference.end()
+        if not (bare := BARE.match(self.text, at)):
+            return at
+        (start, end), word = bare.span(1), bare[1]
+        more = self.text[end:end + 1]
+        if more and more in "([":  # a call, an item or a type
+            return end
+        if TO_OPERATOR.match(self.text, end):
+            self.aim(word)
+            return end
+        if more not in ("", "\n") and (last := TARGET_AT_END.fullmatch(word)):
+            self.aim(last[1])
+            return end - 1
+        inside = [t for t in TARGET_INSIDE.finditer(self.text, start, end) if name_score(t[1]) >= MIN_SCORE - 1]
+        if inside and name_score(self.targets[0] if self.targets else "") < MIN_SCORE - 1:
+            for target, following in zip(inside, [*(t.start() for t in inside[1:]), end]):
+                self.targets = (target[1],)
+                self.add(self.text[target.end():following], (target.end(), following))
+                self.finish()
+        elif any(part in self.constants for part in word.split("+")):
+            for part in word.split("+"):
+                self.add(*self._known(part, start))
+                start += len(part) + 1
+        else:
+            self.add(word, (start, end))
+        return end
+
+    def _known(self, word: str, start: int) -> tuple:
+        if word in self.constants:
+            value, places = self.constants[word]
+            return value, *places
+        return word, (start, start + len(word))
+
+    def read(self) -> dict[tuple[int, int], tuple[str, str]]:
+        """All reported literals: place to (name, value)."""
+        at, text = 0, self.text
+        while token := LEXER.search(text, at):
+            kind, at = token.lastgroup, token.end()
+            if kind in STRINGS:
+                if TO_OPERATOR.match(text, at):
+                    self.aim(token[kind])
+                else:
+                    self.add(token[kind], token.span(kind))
+            elif kind == "name":
+                if TO_OPERATOR.match(text, at):
+                    self.aim(token[0])
+                elif self.places and token[0] in self.constants:
+                    self.add(*self._known(token[0], token.start()))
+            elif kind == "operator":
+                if not TO_STRING.match(text, at):
+                    at = self.bare(at)
+                elif "\n" in (gap := TO_STRING.match(text, at)[0]):
+                    at += gap.rindex("\n") + 1  # the value is on a later line
+            elif kind == "open":
+                targets = self.targets
+                self.finish()
+                self.outside.append(() if token[0] == "{" else targets)
+                self.targets = self.outside[-1]
+            elif kind == "close":
+                self.finish()
+                if len(self.outside) > 1:
+                    self.targets = self.outside.pop() or self.outside[-1]
+            elif kind == "blank":
+                self.finish()
+                self.outside, self.targets = [()], ()
+            elif token[0] != "\n" or len(self.outside) == 1:
+                self.finish()
+        self.finish()
+        return self.found
 
 
 def assigned_literals(text: str) -> list[tuple[int, int, str, str]]:
     """Literals whose assigned name is sensitive: (start, end, name, resolved value).
 
-    Names keep the value last assigned to them. A value may join literals and earlier names with
-    ``+`` or refer to one as ``$name``; the literals of an earlier name are reported where they
-    stand, so a secret is found even if it was first stored under a harmless name.
+    Names keep the value last assigned to them. A value may join literals and earlier names or refer to
+    one as ``$name``; the literals of an earlier name are reported where they stand, so a secret is
+    found even if it was first stored under a harmless name.
     """
-    constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
-    found: dict[tuple[int, int], tuple[str, str]] = {}
-    for statement in _statements(text):
-        value, places = "", ()
-        for term in TERM.finditer(text, *statement.span("value")):
-            kind = term.lastindex or 0
-            word = term[kind]
-            if kind >= 3 and word in constants:
-                value, places = value + constants[word][0], places + constants[word][1]
-            elif kind != 3:
-                value, places = value + word, (*places, term.span(kind))
-        name = statement["name"]
-        constants[name] = (value, places)
-        if (looks := value_score(value)) and name_score(name) + looks >= MIN_SCORE:
-            for place in places:
-                found.setdefault(place, (name, value))
+    found = _Reader(text).read()
     # A literal inside another reported one adds nothing.
     outer, last = [], 0
     for start, end in sorted(found, key=lambda place: (place[0], -place[1])):
@@ -122,7 +214,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     small = text.lower()
     if any(word in small for word in ASSIGN_WORDS):
         spans += [(*m.span(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
-    if "=" in text or ":" in text:
+    if ("=" in text or ":" in text) and any(word in small for word in NAME_WEIGHTS if NAME_WEIGHTS[word] > 0):
         spans += [(start, end, 3) for start, end, *_ in assigned_literals(text)
                   if not any(a <= start and end <= b for a, b, _ in spans)]
     return sorted(spans, key=lambda s: (s[0], s[2], s[1]))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -142,6 +143,24 @@ def test_assignments_inside_unquoted_values_are_read(text):
     assert [whole[a:b] for a, b, *_ in secrets.assigned_literals(whole)] == ["abc=Zq8kP0vmW2x9"]
 
 
+# The credentials below are made up for the tests.
+@pytest.mark.parametrize("text", [
+    'password: str = "{}"', 'const apiKey: string = "{}";', 'password: Optional[str] = "{}"', 'let token = `{}`',
+    'password = """{}"""', 'password = f"{}"', 'pwd = b"{}"', 'pwd = ("{}")', 'password = \\\n  "{}"', 'password:\n  "{}"',
+    'password = os.getenv("X", "{}")', 'connect(user="bob", password="{}")', "don't use pwd='{}' it's bad",
+    'c = {{"user": "Mq3tR8wYk1z5", "password": "{}"}}', '{{\\"password\\": \\"{}\\"}}', "x = '{}'\npassword = $x"])
+def test_assignments_of_many_languages_are_read(text):
+    text = text.format("Zq8kP0vmW2x9")
+    assert [text[a:b] for a, b, *_ in secrets.assigned_literals(text)] == ["Zq8kP0vmW2x9"]
+
+
+@pytest.mark.parametrize("part", ["pwd=", "pwd = ", 'pwd="', "pwd=(", "pwd='a'+", '\\"pwd', "pwd=[a,", "a.b-"])
+def test_long_chains_take_time_in_proportion(part):
+    began = time.process_time()
+    secrets.find_secrets("token " + part * 80_000)
+    assert time.process_time() - began < 5
+
+
 def _changed(text: str, edits: int, seed: int) -> str:
     draw, chars = random.Random(seed), list(text)
     for at in draw.sample(range(len(chars)), edits):
