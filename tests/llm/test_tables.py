@@ -41,6 +41,30 @@ def test_every_list_within_reach_is_read(spark, monkeypatch):
         assert sum(r.vec_id in best[r.query_id] for r in found) >= least * len(found)
 
 
+def test_recall_with_thousands_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 5)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PAGE", 2)  # a list's queries over several tasks
+    draw = np.random.default_rng(6)
+    middles = draw.normal(size=(300, 24))
+    points = middles[draw.integers(0, 300, 22_500)] + 0.4 * draw.normal(size=(22_500, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 100 == 0).collect()
+    nearest = {q: set(np.argsort(-(points @ points[q]), kind="stable")[:21].tolist()) - {q} for q in range(0, 22_500, 100)}
+    assert len(found) == len({(r.query_id, r.vec_id) for r in found}) == 20 * len(nearest)
+    assert sum(r.vec_id in nearest[r.query_id] for r in found) >= 0.9 * len(found)
+
+
+def test_walk_finds_the_lists_within_reach():
+    points = np.random.default_rng(7).normal(size=(2_000, 4))
+    centroids = neighbours.linked(points, 1.0)
+    asked = np.random.default_rng(8).normal(size=(100, 4))
+    far = np.linalg.norm(asked[:, None] - points, axis=2)
+    within = far <= 1.25 * np.sort(far, axis=1)[:, 3:4]
+    found = neighbours.near_lists(asked, centroids, 1.25, 4)
+    assert np.isfinite(found)[within].mean() > 0.99 and not np.isfinite(found)[~within].any()
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     draw = np.random.default_rng(1)
     rows = [(k, [1.0, 0.0, 0.5]) for k in range(50)] + [(k, draw.normal(size=3).tolist()) for k in range(50, 80)]
