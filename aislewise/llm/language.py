@@ -121,7 +121,8 @@ def _label(texts: list[str], model: LanguageModel, penalty: float) -> Iterator[t
     letters = g.ends - g.starts
     for k in range(len(texts)):
         first, last = g.first_word[k], g.first_word[k + 1]
-        if first == last or not model.languages:
+        # Vowel signs and accents alone are no letters.
+        if first == last or not model.languages or not any(map(str.isalpha, texts[k])):
             yield UNKNOWN, 0.0, []
             continue
         path = best_path(scores[first:last], penalty)

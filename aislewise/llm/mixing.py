@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from aislewise.llm.staging import written
+from aislewise.llm.staging import unused, written
 
 BLOCKS = 4096
 MAX_PASSES = 2.0
@@ -129,22 +129,22 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     ends. Without a budget the mixture is the smallest that keeps every document. ``target`` takes
     ``target_entropy`` and ``max_passes`` as in ``find_exponent``. Null is a source of its own; rows
     that share an id get as many copies each; a source without any tokens has weight null and is
-    kept once if there is no budget, else left out.
+    kept once if there is no budget, else left out. Columns of ``docs`` named like the new ones stay, and
+    the new ones then end in an underscore.
     """
-    plan = mixing_plan(docs, id_col, source_col, tokens_col, budget, seed=seed, **target).select(
-        *(F.col(c).alias(f"_{c}") for c in ("source", "weight", "passes", "cut")))
-    copies = F.col("_passes") + (_draw(id_col, seed) <= F.col("_cut")).cast("int")
-    return (docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]), "left")
-            .withColumns({"weight": F.col("_weight"),
-                          "copies": F.coalesce(copies, F.lit(1 if budget is None else 0))})
-            .drop(*plan.columns))
+    found = unused(docs, "plan")
+    plan = mixing_plan(docs, id_col, source_col, tokens_col, budget, seed=seed, **target)
+    plan = plan.select(F.struct(*plan.columns).alias(found))
+    copies = plan[found]["passes"] + (_draw(id_col, seed) <= plan[found]["cut"]).cast("int")
+    return (docs.join(plan, docs[source_col].eqNullSafe(plan[found]["source"]), "left")
+            .select(*(docs[c] for c in docs.columns), plan[found]["weight"].alias(unused(docs, "weight")),
+                    F.coalesce(copies, F.lit(1 if budget is None else 0)).alias(unused(docs, "copies"))))
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mixture itself: whole rows, each as often as its source's weight asks for."""
-    counted = docs.withColumn("_tokens", token_estimate(F.col(text_col)))
-    names = docs.columns
-    kept = counted.select(F.struct(*names).alias("_row"), F.col(id_col).alias("_id"),
-                          F.col(options.pop("source_col", "source")).alias("_from"), "_tokens")
+    kept = docs.select(F.struct(*docs.columns).alias("_row"), F.col(id_col).alias("_id"),
+                       F.col(options.pop("source_col", "source")).alias("_from"),
+                       token_estimate(F.col(text_col)).alias("_tokens"))
     copies = mix_sources(kept, "_id", "_from", "_tokens", **options)
     return copies.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("_row.*")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from aislewise.llm.staging import written
+from aislewise.llm.staging import unused, written
 
 SHARDS = 16
 
@@ -58,7 +58,8 @@ def with_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Add the shard of ``shard_positions`` to whole rows without moving them.
 
     Shards are contiguous in the order of id and checksum, so the first key of each shard is all
-    that is needed to place a row. Rows equal in both stay together in the later shard.
+    that is needed to place a row. Rows equal in both stay together in the later shard. If ``docs`` has
+    a column named like ``shard_col``, it stays, and the new one ends in an underscore.
     """
     starts = (shard_positions(docs, id_col, text_col, shards).groupBy("shard")
               .agg(F.min(F.struct(F.col(id_col).alias("id"), "text_crc32")).alias("start"))
@@ -71,4 +72,4 @@ def with_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         start = F.struct(F.lit(row.start.id).cast(id_type).alias("id"),
                          F.lit(row.start.text_crc32).cast("long").alias("text_crc32"))
         shard = F.when(key >= start, row.shard).otherwise(shard)
-    return docs.withColumn(shard_col, shard)
+    return docs.withColumn(unused(docs, shard_col), shard)

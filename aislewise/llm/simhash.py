@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.components import connected_components
-from aislewise.llm.staging import written
+from aislewise.llm.staging import unused, written
 
 HASH_SEED = 42
 
@@ -166,6 +166,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = (prints.groupBy("fingerprint").agg(F.min(order).alias("first")).join(groups, "fingerprint")
              .groupBy("root").agg(F.min("first").alias("first"))
              .select(F.col("first.id").alias("_first_id"), F.col("first.mark").alias("_first_mark")))
-    marked = docs.withColumn("_mark", F.xxhash64(text_col))
-    same = marked[id_col].eqNullSafe(first["_first_id"]) & (marked["_mark"] == first["_first_mark"])
-    return marked.join(first, same, "left_semi").dropDuplicates([id_col, "_mark"]).drop("_mark")
+    mark = unused(docs, "mark")
+    marked = docs.withColumn(mark, F.xxhash64(text_col))
+    same = marked[id_col].eqNullSafe(first["_first_id"]) & (marked[mark] == first["_first_mark"])
+    return marked.join(first, same, "left_semi").dropDuplicates([id_col, mark]).drop(mark)

@@ -16,3 +16,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     folder = run_folder(spark, f"llm/{job}")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

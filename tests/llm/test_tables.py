@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.llm import mixing, neighbours, queries, sharding
+from aislewise.llm import mixing, neighbours, queries, sharding, simhash
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -138,3 +138,15 @@ def test_exponent_meets_the_entropy(spark):
     exponent = mixing.find_exponent(sizes, target_entropy=0.9, max_passes=None)
     weights = share ** exponent / (share ** exponent).sum()
     assert -(weights * np.log(weights)).sum() == pytest.approx(0.9, abs=1e-3)
+
+
+def test_columns_of_the_caller_stay(spark):
+    names = ["mark", "_mark", "plan", "weight", "copies", "_source", "_tokens", "shard"]
+    docs = documents(spark, [prose(k, 30) for k in range(6)]).withColumns({n: F.lit(f"own {n}") for n in names})
+    kept = [simhash.drop_near_duplicates(docs), mixing.mixed(docs), sharding.with_shards(docs),
+            mixing.mix_sources(docs, tokens_col="n_chars")]
+    for out in kept:
+        assert out.columns[:len(docs.columns)] == docs.columns
+        for r in out.collect():
+            assert all(r[n] == f"own {n}" for n in names)
+    assert kept[2].columns[-1] == "shard_" and kept[3].columns[-2:] == ["weight_", "copies_"]

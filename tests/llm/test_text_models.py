@@ -37,6 +37,12 @@ def test_mixed_text_has_spans_in_order(spark, languages):
     assert language.identify_languages(docs.limit(0), languages).count() == 0
 
 
+def test_signs_without_letters_have_no_language(spark, languages):
+    docs = documents(spark, ["\u0940\u0902 \u0301", "\u0915\u0940"])
+    found = language.identify_languages(docs, languages).orderBy("doc_id").collect()
+    assert found[0].lang_pred == "und" and found[1].lang_pred != "und"
+
+
 def test_shortcut_and_search_find_the_best_path():
     draw = np.random.default_rng(2)
     for _ in range(300):
