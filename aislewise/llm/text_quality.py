@@ -11,18 +11,20 @@ Words are hashed to a fixed number of rows, which bounds the table of vectors wh
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.llm.rolling import Rolling
+from aislewise.llm.wordgrid import chunks
+
 ROWS = 1 << 16
 SIZE = 32
 ENTRIES = 2
@@ -35,24 +37,13 @@ DECAY = 1e-3
 SET_ASIDE = 5       # every fifth labelled document fits the temperature
 MAX_LABELLED = 20_000
 CHUNK_WORDS = 1 << 20
-KNOWN_WORDS = 1_000_000
 ECHO = 4            # a word that occurred among the last four is a repeat
 SEED = 13
 
 # Scripts written without spaces: kana and Han, where every character counts as a word.
-_UNSPACED = "぀-ヿ㐀-䶿一-鿿豈-﫿"
-_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]|[^\w\s]+")
-
-
-class _Rows(dict):
-    """The table row of every word or run of marks, case kept. Row 0 stands for a text's edge, and row
-    1 for a word that repeats one just before it."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        row = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) % (ROWS - 2) + 2
-        return row
+UNSPACED = [(0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x2FA1F)]
+_BLANK, _LETTER, _MARK, _ALONE = range(4)
+_ROLLING = Rolling()
 
 
 class QualityModel(NamedTuple):
@@ -71,28 +62,34 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return draw.integers(0, SIZE, (ENTRIES, ROWS)), draw.choice([-1.0, 1.0], (ENTRIES, ROWS))
 
 
-def _word_rows(text: str, row_of: _Rows) -> np.ndarray:
-    """The rows of a text's words in order."""
-    rows = np.fromiter(map(row_of.__getitem__, _WORD.findall(text)), np.int32)
+@cache
+def _kinds() -> np.ndarray:
+    """Per code point whether it is blank, part of a word, a mark, or a word of its own."""
+    general = {"L": _LETTER, "M": _LETTER, "N": _LETTER, "P": _MARK, "S": _MARK, "Z": _BLANK, "C": _BLANK}
+    kinds = np.fromiter((general[category(chr(c))[0]] for c in range(0x110000)), np.uint8, 0x110000)
+    for first, last in UNSPACED:
+        kinds[first:last + 1] = _ALONE
+    return kinds
+
+
+def word_rows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The table rows of the words and runs of marks of several texts, end to end and case kept, and
+    how many each text has. Row 0 is kept for a text's edge, and row 1 stands for a word that
+    repeats one just before it."""
+    codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _kinds()[codes]
+    edge = np.append(True, kinds[1:] != kinds[:-1]) | (kinds == _ALONE)
+    starts = np.flatnonzero(edge)
+    ends = np.append(starts[1:], len(codes))
+    seen = kinds[starts] != _BLANK
+    hashes = _ROLLING.between(_ROLLING.sums(codes), starts[seen], ends[seen])
+    rows = (hashes % np.uint64(ROWS - 2)).astype(np.int32) + 2
+    lengths = np.diff(np.searchsorted(starts[seen], np.cumsum([0] + [len(t) + 1 for t in texts])))
+    text = np.repeat(np.arange(len(texts)), lengths)
     repeats = np.zeros(len(rows), bool)
     for step in range(1, ECHO + 1):
-        repeats[step:] |= rows[step:] == rows[:-step]
-    return np.where(repeats, np.int32(1), rows)
-
-
-def _text_rows(texts: list[str | None], row_of: _Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of the words of several texts end to end, and the number of words of each, in chunks of
-    about ``CHUNK_WORDS``; a longer text has a chunk of its own."""
-    part, total = [], 0
-    for text in texts:
-        found = _word_rows(text or "", row_of)
-        if part and total + len(found) > CHUNK_WORDS:
-            yield np.concatenate(part), np.array([len(p) for p in part])
-            part, total = [], 0
-        part.append(found)
-        total += len(found)
-    if part:
-        yield np.concatenate(part), np.array([len(p) for p in part])
+        repeats[step:] |= (rows[step:] == rows[:-step]) & (text[step:] == text[:-step])
+    return np.where(repeats, np.int32(1), rows), lengths
 
 
 def neighbour_sums(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -112,11 +109,21 @@ _COLUMNS = ["n", *(f"v{k}" for k in range(SIZE))]
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word row how often it occurs in a partition, and the sum of its neighbours."""
-    row_of, total, seen = _Rows(), np.zeros((ROWS, SIZE)), np.zeros(ROWS, np.int64)
+    total, seen, parts = np.zeros((ROWS, SIZE)), np.zeros(ROWS, np.int64), []
+
+    def add() -> None:
+        rows, lengths = (np.concatenate(p) for p in zip(*parts))
+        np.add(total, neighbour_sums(rows, lengths), out=total)
+        np.add(seen, np.bincount(rows, minlength=ROWS), out=seen)
+        parts.clear()
+
     for batch in batches:
-        for rows, lengths in _text_rows(batch.column(0).to_pylist(), row_of):
-            total += neighbour_sums(rows, lengths)
-            seen += np.bincount(rows, minlength=ROWS)
+        for texts in chunks(batch.column(0).to_pylist()):
+            parts.append(word_rows(texts))
+            if sum(len(rows) for rows, _ in parts) >= CHUNK_WORDS:
+                add()
+    if parts:
+        add()
     used = np.flatnonzero(seen)
     columns = [seen[used], *total[used].T.astype(np.int64)]
     yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, columns)], ["row", *_COLUMNS])
@@ -138,18 +145,15 @@ def word_vectors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return (vectors * shares[:, None]).astype(np.float32), shares.astype(np.float32)
 
 
-def pooled(texts: list[str | None], vectors: np.ndarray, shares: np.ndarray, row_of: _Rows) -> np.ndarray:
+def pooled(texts: list[str | None], vectors: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The weighted mean vector of every text's words; zero for texts without known words."""
-    parts = [np.zeros((0, SIZE))]
-    for rows, lengths in _text_rows(texts, row_of):
-        some = lengths > 0
-        means = np.zeros((len(lengths), SIZE))
-        if some.any():
-            starts = (np.cumsum(lengths) - lengths)[some]
-            weight = np.add.reduceat(shares[rows], starts, dtype=np.float64)
-            means[some] = np.add.reduceat(vectors[rows], starts, dtype=np.float64) / np.maximum(weight, 1e-9)[:, None]
-        parts.append(means)
-    return np.concatenate(parts)
+    means = []
+    for part in chunks(texts):
+        rows, lengths = word_rows(part)
+        for end, length in zip(np.cumsum(lengths), lengths):
+            own = rows[end - length:end]
+            means.append(vectors[own].sum(axis=0) / max(shares[own].sum(), 1e-9))
+    return np.array(means, np.float64).reshape(-1, SIZE)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -204,9 +208,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
               .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_of = _Rows()
         for batch in batches:
-            means = pooled(batch.column("text").to_pylist(), vectors, shares, row_of)
+            means = pooled(batch.column("text").to_pylist(), vectors, shares)
             yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("label"), pa.array(list(means))],
                                              ["_id", "label", "mean"])
 
@@ -228,9 +231,8 @@ def quality_column(text: Column, model: QualityModel) -> Column:
     score as a text of average words."""
     @F.pandas_udf("double")
     def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        row_of = _Rows()
         for texts in batches:
-            odds = log_odds(model.weights, pooled(texts.tolist(), model.vectors, model.shares, row_of))
+            odds = log_odds(model.weights, pooled(texts.tolist(), model.vectors, model.shares))
             yield pd.Series(_sigmoid(odds / model.temperature))
 
     return quality(text)
