@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def fitted_toxicity(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+def fitted_toxicity(spark: SparkSession, source_dir: str) -> dict[str, np.ndarray]:
     """The toxicity model learned from four fifths of the labels."""
     return toxicity.fit_toxicity(_table(spark, source_dir, "documents"),
                                  _table(spark, source_dir, "labels").where(_fold(5) != 0))

@@ -84,27 +84,43 @@ def test_toxicity_takes_odd_rows_and_finds_late_windows(spark):
     assert scores[0].s > 0.5 > scores[1].s
     assert all(0 <= r.s <= 1 for r in scores)
     empty = toxicity.fit_toxicity(docs, labels.limit(0))
-    assert 0 <= toxicity.score_texts(["word"], empty, toxicity._evidence(empty.counts, empty.sizes))[0] <= 1
+    assert 0 <= toxicity.score_texts(["word"], empty)[0] <= 1
 
 
 def test_network_gradients_match_differences():
     draw = np.random.default_rng(0)
-    x = draw.normal(size=(5, toxicity.WINDOW, toxicity.INPUTS))
+    lengths = draw.integers(1, 6, 9)
+    words = toxicity.Words(draw.integers(1, 40, 9), draw.integers(1, 40, lengths.sum()), lengths)
+    at = draw.integers(0, 9, (5, toxicity.WINDOW))
     real = np.arange(toxicity.WINDOW) < draw.integers(1, 33, (5, 1))
     toxic = draw.integers(0, 2, 5)
     weights = {k: v.astype(np.float64) for k, v in toxicity._start_weights().items()}
+    weights |= {k: draw.normal(size=weights[k].shape) for k in ("words", "letters")}
 
     def loss(w):
-        odds = toxicity._forward(w, x, real)[0]
+        odds = toxicity._forward(w, toxicity.word_inputs(w, words)[at] * real[..., None], real)[0]
         return np.mean(np.log1p(np.exp(odds)) - toxic * odds)
 
-    grads = toxicity._gradients(weights, x, real, toxic)
+    grads = toxicity.gradients(weights, words, at, real, toxic)
+    used = {"words": words.rows[0], "letters": words.letters[0]}
     for name, values in weights.items():
-        at = tuple(draw.integers(0, n) for n in values.shape)
+        place = tuple(draw.integers(0, n) for n in values.shape)
+        place = (used[name], *place[1:]) if name in used else place
         up, down = ({**weights, name: values.copy()} for _ in range(2))
-        up[name][at] += 1e-4
-        down[name][at] -= 1e-4
-        assert (loss(up) - loss(down)) / 2e-4 == pytest.approx(grads[name][at], rel=1e-3, abs=1e-7)
+        up[name][place] += 1e-4
+        down[name][place] -= 1e-4
+        assert (loss(up) - loss(down)) / 2e-4 == pytest.approx(grads[name][place], rel=1e-3, abs=1e-7)
+
+
+def test_a_text_scores_as_its_most_toxic_window():
+    weights = toxicity._start_weights()
+    draw = np.random.default_rng(1)
+    weights |= {k: draw.normal(size=weights[k].shape).astype(np.float32) for k in ("words", "letters")}
+    for seed, count in enumerate((1, 31, 32, 33, 48, 49, 200)):
+        words = prose(seed, count).split()
+        starts = range(0, max(1, count - toxicity.WINDOW + toxicity.STRIDE), toxicity.STRIDE)
+        alone = [toxicity.score_texts([" ".join(words[k:k + toxicity.WINDOW])], weights)[0] for k in starts]
+        assert toxicity.score_texts([" ".join(words)], weights)[0] == pytest.approx(max(alone), abs=1e-5)
 
 
 # The credentials below are made up for the tests.
