@@ -95,3 +95,17 @@ def test_decision_tree_scores_only_test_plays(spark, data_root):
     assert scored.count() == test_ids.count()
     for r in scored.collect():
         assert 0.0 <= r["probability"] <= 1.0 and r["prediction"] == int(r["probability"] > 0.5)
+
+
+def test_best_model_is_saved_and_judged_on_unseen_plays(spark, data_root):
+    from aislewise.plans.contact import contact_best_model_test
+    folder = str(data_root / "sf0.01")
+    judged = contact_best_model_test(spark, folder).toPandas()
+    test = (ContactPipeline(spark, folder).split("pair").filter(F.col("split") == "test")
+            .select("contact_id", "contact").toPandas())
+    assert judged.contact_id.is_unique and set(judged.contact_id) == set(test.contact_id)
+    assert set(judged.prediction) <= {0, 1}
+    board = spark.table("contact_leaderboard").toPandas()
+    assert board[board["rank"] == 1].model_path.notna().all() and len(board) == 5
+    shown = spark.table("contact_best_model_accuracy").first()
+    assert shown.n_rows == len(judged) and abs(shown.accuracy - (judged.contact == judged.prediction).mean()) < 1e-9
