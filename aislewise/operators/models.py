@@ -9,13 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +25,8 @@ from aislewise.operators.ranking import global_rank
 # trees can route missing values on their own).
 MISSING_FEATURE = -999.0
 DEFAULT_THRESHOLD = 0.35
+# Models fitted at once in a search. Each keeps its own copy of the training rows while it is fitted.
+CONCURRENT_FITS = 3
 
 
 def train_test_split(df: DataFrame, key: str = "game_play", test_size: float = 0.2,
@@ -36,12 +37,17 @@ def train_test_split(df: DataFrame, key: str = "game_play", test_size: float = 0
     return df.withColumn(split_col, F.when(h < F.lit(test_size), "test").otherwise("train"))
 
 
-def feature_pipeline(features: Sequence[str], estimator) -> Pipeline:
-    """Missing values to a sentinel, features to one vector, then the estimator."""
+def feature_stages(features: Sequence[str]) -> list[Transformer]:
+    """Missing values to a sentinel, then features to one vector."""
     filled = ", ".join(f"coalesce(double(`{c}`), {MISSING_FEATURE}) AS `__f_{c}`" for c in features)
     impute = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
     assemble = VectorAssembler(inputCols=[f"__f_{c}" for c in features], outputCol="features")
-    return Pipeline(stages=[impute, assemble, estimator])
+    return [impute, assemble]
+
+
+def feature_pipeline(features: Sequence[str], estimator: Estimator) -> Pipeline:
+    """:func:`feature_stages`, then the estimator."""
+    return Pipeline(stages=[*feature_stages(features), estimator])
 
 
 def decision_tree(label: str, seed: int = 0) -> DecisionTreeClassifier:
@@ -202,44 +208,47 @@ def select_model(train: DataFrame, features: Sequence[str], label: str,
 
     Rows take the fold of a hash of ``fold_keys``, so all steps of a pair of players in a play,
     which are much alike, share a fold. Returns the leaderboard and the best model refit on all
-    rows."""
+    rows.
+
+    Feature vectors are built once and kept for the whole search: every fold of every candidate is
+    a filter on them. Only the winner is refit."""
     group = F.concat_ws("|", *fold_keys)
-    data = _labelled(train, label).withColumn("_fold", F.floor(md5_unit(seed, group) * folds).cast("int"))
+    prepare = feature_stages(features)
+    rows = _labelled(train, label).withColumn("_fold", F.floor(md5_unit(seed, group) * folds).cast("int"))
+    data = PipelineModel(prepare).transform(rows).select("features", label, "_fold").persist()
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction")
     candidates = [
-        ("logistic_regression", LogisticRegression(labelCol=label, featuresCol="features", maxIter=50),
-         lambda e: ParamGridBuilder().addGrid(e.regParam, [0.01]).build()),
-        ("decision_tree", decision_tree(label, seed),
-         lambda e: ParamGridBuilder().addGrid(e.maxDepth, [5]).build()),
-        ("random_forest", RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=20, seed=seed),
-         lambda e: ParamGridBuilder().addGrid(e.maxDepth, [5]).build()),
-        ("boosted_trees", boosted_trees(label, max_iter=10, seed=seed),
-         lambda e: ParamGridBuilder().addGrid(e.maxDepth, [3, 5]).build()),
+        ("logistic_regression", "regParam",
+         LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01)),
+        ("decision_tree", "maxDepth", decision_tree(label, seed)),
+        ("random_forest", "maxDepth",
+         RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=20, maxDepth=5, seed=seed)),
+        ("boosted_trees", "maxDepth", boosted_trees(label, max_iter=10, max_depth=3, seed=seed)),
+        ("boosted_trees", "maxDepth", boosted_trees(label, max_iter=10, max_depth=5, seed=seed)),
     ]
-    def search(candidate):
-        name, est, grid = candidate
-        maps = grid(est)
-        cv = CrossValidator(estimator=feature_pipeline(features, est), estimatorParamMaps=maps,
-                            evaluator=evaluator, foldCol="_fold", numFolds=folds, seed=seed,
-                            parallelism=len(maps))
-        return name, maps, cv.fit(data)
-
-    # Each search is a chain of small distributed jobs; running the candidates at once (and a
-    # candidate's settings at once, CrossValidator's own parallelism) keeps the cluster busy.
-    # Results are read back in candidate order, so ties resolve as in a sequential search.
-    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
-        results = list(pool.map(search, candidates))
-    board, best, best_score = [], None, None
-    for name, maps, fitted in results:
-        for params, score in zip(maps, fitted.avgMetrics):
-            board.append((name, ", ".join(f"{p.name}={v}" for p, v in params.items()), float(score)))
-        top = max(fitted.avgMetrics)
-        if best_score is None or top > best_score:
-            best, best_score = fitted.bestModel, top
-    spark = train.sparkSession
-    lb = spark.createDataFrame(board, "model string, params string, auc double")
+
+    def fold_score(run: tuple[int, int]) -> float:
+        candidate, fold = run
+        model = candidates[candidate][2].copy().fit(data.filter(F.col("_fold") != fold))
+        return evaluator.evaluate(model.transform(data.filter(F.col("_fold") == fold)))
+
+    try:
+        if data.groupBy("_fold").count().count() < folds:
+            raise ValueError(f"too few groups of {', '.join(fold_keys)} to fill {folds} folds")
+        # Each fit is a chain of small distributed jobs; a few at once keep the cluster busy. The
+        # longest, at the end of the list, start first.
+        runs = [(c, fold) for c in reversed(range(len(candidates))) for fold in range(folds)]
+        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+            scores = dict(zip(runs, pool.map(fold_score, runs)))
+        means = [sum(scores[c, fold] for fold in range(folds)) / folds for c in range(len(candidates))]
+        winner = candidates[means.index(max(means))][2].fit(data)
+    finally:
+        data.unpersist()
+    board = [(name, f"{param}={est.getOrDefault(param)}", float(mean))
+             for (name, param, est), mean in zip(candidates, means)]
+    lb = train.sparkSession.createDataFrame(board, "model string, params string, auc double")
     w = Window.orderBy(F.col("auc").desc(), F.col("model"), F.col("params"))
-    return lb.withColumn("rank", F.row_number().over(w).cast("int")), best
+    return lb.withColumn("rank", F.row_number().over(w).cast("int")), PipelineModel([*prepare, winner])
 
 
 def score(model: PipelineModel, df: DataFrame, threshold: float = DEFAULT_THRESHOLD,

@@ -4,8 +4,11 @@ scoring and the checked submission."""
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.classification import Classifier
 from pyspark.sql import functions as F
 
+from aislewise.operators import models
 from aislewise.operators import tracking as tr
 from aislewise.operators.models import confusion_matrix
 from aislewise.plans.contact import ContactPipeline
@@ -109,3 +112,36 @@ def test_best_model_is_saved_and_judged_on_unseen_plays(spark, data_root):
     assert board[board["rank"] == 1].model_path.notna().all() and len(board) == 5
     shown = spark.table("contact_best_model_accuracy").first()
     assert shown.n_rows == len(judged) and abs(shown.accuracy - (judged.contact == judged.prediction).mean()) < 1e-9
+
+
+@pytest.fixture(scope="module")
+def model_search(spark):
+    """A model search over 300 made-up contacts: how many training rows were built in all, how many
+    classifiers were fitted, and the best model's scores."""
+    built, fitted, fit = spark.sparkContext.accumulator(0), [], Estimator.fit
+
+    def counted_rows(batches):
+        for batch in batches:
+            built.add(len(batch))
+            yield batch
+
+    def counted_fit(self, *args, **kwargs):
+        if isinstance(self, Classifier):
+            fitted.append(type(self).__name__)
+        return fit(self, *args, **kwargs)
+
+    rows = spark.range(300).select(
+        F.col("id"), F.concat(F.lit("play_"), F.col("id") % 50).alias("game_play"), F.lit("a").alias("entity_1"),
+        F.lit("b").alias("entity_2"), (F.col("id") % 7).cast("double").alias("near"),
+        F.when(F.col("id") % 9 > 0, F.col("id") % 5).cast("double").alias("speed"),
+        (F.col("id") % 7 < 3).cast("int").alias("contact"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Estimator, "fit", counted_fit)
+        _, best = models.select_model(rows.mapInPandas(counted_rows, rows.schema), ["near", "speed"], "contact")
+    return built.value, len(fitted), best.transform(rows).select("contact", "prediction").collect()
+
+
+def test_model_search_builds_its_training_rows_once(model_search):
+    built, _, scored = model_search
+    assert built == 300
+    assert len(scored) == 300 and all(r.contact == r.prediction for r in scored)
