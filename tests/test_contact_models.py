@@ -145,3 +145,8 @@ def test_model_search_builds_its_training_rows_once(model_search):
     built, _, scored = model_search
     assert built == 300
     assert len(scored) == 300 and all(r.contact == r.prediction for r in scored)
+
+
+def test_model_search_refits_only_the_winner(model_search):
+    _, fitted, _ = model_search
+    assert fitted == 5 * 5 + 1
