@@ -111,7 +111,7 @@ def test_quotas_follow_the_weights(spark):
     mixture = mixing.mix_sources(docs, budget=20_000, max_passes=4.0)
     found = {r.source: r for r in mixture.groupBy("source").agg(
         F.sum(F.col("copies") * F.col("n_tokens")).alias("tokens"), F.max("copies").alias("most"),
-        F.min("copies").alias("least"), F.max("weight").alias("weight")).collect()}
+        F.min("copies").alias("least"), F.max("weight_").alias("weight")).collect()}
     for source in ("big", "mid", None):
         assert found[source].tokens == pytest.approx(found[source].weight * 20_000, abs=15)
         assert found[source].most - found[source].least <= 1
