@@ -43,8 +43,11 @@ class ContactPipeline:
 
     @cached_property
     def pair_features(self) -> DataFrame:
+        """The pair table. Both of its sides read one shuffle of the tracking features, so these are
+        written first only for jobs that build the ground table too (see :meth:`_both`)."""
         t = self.tables
-        return write_table(tr.pair_features(t.contact_pairs, t.tracking, self.tracking_features),
+        written = self.tracking_features if "tracking_features" in self.__dict__ else None
+        return write_table(tr.pair_features(t.contact_pairs, t.tracking, written),
                            "contact_pair_features", self.root)
 
     @cached_property
@@ -71,6 +74,7 @@ class ContactPipeline:
         """``fn(kind)`` for both models at once: each fit is a chain of small distributed jobs,
         so two concurrent chains keep the cluster busy (as CrossValidator's ``parallelism``)."""
         kinds = ("pair", "ground")
+        self.tracking_features
         for kind in kinds:
             self.features(kind)
         with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
@@ -165,6 +169,7 @@ class ContactPipeline:
 
     @cached_property
     def predictions(self) -> dict[str, DataFrame]:
+        self.refit
         out = {}
         for kind in ("pair", "ground"):
             df, _ = self.features(kind)

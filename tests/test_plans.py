@@ -73,3 +73,20 @@ def test_store_shares_add_up_to_100(spark, small_dir):
 def test_lags_shuffle_rows_once_and_join_nothing(spark, small_dir):
     plan = _plan(tracking.lag_features(SourceTables(spark, small_dir).tracking))
     assert "Join" not in plan
+
+
+def _windows_run(df) -> int:
+    """Window steps in the plan that ran; what is read again from a shuffle counts once."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().split("Initial Plan")[0].count("- Window ")
+
+
+def test_pair_table_alone_computes_lags_once_and_writes_only_itself(spark, small_dir, tmp_path):
+    t = SourceTables(spark, small_dir)
+    lags = _windows_run(tracking.tracking_features(t.tracking))
+    assert _windows_run(tracking.pair_features(t.contact_pairs, t.tracking)) == lags > 0
+    contact.ContactPipeline(spark, small_dir, str(tmp_path)).pair_features
+    assert [p.name for p in tmp_path.iterdir()] == ["contact_pair_features"]
